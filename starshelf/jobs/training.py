@@ -78,7 +78,7 @@ def rating_model_from_reviews(
     n_train, mean_rating = train.agg(F.count("*"), F.avg(LABEL)).first()
     predictions = test.withColumn("prediction", F.lit(None))
     if n_train:
-        model = review_forest.fit_review_forest(train, mean_rating, Fills.fit(products, approx=True))
+        model = review_forest.fit_review_forest(train, n_train, mean_rating, Fills.fit(products, approx=True))
         output_model(spark, output_dir, "rating_model").save(model)
         predictions = model.transform(test)
     errors = forest.evaluate(predictions, mean_rating).select(_count(n_train, "train_rows"), "*")

@@ -22,18 +22,27 @@ from starshelf.sources.tables import small_table
 N_TREES = 20
 DEPTH = 5
 CANDIDATE_DEPTHS = (5, 7, 9, 12)
+# With fewer, a tree's bootstrap sample could be empty, and that tree would predict 0.
+_MIN_EXAMPLES_TO_RESAMPLE = 30
 
 Forest = RandomForestRegressionModel | None
 
 
-def regressor(depth: int = DEPTH, seed: int = SEED) -> RandomForestRegressor:
-    """An unfitted forest."""
-    return RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, numTrees=N_TREES, maxDepth=depth, seed=seed)
+def regressor(n_examples: int, depth: int = DEPTH, seed: int = SEED) -> RandomForestRegressor:
+    """An unfitted forest for this many examples."""
+    return RandomForestRegressor(
+        featuresCol=VECTOR,
+        labelCol=LABEL,
+        numTrees=N_TREES,
+        maxDepth=depth,
+        seed=seed,
+        bootstrap=n_examples >= _MIN_EXAMPLES_TO_RESAMPLE,
+    )
 
 
 def fit_forest(training: TrainingSet, depth: int = DEPTH, seed: int = SEED) -> Forest:
     """A forest fitted on the whole training set."""
-    return regressor(depth, seed).fit(training.rows) if training.count else None
+    return regressor(training.count, depth, seed).fit(training.rows) if training.count else None
 
 
 def score(examples: DataFrame, forest: Forest) -> DataFrame:
@@ -86,7 +95,7 @@ def choose_depth(training: TrainingSet, depths: Sequence[int] = CANDIDATE_DEPTHS
 
     @inheritable_thread_target(training.rows.sparkSession)
     def trial(depth: int) -> tuple[float, int, Forest]:
-        forest = regressor(depth, seed).fit(fitting)
+        forest = regressor(training.count - validation_rows, depth, seed).fit(fitting)
         return forest.transform(validation).agg(rmse(F.col("prediction"))).first()[0], depth, forest
 
     with ThreadPoolExecutor(len(depths)) as pool:

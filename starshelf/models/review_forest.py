@@ -60,7 +60,7 @@ def numeric_features(mean_rating: float | None, fills: Fills) -> dict[str, str]:
     }
 
 
-def fit_review_forest(train: DataFrame, mean_rating: float, fills: Fills) -> PipelineModel:
+def fit_review_forest(train: DataFrame, n_rows: int, mean_rating: float, fills: Fills) -> PipelineModel:
     """A standard MLlib pipeline from unfilled example rows to a ``prediction``. Plain Spark can load it."""
     numbers = numeric_features(mean_rating, fills)
     selected = ", ".join(f"{sql} AS {name}" for name, sql in numbers.items())
@@ -71,7 +71,7 @@ def fit_review_forest(train: DataFrame, mean_rating: float, fills: Fills) -> Pip
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         StringIndexerModel.from_labels(levels, "category", "category_level", handleInvalid="keep"),
         VectorAssembler(inputCols=[*numbers, "category_level"], outputCol=VECTOR),
-        regressor().setMaxBins(N_CATEGORY_LEVELS + 1),
+        regressor(n_rows).setMaxBins(N_CATEGORY_LEVELS + 1),
     ]
     return Pipeline(stages=stages).fit(train)
 

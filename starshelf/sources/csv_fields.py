@@ -81,7 +81,8 @@ def split_fields(records: DataFrame, export: Export) -> DataFrame:
     parsed = F.from_csv("csv_text", _text_schema(export), _DIALECT)
     # Behind a generator the record is parsed once; later filters would otherwise each parse it again.
     fields = records.select("*", F.inline(F.array(parsed)).alias(*export.columns, "_unsound_text"))
-    return fields.select(*records.columns, *_cleaned(export))
+    sound = F.col("_unsound_text").isNull() & (F.col("csv_text") != "")
+    return fields.select(*records.columns, *_cleaned(export), sound.alias("sound"))
 
 
 def _text_schema(export: Export) -> str:
@@ -90,13 +91,14 @@ def _text_schema(export: Export) -> str:
 
 def _cleaned(export: Export) -> list[Column]:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    values = [F.expr(f"IF(`{name}` IN ({markers}), NULL, `{name}`) AS `{name}`") for name in export.columns]
-    return [*values, F.col("_unsound_text").isNull().alias("sound")]
+    return [F.expr(f"IF(`{name}` IN ({markers}), NULL, `{name}`) AS `{name}`") for name in export.columns]
 
 
 def _from_file_reader(rows: DataFrame, export: Export) -> DataFrame:
     named = rows.toDF(*export.columns, "_unsound_text")
-    return named.select(F.col("_unsound_text").alias("csv_text"), *_cleaned(export))
+    # Spark refuses to scan for the unsound text alone, so this names a field too without using its value.
+    text = F.coalesce("_unsound_text", F.nullif(export.columns[0], export.columns[0]))
+    return named.select(text.alias("csv_text"), *_cleaned(export), text.isNull().alias("sound"))
 
 
 def _records_from_lines(lines: DataFrame, export: Export) -> DataFrame:

@@ -46,7 +46,12 @@ def start_upserts(
     """Mirror a streaming aggregation in a stored table. A batch reads and writes only the keys it changes."""
 
     def store(changed: DataFrame, number: int) -> None:
-        output_table(changed.sparkSession, output_dir, name).upsert(changed, keys, number)
+        table = output_table(changed.sparkSession, output_dir, name)
+        if table.includes(number):
+            # The state store moves on only if a replayed batch is computed again.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, keys, number)
 
     with _state_on_disk(aggregated.sparkSession):
         return start(aggregated.writeStream.outputMode("update").foreachBatch(store), output_dir, interval)
