@@ -4,17 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.missing import nan_to_null
-from starshelf.functions.reviews import SECONDS_PER_DAY, helpful_votes, review_year, total_votes
-from starshelf.operators.running import running_totals
+from starshelf.functions.reviews import helpful_votes, review_year, total_votes
+from starshelf.operators.priors import with_priors
 from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize
+from starshelf.sources.tables import small_table
 
 # 2024-01-01T00:00:00Z. Models learn from the reviews before it and are tested on the rest.
 TEST_PERIOD_START = 1_704_067_200
-# A busy product's history is summed in slices of this length.
-_SLICE_SECONDS = 64 * SECONDS_PER_DAY
-
-_HISTORY_KEYS = {"product": "asin", "reviewer": "reviewer_id"}
 
 
 def timed_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,19 +26,7 @@ def with_prior_ratings(ratings: DataFrame) -> DataFrame:
 
     A rating never sees itself or another of the same time, so these features cannot leak the label.
     """
-    ratings = enriched = materialize(ratings)
-    time = F.col("unix_review_time")
-    for name, key in _HISTORY_KEYS.items():
-        moments = ratings.dropna(subset=key).groupBy(key, time)
-        tallies = moments.agg(F.count("*").alias("n"), F.sum("overall").alias("stars"))
-        priors = running_totals(tallies, [key], time, F.floor(time / _SLICE_SECONDS), ["n", "stars"])
-        priors = priors.where(F.col("n_before") > 0).select(key, time, "n_before", "stars_before")
-        enriched = skew_join(enriched, priors, [key, "unix_review_time"], "left", keys_from=ratings).select(
-            *enriched.columns,
-            F.coalesce("n_before", F.lit(0)).alias(f"{name}_prior_count"),
-            (F.col("stars_before") / F.col("n_before")).alias(f"{name}_prior_mean"),
-        )
-    return enriched
+    return with_priors(materialize(ratings), "unix_review_time", "overall", product="asin", reviewer="reviewer_id")
 
 
 def baseline_errors(products: DataFrame, reviews: DataFrame, test_from: float = TEST_PERIOD_START) -> DataFrame:
@@ -50,12 +35,14 @@ def baseline_errors(products: DataFrame, reviews: DataFrame, test_from: float =
     A key without training ratings falls back on the global mean. Squared errors are worked out from each
     key's count, sum and sum of squares, so the means are never joined back to the reviews.
     """
-    ratings = timed_ratings(reviews, products.select("asin"))
+    keys = {"global_mean": F.lit("all"), "product_mean": F.col("asin"), "reviewer_mean": F.col("reviewer_id")}
     is_test = F.col("unix_review_time") >= test_from
     tested, trained = F.when(is_test, F.col("overall")), F.when(~is_test, F.col("overall"))
     per_key = (
-        ratings.unpivot(["unix_review_time", "overall"], ["asin", "reviewer_id"], "kind", "key")
-        .groupBy("kind", "key")
+        timed_ratings(reviews, products.select("asin"))
+        .withColumns(keys)
+        .unpivot(["unix_review_time", "overall"], list(keys), "predictor", "key")
+        .groupBy("predictor", "key")
         .agg(
             F.count(trained).alias("n_trained"),
             F.sum(trained).alias("sum_trained"),
@@ -63,36 +50,26 @@ def baseline_errors(products: DataFrame, reviews: DataFrame, test_from: float =
             F.sum(tested).alias("sum"),
             F.sum(tested * tested).alias("squares"),
         )
+        .withColumn("own_mean", F.when(F.col("key").isNotNull(), F.try_divide("sum_trained", "n_trained")))
     )
-    own_mean = F.when(F.col("key").isNotNull(), F.try_divide("sum_trained", "n_trained"))
-    by_product, by_reviewer = F.col("kind") == "asin", F.col("kind") == "reviewer_id"
-
-    def total(value: Column | str, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(value) if isinstance(value, str) else value)), F.lit(0))
-
-    def squared_error(n: Column, total: Column, squares: Column, prediction: Column) -> Column:
-        return squares - 2 * prediction * total + n * prediction * prediction
-
-    global_mean = F.try_divide(total("sum_trained", by_product), total("n_trained", by_product))
-
-    def predictor(name: str, keys: Column, personal: bool) -> Column:
-        own = keys & own_mean.isNotNull() & F.lit(personal)
-        rest = keys & ~own
-        error = total(squared_error(F.col("n"), F.col("sum"), F.col("squares"), own_mean), own)
-        error += squared_error(total("n", rest), total("sum", rest), total("squares", rest), global_mean)
-        return F.struct(
-            F.lit(name).alias("predictor"),
-            total("n", keys).alias("test_rows"),
-            total("n", rest & F.lit(personal)).alias("n_fallback"),
-            F.sqrt(F.abs(F.try_divide(error, total("n", keys)))).alias("rmse"),
-        )
 
-    predictors = F.array(
-        predictor("global_mean", by_product, personal=False),
-        predictor("product_mean", by_product, personal=True),
-        predictor("reviewer_mean", by_reviewer, personal=True),
+    def falling_back(amount: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("own_mean").isNull(), F.col(amount))), F.lit(0))
+
+    def gain(prediction: Column, n: Column, total: Column) -> Column:
+        """By how much the squared error of a prediction falls short of the ratings' sum of squares."""
+        return prediction * (2 * total - n * prediction)
+
+    global_mean = F.try_divide(F.sum("sum_trained"), F.sum("n_trained"))
+    own_gain = F.coalesce(F.sum(gain(F.col("own_mean"), F.col("n"), F.col("sum"))), F.lit(0))
+    squared_error = F.sum("squares") - own_gain - gain(global_mean, falling_back("n"), falling_back("sum"))
+    errors = per_key.groupBy("predictor").agg(
+        F.sum("n").alias("test_rows"),
+        F.when(F.col("predictor") != "global_mean", falling_back("n")).alias("n_fallback"),
+        F.sqrt(F.abs(F.try_divide(squared_error, F.sum("n")))).alias("rmse"),
     )
-    return per_key.agg(predictors.alias("predictors")).select(F.inline("predictors"))
+    predictors = small_table(reviews.sparkSession, [(name,) for name in keys], "predictor string")
+    return predictors.join(errors, "predictor", "left").fillna(0, ["test_rows", "n_fallback"])
 
 
 def yearly_volume(reviews: DataFrame) -> DataFrame:

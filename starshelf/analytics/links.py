@@ -11,7 +11,7 @@ from starshelf.functions.missing import nan_to_null
 from starshelf.operators.components import component_roots
 from starshelf.operators.integrity import mark_members
 from starshelf.operators.pagerank import pagerank
-from starshelf.operators.skew import skew_join
+from starshelf.operators.skew import Salting, skew_join
 from starshelf.sources.scratch import materialize
 
 
@@ -83,11 +83,7 @@ def category_matrix(products: DataFrame) -> DataFrame:
 
 
 def shared_reviewers(products: DataFrame, reviews: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
-    """For each link between two products: their numbers of reviewers, those in common, and the Jaccard index.
-
-    Each pair walks through the reviewers of its less reviewed product and looks them up under the
-    other. A bestseller's reviewers are therefore not copied to the many products that list it.
-    """
+    """For each link between two products: their numbers of reviewers, those in common, and the Jaccard index."""
     audience = materialize(reviews.select("asin", "reviewer_id").dropna().distinct())
     sizes = audience.groupBy("asin").agg(F.count("*").alias("n_reviewers"))
     sized = products.select("asin", "related").join(sizes, "asin", "left").fillna({"n_reviewers": 0})
@@ -100,21 +96,8 @@ def shared_reviewers(products: DataFrame, reviews: DataFrame, relation: str = AL
     )
     links = materialize(links)
 
-    own_is_smaller = F.col("n_reviewers") <= F.col("n_target_reviewers")
-    pairs = links.where(F.least("n_reviewers", "n_target_reviewers") > 0).select(
-        F.when(own_is_smaller, F.col("asin")).otherwise(F.col("target")).alias("smaller"),
-        F.when(own_is_smaller, F.col("target")).otherwise(F.col("asin")).alias("larger"),
-        own_is_smaller.alias("forward"),
-    )
-    candidates = skew_join(audience.withColumnRenamed("asin", "smaller"), pairs, "smaller")
-    common = candidates.join(audience.withColumnRenamed("asin", "larger"), ["larger", "reviewer_id"], "left_semi")
-    shared = common.groupBy(
-        F.when(F.col("forward"), F.col("smaller")).otherwise(F.col("larger")).alias("asin"),
-        F.when(F.col("forward"), F.col("larger")).otherwise(F.col("smaller")).alias("target"),
-    ).agg(F.count("*").alias("n_shared"))
-
+    counted = links.join(_common_reviewers(links, audience), ["asin", "target"], "left").fillna({"n_shared": 0})
     either = F.col("n_reviewers") + F.col("n_target_reviewers") - F.col("n_shared")
-    counted = links.join(shared, ["asin", "target"], "left").fillna({"n_shared": 0})
     return counted.withColumn("jaccard", F.try_divide("n_shared", either))
 
 
@@ -141,6 +124,32 @@ def _over_targets(lists: DataFrame, keys: Sequence[str], targets: DataFrame, *ag
     return skew_join(entries, targets, "target").groupBy(*keys).agg(*aggregates)
 
 
+def _common_reviewers(links: DataFrame, audience: DataFrame) -> DataFrame:
+    """``n_shared`` for the links whose ends have any reviewer in common.
+
+    Each link walks through the reviewers of its less reviewed end and looks them up under the other.
+    A bestseller's reviewers are therefore not copied to the many products that list it.
+    """
+
+    def oriented(first: str, second: str, *names: str) -> list[Column]:
+        ends = F.when(F.col("swapped"), F.array(second, first)).otherwise(F.array(first, second))
+        return [ends[index].alias(name) for index, name in enumerate(names)]
+
+    pairs = (
+        links.where(F.least("n_reviewers", "n_target_reviewers") > 0)
+        .withColumn("swapped", F.col("n_reviewers") > F.col("n_target_reviewers"))
+        .select("swapped", *oriented("asin", "target", "smaller", "larger"))
+    )
+    of_smaller, of_larger = (audience.withColumnRenamed("asin", end) for end in ("smaller", "larger"))
+    # A lookup can only be repeated very often for someone who has reviewed very many products.
+    prolific = of_smaller.where(Salting.measure(audience, ["reviewer_id"]).is_hot())
+    candidates = skew_join(of_smaller, pairs, "smaller")
+    common = skew_join(
+        candidates, of_larger, ["larger", "reviewer_id"], "left_semi", keys_from=prolific.join(pairs, "smaller")
+    )
+    return common.groupBy(*oriented("smaller", "larger", "asin", "target")).agg(F.count("*").alias("n_shared"))
+
+
 def _numbered_graph(products: DataFrame, listed: Column) -> tuple[DataFrame, DataFrame]:
     """Products as numbered nodes, and the distinct links between different ones.
 

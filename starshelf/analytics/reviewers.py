@@ -8,11 +8,13 @@ from starshelf.functions.reviews import epoch_year, helpful_votes, review_year,
 from starshelf.functions.text import comparison_key
 from starshelf.operators.distribution import describe_columns
 
+# The review columns that a profile is computed from, and its measures.
+INPUTS = ("reviewer_id", "helpful", "overall", "review_time")
 MEASURES = ("number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes")
 
 
-def tallies(reviews: DataFrame, *extra: Column) -> DataFrame:
-    """Per reviewer, the counts, sums and first year that a profile is made of, and any extra aggregates.
+def tallies(reviews: DataFrame) -> DataFrame:
+    """Per reviewer, the counts, sums and first year that a profile is made of.
 
     Unlike profiles, the tallies of separate batches can be merged exactly.
     """
@@ -27,7 +29,6 @@ def tallies(reviews: DataFrame, *extra: Column) -> DataFrame:
             F.sum(helpful_votes("helpful")).alias("helpful_votes"),
             F.sum(total_votes("helpful")).alias("total_votes"),
             F.min(review_year("review_time")).alias("reviewing_since"),
-            *extra,
         )
     )
 

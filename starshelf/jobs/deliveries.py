@@ -5,7 +5,7 @@ notes each delivery in the step that publishes its rows, so a restart goes on wi
 not merged yet, and offering a delivery again changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,7 @@ from starshelf.operators.ranking import top_k
 from starshelf.sources.csv_fields import split_fields
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT, Export
 from starshelf.sources.outputs import StoredTable, output_table
-from starshelf.sources.scratch import persisted
-
-Step = Callable[[DataFrame], DataFrame]
+from starshelf.sources.scratch import materialize
 
 
 def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
@@ -37,14 +35,12 @@ def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) ->
     def latest(versions: DataFrame) -> DataFrame:
         return top_k(versions, ["asin"], [F.desc("delivered_on"), F.desc("record_id")], 1).drop("rank")
 
-    def prepare(delivered: DataFrame) -> DataFrame:
-        return latest(delivered).withColumn("original", F.lit(False))
-
     def combine(versions: DataFrame) -> DataFrame:
         return latest(versions.withColumn("original", F.max("original").over(Window.partitionBy("asin"))))
 
     accepted = F.col("sound") & F.col("asin").isNotNull()
-    _merge_deliveries(catalog, "asin", records, PRODUCT_EXPORT, accepted, prepare, combine)
+    for day, rows in _new_deliveries(catalog, records, PRODUCT_EXPORT, PRODUCT_EXPORT.columns, accepted):
+        catalog.upsert(latest(rows).withColumn("original", F.lit(False)), ["asin"], day, combine)
     return catalog.read()
 
 
@@ -63,33 +59,44 @@ def catalog_changes(catalog: DataFrame) -> DataFrame:
 
 
 def update_profiles(reviews: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
-    """Keep the table ``reviewer_tallies`` current, and return the profiles with each one's ``last_delivery``.
+    """Keep the table ``reviewer_tallies`` current, and return the profiles with their ``last_delivery``.
 
-    ``reviews`` is read only to start the table, and each delivery only when it is merged.
+    ``reviews`` is read only to start the table, and a delivery only as long as it is not merged.
     """
     stored = output_table(records.sparkSession, output_dir, "reviewer_tallies")
-    if not stored.exists():
-        stored.replace(reviewers.tallies(reviews).withColumn("last_delivery", F.lit(None).cast("date")))
 
-    def prepare(delivered: DataFrame) -> DataFrame:
-        return reviewers.tallies(delivered, F.max("delivered_on").alias("last_delivery"))
+    def tallied(rows: DataFrame, day: str | None) -> DataFrame:
+        return reviewers.tallies(rows).withColumn("last_delivery", F.lit(day).cast("date"))
 
     def combine(parts: DataFrame) -> DataFrame:
         return reviewers.merge_tallies(parts, F.max("last_delivery").alias("last_delivery"))
 
-    _merge_deliveries(stored, "reviewer_id", records, REVIEW_EXPORT, F.col("sound"), prepare, combine)
+    if not stored.exists():
+        stored.replace(tallied(reviews, None))
+    for day, rows in _new_deliveries(stored, records, REVIEW_EXPORT, reviewers.INPUTS, F.col("sound")):
+        stored.upsert(tallied(rows, day), ["reviewer_id"], day, combine)
     return reviewers.profiles_from_tallies(stored.read(), "last_delivery")
 
 
-def _merge_deliveries(
-    table: StoredTable, key: str, records: DataFrame, export: Export, accepted: Column, prepare: Step, combine: Step
-) -> None:
-    """Upsert each new delivery in date order; records that are not accepted go to ``<table>_quarantine``."""
+def _new_deliveries(
+    table: StoredTable, records: DataFrame, export: Export, columns: Sequence[str], accepted: Column
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the accepted, typed rows of each delivery that the table lacks, in date order.
+
+    The other records go to ``<table>_quarantine`` first. All new deliveries are parsed in one pass.
+    """
+    offered = [day for (day,) in records.select("delivered_on").distinct().collect()]
+    days = sorted(day for day in offered if not table.includes(day.isoformat()))
+    if not days:
+        return
+    typed = export.decode(split_fields(records.where(F.col("delivered_on").isin(days)), export))
+    rejected_text = F.when(~accepted, F.col("csv_text")).alias("csv_text")
+    # Sorted, the stored rows of other days are skipped by their Parquet statistics.
+    parsed = typed.select("record_id", "delivered_on", *columns, rejected_text)
+    parsed = materialize(parsed.sortWithinPartitions("delivered_on"))
+
     quarantine = StoredTable(table.spark, f"{table.location}_quarantine")
-    for (day,) in sorted(records.select("delivered_on").distinct().collect()):
-        if table.includes(day.isoformat()):
-            continue
-        with persisted(split_fields(records.where(F.col("delivered_on") == day), export)) as fields:
-            quarantine.append(fields.where(~accepted).select(*records.columns), day.isoformat())
-            typed = export.decode(fields.where(accepted)).drop("csv_text", "sound")
-            table.upsert(prepare(typed), [key], day.isoformat(), combine)
+    for day in days:
+        delivery = parsed.where(F.col("delivered_on") == day)
+        quarantine.append(delivery.where(F.col("csv_text").isNotNull()).drop(*columns), day.isoformat())
+        yield day.isoformat(), delivery.where(F.col("csv_text").isNull()).drop("csv_text")

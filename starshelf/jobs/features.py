@@ -48,7 +48,12 @@ def store_product_features(products: DataFrame, reviews: DataFrame, output_dir:
 def store_word_vectors(products: DataFrame, output_dir: str, settings: SkipGram = SkipGram()) -> DataFrame:
     """Fit the word model, save it as the table ``word_vectors`` for later jobs, and return it."""
     table = output_table(products.sparkSession, output_dir, "word_vectors")
-    return table.replace(fit_word_vectors(products, settings))
+    return fit_word_vectors(products, settings, table.replace)
+
+
+def load_word_vectors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The word model that was saved last."""
+    return output_table(spark, output_dir, "word_vectors").read()
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 Each export is parsed once. The few columns that a report needs are stored, and every section reads those.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starshelf.analytics import prices, reviewers
 from starshelf.analytics.quality import reference_integrity
+from starshelf.concurrency import concurrently
 from starshelf.functions.catalog import first_category
 from starshelf.functions.numbers import round_half_even
 from starshelf.jobs.ingest import quarantine_unsound
@@ -32,7 +34,7 @@ def reviewer_report(
 
     Returns the same numbers with one row per measure.
     """
-    reviews = _extract(spark, review_csv, export, output_dir, "reviewer_id", "helpful", "overall", "review_time")
+    reviews = _extract(spark, review_csv, export, output_dir, reviewers.INPUTS)
     summary = reviewers.summary(reviews)
     statistics = summary.drop("measure", "count").columns
     rows = summary.withColumns({name: round_half_even(F.col(name)) for name in statistics}).collect()
@@ -60,10 +62,11 @@ def quality_report(
     and rating; ``q3``, price statistics; ``q4``, products per category, commonest first; and ``q5`` and
     ``q6``, which are 1 if a review or a related list names an unknown product.
     """
-    reviews = _extract(spark, review_csv, review_export, output_dir, "present", "asin", "overall")
-    products = _extract(
-        spark, product_csv, product_export, output_dir, "present", "asin", "price", "categories", "related"
-    )
+    wanted = [
+        (review_csv, review_export, output_dir, ["present", "asin", "overall"]),
+        (product_csv, product_export, output_dir, ["present", "asin", "price", "categories", "related"]),
+    ]
+    reviews, products = concurrently(spark, lambda arguments: _extract(spark, *arguments), wanted)
     findings = quality_findings(products, reviews)
     rows = findings.collect()
 
@@ -113,7 +116,7 @@ def quality_findings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
-def _extract(spark: SparkSession, path: str, export: Export, output_dir: str, *columns: str) -> DataFrame:
+def _extract(spark: SparkSession, path: str, export: Export, output_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some typed columns of the sound records; the others are quarantined.
 
     The column ``present`` has a field per export column that is null where that was missing, which a

@@ -1,12 +1,11 @@
 """Run the six feature jobs and the two forest jobs as one resumable batch."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starshelf.concurrency import concurrently
 from starshelf.jobs import summaries, training
 from starshelf.sources import files
 from starshelf.sources.reports import read_json, result_path, write_json
@@ -50,15 +49,10 @@ def run_all(spark: SparkSession, locations: Mapping[str, str], output_dir: str,
     tables = {name: load_checked(spark, locations[name], name) for name in needed}
     _claim(spark, output_dir, locations)
 
-    @inheritable_thread_target(spark)
     def run(task: Task) -> None:
         task.run(*[tables[name] for name in task.inputs], output_dir)
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        outcomes = [pool.submit(run, task) for task in pending]
-    for outcome in outcomes:
-        outcome.result()
-
+    concurrently(spark, run, pending, parallelism)
     rows = []
     for name, task in TASKS.items():
         path = result_path(output_dir, name)

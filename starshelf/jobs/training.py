@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.analytics.history import TEST_PERIOD_START, timed_ratings, with_prior_ratings
+from starshelf.functions.missing import without_nans
 from starshelf.models import forest, review_forest
 from starshelf.models.examples import LABEL, training_set, usable
 from starshelf.models.fills import Fills
@@ -41,12 +42,14 @@ def rating_forest_tuned(
     return save_result(errors, output_dir, "rating_forest_tuned")
 
 
-def train_and_save_forest(train: DataFrame, output_dir: str) -> None:
-    """Fit a forest and save it as the model ``forest``. With no usable example nothing is saved."""
+def train_and_save_forest(train: DataFrame, output_dir: str) -> forest.Forest:
+    """Fit a forest, save it as the model ``forest``, and return the saved copy; None without usable examples."""
     with training_set(train) as training:
         fitted = forest.fit_forest(training)
-    if fitted:
-        output_model(train.sparkSession, output_dir, "forest").save(fitted)
+    if fitted is None:
+        return None
+    output_model(train.sparkSession, output_dir, "forest").save(fitted)
+    return load_forest(train.sparkSession, output_dir)
 
 
 def load_forest(spark: SparkSession, output_dir: str) -> forest.Forest:
@@ -55,11 +58,10 @@ def load_forest(spark: SparkSession, output_dir: str) -> forest.Forest:
     return stored.load(RandomForestRegressionModel.load) if stored.exists() else None
 
 
-def store_predictions(examples: DataFrame, output_dir: str) -> DataFrame:
-    """Score every example with the saved forest, replace the table ``predictions``, and return it."""
-    spark = examples.sparkSession
-    scored = forest.score(examples, load_forest(spark, output_dir)).drop("features")
-    return output_table(spark, output_dir, "predictions").replace(scored)
+def store_predictions(examples: DataFrame, model: forest.Forest, output_dir: str) -> DataFrame:
+    """Score every example, replace the table ``predictions``, and return it."""
+    scored = forest.score(without_nans(examples), model).drop("features")
+    return output_table(examples.sparkSession, output_dir, "predictions").replace(scored)
 
 
 def rating_model_from_reviews(

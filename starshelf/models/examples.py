@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.concurrency import partition_count
 from starshelf.functions.missing import nan_to_null
 from starshelf.functions.vectors import is_complete
 from starshelf.models import SEED
@@ -19,9 +20,10 @@ LABEL = "overall"
 # The column that holds the features as an MLlib vector.
 VECTOR = "feature_vector"
 
-_MIN_ROWS_PER_PARTITION = 2_000
+_MIN_ROWS_PER_PARTITION = 4_000
 _MAX_ROWS_PER_PARTITION = 500_000
-_SMALL_JOB_PARTITIONS = 8
+# Fixed, so that the cluster's size does not change the model.
+_NOMINAL_CORES = 8
 
 
 def usable(examples: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -71,9 +73,7 @@ def training_set(examples: DataFrame, n_features: int = N_FEATURES) -> Iterator[
     """
     rows = usable(examples, n_features)
     count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
-    partitions = max(
-        min(_SMALL_JOB_PARTITIONS, count // _MIN_ROWS_PER_PARTITION), count // _MAX_ROWS_PER_PARTITION + 1
-    )
+    partitions = partition_count(count, _MIN_ROWS_PER_PARTITION, _MAX_ROWS_PER_PARTITION, _NOMINAL_CORES)
     arranged = rows.drop("features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
     with persisted(arranged) as cached:
         yield TrainingSet(cached, count, mean_label)

@@ -4,15 +4,14 @@ With no usable example there is no model. Functions then return or accept None,
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.concurrency import concurrently
 from starshelf.functions.vectors import is_complete
 from starshelf.models import SEED
 from starshelf.models.examples import LABEL, N_FEATURES, VECTOR, TrainingSet, in_validation, usable
@@ -93,13 +92,11 @@ def choose_depth(training: TrainingSet, depths: Sequence[int] = CANDIDATE_DEPTHS
     if validation_rows in (0, training.count):
         return DepthChoice(validation_rows, dict.fromkeys(depths), None, None)
 
-    @inheritable_thread_target(training.rows.sparkSession)
     def trial(depth: int) -> tuple[float, int, Forest]:
         forest = regressor(training.count - validation_rows, depth, seed).fit(fitting)
         return forest.transform(validation).agg(rmse(F.col("prediction"))).first()[0], depth, forest
 
-    with ThreadPoolExecutor(len(depths)) as pool:
-        trials = list(pool.map(trial, depths))
+    trials = concurrently(training.rows.sparkSession, trial, depths)
     _, depth, forest = min(trials, key=lambda outcome: outcome[:2])
     return DepthChoice(validation_rows, {depth: error for error, depth, _ in trials}, depth, forest)
 

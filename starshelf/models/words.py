@@ -4,7 +4,7 @@ A fitted model is a table of ``word``, ``n_occurrences`` and ``vector``. It is s
 like any other table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec
@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.concurrency import partition_count
 from starshelf.functions.text import tokens
 from starshelf.functions.vectors import cosine, unit_vector
 from starshelf.models import SEED
@@ -61,21 +62,22 @@ def vocabulary(products: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     )
 
 
-def fit_word_vectors(products: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """Learn a vector for every vocabulary word from all titles. An empty vocabulary gives no rows."""
+def fit_word_vectors(
+    products: DataFrame, settings: SkipGram = SkipGram(), store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Learn a vector for every vocabulary word from all titles. An empty vocabulary gives no rows.
+
+    ``store`` writes the table and returns it as written; by default it goes to scratch space.
+    """
     words = materialize(vocabulary(products, settings.min_count).drop("n_titles"))
     n_words, n_tokens = words.agg(F.count("*"), F.sum("n_occurrences")).first()
     if not n_words:
-        return words.withColumn("vector", F.lit(None).cast("array<double>"))
+        return store(words.withColumn("vector", F.lit(None).cast("array<double>")))
     if n_words * settings.size > MAX_WEIGHTS:
         raise ValueError(f"a vocabulary of {n_words} words is too large to train; raise min_count")
 
     cores = products.sparkSession.sparkContext.defaultParallelism
-    partitions = settings.n_partitions or max(
-        _MIN_PARTITIONS,
-        min(cores, n_tokens // _MIN_TOKENS_PER_PARTITION),
-        n_tokens // _MAX_TOKENS_PER_PARTITION,
-    )
+    partitions = partition_count(n_tokens, _MIN_TOKENS_PER_PARTITION, _MAX_TOKENS_PER_PARTITION, cores)
     model = Word2Vec(
         inputCol="tokens",
         vectorSize=settings.size,
@@ -83,10 +85,10 @@ def fit_word_vectors(products: DataFrame, settings: SkipGram = SkipGram()) -> Da
         windowSize=settings.window,
         maxIter=settings.passes,
         seed=settings.seed,
-        numPartitions=partitions,
+        numPartitions=settings.n_partitions or max(partitions, _MIN_PARTITIONS),
     ).fit(products.where(F.col("title").isNotNull()).select(tokens("title").alias("tokens")))
     learned = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    return materialize(words.join(learned, "word"))
+    return store(words.join(learned, "word").hint("rebalance"))
 
 
 def embed_titles(products: DataFrame, word_vectors: DataFrame, size: int = SkipGram.size) -> DataFrame:
@@ -106,21 +108,18 @@ def embed_titles(products: DataFrame, word_vectors: DataFrame, size: int = SkipG
 
 
 def synonyms(word_vectors: DataFrame, probe_words: Sequence[str], k: int = 10) -> DataFrame:
-    """The ``k`` nearest other words to each of a few words. One without any gets a single row of rank 0."""
-    probe_words = list(dict.fromkeys(probe_words))
-    known = word_vectors.where(F.col("word").isin(probe_words))
-    probes = known.agg(F.collect_list(F.struct("word", F.col("vector").alias("probe")))).scalar()
-    scored = (
-        word_vectors.select(F.col("word").alias("synonym"), "vector", probes.alias("probes"))
-        .select("synonym", "vector", F.inline("probes"))
-        .where(F.col("word") != F.col("synonym"))
-        .select("word", "synonym", cosine("probe", "vector").alias("similarity"))
-    )
-    nearest = top_k(scored, ["word"], [F.desc("similarity"), "synonym"], k)
-    asked = small_table(word_vectors.sparkSession, [(word,) for word in probe_words], "word string")
-    return asked.join(nearest, "word", "left").select(
-        "word", F.coalesce("rank", F.lit(0)).alias("rank"), "synonym", "similarity"
+    """The ``k`` nearest other words to each of a few words. An unknown word gets a single row of rank 0."""
+    known = dict(word_vectors.where(F.col("word").isin(*probe_words)).select("word", "vector").collect())
+    unknown = [(word, 0, None, None) for word in set(probe_words) - known.keys()]
+    placeholders = small_table(
+        word_vectors.sparkSession, unknown, "word string, rank int, synonym string, similarity double"
     )
+    if not known:
+        return placeholders
+    cosines = F.array(*[F.struct(F.lit(word), cosine(F.lit(probe), "vector")) for word, probe in known.items()])
+    scored = word_vectors.select(F.col("word").alias("synonym"), F.inline(cosines).alias("word", "similarity"))
+    nearest = top_k(scored.where(F.col("word") != F.col("synonym")), ["word"], [F.desc("similarity"), "synonym"], k)
+    return placeholders.unionByName(nearest)
 
 
 def word_neighbors(word_vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import kernels
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, materialize_counted
+from starshelf.sources.scratch import materialize
 
 # What remains of a graph is finished by one task once it has no more edges than this.
 MAX_TASK_EDGES = 1_000_000
@@ -25,8 +25,8 @@ def component_roots(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> D
     while True:
         parents = materialize(_parents(edges, seed=len(levels)))
         levels.append(parents)
-        edges, n_edges = materialize_counted(_contract(edges, parents))
-        if n_edges <= max_task_edges:
+        edges = materialize(_contract(edges, parents))
+        if edges.count() <= max_task_edges:
             break
 
     key_type = edges.schema["source"].dataType.simpleString()

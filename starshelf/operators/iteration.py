@@ -5,8 +5,9 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.operators.skew import HOT_KEY_ROWS, Salting
-from starshelf.sources.scratch import materialize, materialize_counted, persisted
+from starshelf.concurrency import partition_count
+from starshelf.operators.skew import Salting
+from starshelf.sources.scratch import materialize, persisted
 
 MIN_ROWS_PER_PARTITION = 25_000
 MAX_ROWS_PER_PARTITION = 2_000_000
@@ -24,21 +25,17 @@ class RepeatedJoins(ExitStack):
         super().__init__()
         self._caller = facts.sparkSession
         self.session = _session_like(self._caller)
-        self.facts, self._n_rows = materialize_counted(facts, self.session)
+        self.facts = materialize(facts, self.session)
         cores = self._caller.sparkContext.defaultParallelism
-        self._partitions = 1 + max(
-            min(cores - 1, self._n_rows // MIN_ROWS_PER_PARTITION), self._n_rows // MAX_ROWS_PER_PARTITION
-        )
-        self.session.conf.set("spark.sql.shuffle.partitions", self._partitions)
+        partitions = partition_count(self.facts.count(), MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION, cores)
+        self.session.conf.set("spark.sql.shuffle.partitions", partitions)
         self.session.conf.set("spark.sql.adaptive.enabled", False)
         self.session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def joiner(self, key: str) -> Callable[[DataFrame], DataFrame]:
         """A function that inner-joins the facts on ``key``. Hot keys are salted."""
-        salting = Salting((key,), (), 1)
-        if self._n_rows > HOT_KEY_ROWS:
-            salting = Salting.measure(self.facts, [key], self._partitions)
-        keys = salting.join_keys
+        salting = Salting.measure(self.facts, [key])
+        keys = salting.salted_keys
         placed = salting.spread(self.facts).repartition(*keys).sortWithinPartitions(*keys)
         cached = self.enter_context(persisted(placed))
         return lambda dimension: cached.join(salting.replicate(dimension), keys).drop("_salt")

@@ -76,10 +76,14 @@ def most_similar(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[n
     return positions, cosines.clip(-1, 1)
 
 
-def nearest_cells(vectors: pa.Array, pivots: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
-    """For each vector, the cell numbers of its ``count`` nearest pivots."""
-    positions, _ = most_similar(unit_rows(vectors), pivots, count)
-    return _as_lists(pa.array(cells[positions].ravel(), pa.int32()), positions.shape[1])
+def nearest_cells(vectors: pa.Array, pivots: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> pa.Array:
+    """For each vector, its ``probes`` nearest occupied cells, and further ones until they hold ``k`` points."""
+    occupied = np.flatnonzero(sizes)
+    positions, _ = most_similar(unit_rows(vectors), pivots[occupied], max(probes, k))
+    cells = occupied[positions]
+    held_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
+    needed = (np.arange(cells.shape[1]) < probes) | (held_before < k)
+    return _as_lists(pa.array(cells[needed], pa.int32()), needed.sum(axis=1))
 
 
 def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -89,8 +93,8 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     positions, cosines = most_similar(unit_rows(queries["vector"]), unit_rows(candidates["vector"]), k)
     found = candidates["id"].combine_chunks().take(positions.ravel())
     matches = pa.StructArray.from_arrays([pa.array(cosines.ravel()), found], ["similarity", "id"])
-    return pa.table({"id": queries["id"], "matches": _as_lists(matches, positions.shape[1])})
+    return pa.table({"id": queries["id"], "matches": _as_lists(matches, np.full(*positions.shape))})
 
 
-def _as_lists(values: pa.Array, length: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
+def _as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

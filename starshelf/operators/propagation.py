@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starshelf.operators import kernels
 from starshelf.operators.components import component_roots
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, materialize_counted
+from starshelf.sources.scratch import materialize
 
 # A self-contained piece of the graph with no more open links than this is finished by one task.
 MAX_TASK_LINKS = 500_000
@@ -28,17 +28,19 @@ def propagate_means(seeds: DataFrame, links: DataFrame, max_task_links: int = MA
     """
     open_links = links.groupBy("source", "target").agg(F.count("*").alias("weight"))
     open_links, frontier, results = materialize(open_links), seeds, []
+    n_open = None
     for wave in count(1):
         known = frontier.select(F.col("node").alias("target"), "value")
         reached = skew_join(open_links, known, "target").groupBy(F.col("source").alias("node"))
         mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
-        frontier, n_reached = materialize_counted(reached.agg(mean.alias("value")))
+        frontier = materialize(reached.agg(mean.alias("value")))
         results.append(frontier.withColumn("wave", F.lit(wave)))
-        if not n_reached:
-            break
 
         done = frontier.select(F.col("node").alias("source"))
-        open_links, n_open = materialize_counted(skew_join(open_links, done, "source", "left_anti"))
+        open_links = materialize(skew_join(open_links, done, "source", "left_anti"))
+        n_open_before, n_open = n_open, open_links.count()
+        if n_open == n_open_before:
+            break
         if n_open <= max_task_links:
             results.append(_finish(open_links.withColumn("piece", F.lit(0)), frontier, wave))
             break

@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 from starshelf.sources.files import input_bytes
 
 # Below this input size, even a key that holds every row is little work for one task.
-SMALL_INPUT_BYTES = 16 * 2**20
-# A key with about this many rows is spread. Beyond the hottest keys, the rest are joined as usual.
-HOT_KEY_ROWS = 100_000
+SMALL_INPUT_BYTES = 8 * 2**20
+# A key with about this many rows is spread. Beyond the hottest keys, the rest are handled as usual.
+HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 SAMPLE_FRACTION = 0.001
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of a table's hot keys, and the number of tasks to spread each of them over."""
+    """The hashes of a table's hot keys, and the number of salts to spread each of them over."""
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    ways: int
+    hot_hashes: tuple[int, ...] = ()
+    ways: int = 1
 
     @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str], ways: int) -> "Salting":
+    def measure(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the hot keys in a sample. The sample decides only where rows go, never which are kept."""
+        if input_bytes(facts) < SMALL_INPUT_BYTES:
+            return cls(tuple(keys))
         hottest = (
             facts.select(F.xxhash64(*keys).alias("hash"))
             .sample(SAMPLE_FRACTION, seed=0)
@@ -41,13 +43,21 @@ class Salting:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), tuple(row["hash"] for row in hottest), ways)
+        return cls(tuple(keys), tuple(row["hash"] for row in hottest), _shuffle_partitions(facts))
 
     @property
-    def join_keys(self) -> list[str]:
-        """The columns to join the two prepared sides on."""
+    def salted_keys(self) -> list[str]:
+        """The columns to partition or join prepared rows on."""
         return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        if not self.hot_hashes:
+            return F.lit(False)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Salt hot rows by their input partition: that splits even exact copies, and a retry repeats it."""
         if not self.hot_hashes:
@@ -61,9 +71,7 @@ class Salting:
         return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways_of_key() - 1)))
 
     def _ways_of_key(self) -> Column:
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"IF(xxhash64({keys}) IN ({hashes}), {self.ways}, 1)")
+        return F.when(self.is_hot(), self.ways).otherwise(1)
 
 
 def skew_join(
@@ -83,11 +91,8 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     _require_equal_types(facts, dimension, keys)
-    sampled = facts if keys_from is None else keys_from
-    if input_bytes(sampled) < SMALL_INPUT_BYTES:
-        return facts.join(dimension, keys, how)
-    salting = Salting.measure(sampled, keys, _shuffle_partitions(facts))
-    return salting.spread(facts).join(salting.replicate(dimension), salting.join_keys, how).drop("_salt")
+    salting = Salting.measure(facts if keys_from is None else keys_from, keys)
+    return salting.spread(facts).join(salting.replicate(dimension), salting.salted_keys, how).drop("_salt")
 
 
 def _shuffle_partitions(df: DataFrame) -> int:

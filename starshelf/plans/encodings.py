@@ -26,10 +26,9 @@ def title_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
     return features.store_word_vectors(_products(spark, data_dir), output_or_scratch(spark, output_dir))
 
 
-def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title as the mean of its word vectors."""
-    products = _products(spark, data_dir)
-    return words.embed_titles(products, words.fit_word_vectors(products))
+def title_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every title as the mean of its word vectors, which are learned anew or loaded from ``model_dir``."""
+    return words.embed_titles(_products(spark, data_dir), _word_vectors(spark, data_dir, model_dir))
 
 
 def title_synonyms(
@@ -42,14 +41,14 @@ def title_synonyms(
     return summaries.title_synonyms(_products(spark, data_dir), output_or_scratch(spark, output_dir), probe_words)
 
 
-def word_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def word_neighbors(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
     """The exact nearest words to every vocabulary word."""
-    return words.word_neighbors(words.fit_word_vectors(_products(spark, data_dir)), k)
+    return words.word_neighbors(_word_vectors(spark, data_dir, model_dir), k)
 
 
-def similar_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """For every product, others with the most similar titles, from an approximate search."""
-    return words.similar_titles(title_vectors(spark, data_dir), k)
+    return words.similar_titles(title_vectors(spark, data_dir, model_dir), k)
 
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +75,12 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "product_processed")
 
 
+def _word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    if model_dir:
+        return features.load_word_vectors(spark, model_dir)
+    return words.fit_word_vectors(_products(spark, data_dir))
+
+
 def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     categorized = _products(spark, data_dir).select("asin", "category").dropna(subset="category")
     return CategoryEncoder.fit(categorized).transform(categorized)

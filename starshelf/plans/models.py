@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.functions.missing import without_nans
 from starshelf.jobs import suite, training
 from starshelf.models import forest
 from starshelf.models.examples import feature_drift, split_sides, training_set
@@ -30,8 +29,7 @@ def rating_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Save a forest, and store what the saved copy predicts for every test example."""
     train, test = _examples(spark, data_dir)
     output_dir = output_or_scratch(spark, output_dir)
-    training.train_and_save_forest(train, output_dir)
-    return training.store_predictions(without_nans(test), output_dir)
+    return training.store_predictions(test, training.train_and_save_forest(train, output_dir), output_dir)
 
 
 def rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:

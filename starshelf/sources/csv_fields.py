@@ -59,6 +59,7 @@ def read_fields(
 
     Spark gives a CSV file with quoted line feeds to a single task. Files above ``max_file_bytes`` are
     therefore read as plain lines, which it can split, and their records are put together again.
+    Blank lines are not records.
     """
     whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path))
     if files.input_bytes(whole) <= max_file_bytes:
@@ -70,6 +71,11 @@ def read_fields(
     return _from_file_reader(whole.where(~is_large), export).unionByName(large)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first of the files."""
+    return spark.read.options(**_FILE_OPTIONS).csv(str(path)).columns
+
+
 def stream_fields(spark: SparkSession, folder: str, export: Export, files_per_batch: int) -> DataFrame:
     """Read CSV files as they arrive in a folder."""
     reader = spark.readStream.schema(_text_schema(export)).options(**_FILE_OPTIONS)

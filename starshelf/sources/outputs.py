@@ -172,8 +172,9 @@ class StoredTable(_Output):
         base = self._scan(contents, *contents.folders)
         if not contents.changes:
             return base
-        changed = _newest(_stack([self._scan(contents, name) for name in contents.changes]), contents.keys)
-        return _filter_by_keys(base, changed, contents.keys, "left_anti").unionByName(changed)
+        changes = _stack([self._scan(contents, name) for name in contents.changes])
+        unchanged = _filter_by_keys(base, changes, contents.keys, "left_anti")
+        return unchanged.unionByName(_newest(changes, contents.keys))
 
     def _matching(self, contents: _Contents, rows: DataFrame) -> DataFrame:
         layers = [self._scan(contents, name) for name in contents.folders + contents.changes]
@@ -205,6 +206,6 @@ def _newest(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys match each other, as they do inside a struct."""
-    wanted = others.select(F.struct(*keys).alias("_wanted"))
-    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), how)
+    """A semi or anti join in which null keys match each other."""
+    wanted = others.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)

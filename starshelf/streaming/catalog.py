@@ -4,7 +4,7 @@ A stream-static join cannot be salted or re-planned, so it would send a bestsell
 These jobs sum each micro-batch per product first, join those sums, and add them to the stored totals.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,88 +19,105 @@ from starshelf.sources.outputs import output_table
 from starshelf.sources.scratch import persisted
 from starshelf.streaming.runner import start_per_batch
 
-_RATING_SUMS = ("count_rating", "rating_sum")
-_QUALITY_COUNTS = ("n_reviews", "n_no_reviewer", "n_no_asin", "n_no_rating", "n_dangling", "n_bad_votes")
+
+@dataclass(frozen=True)
+class _Totals:
+    """A stored table of sums per key."""
+
+    name: str
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+
+    def summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.sums])
+
+    def add(self, per_key: DataFrame, output_dir: str, batch: int) -> None:
+        with persisted(per_key) as cached:
+            output_table(cached.sparkSession, output_dir, self.name).upsert(cached, self.keys, batch, self.summed)
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        return output_table(spark, output_dir, self.name).read()
+
+
+_PER_PRODUCT = _Totals("product_ratings", ("asin", "category"), ("count_rating", "rating_sum"))
+_PER_MONTH = _Totals("monthly_ratings", ("category", "month_start"), ("n_reviews", "count_rating", "rating_sum"))
+_PER_DAY = _Totals(
+    "review_quality",
+    ("review_day",),
+    ("n_reviews", "n_no_reviewer", "n_no_asin", "n_no_rating", "n_dangling", "n_bad_votes"),
+)
 
 
 def start_product_ratings(
     reviews: DataFrame, products: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``product_ratings`` current. Reviews of no known product go to ``quarantine``."""
-    categories = products.select("asin", top_category().alias("category"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        dangling = skew_join(batch, products.select("asin"), "asin", "left_anti").select(*batch.columns)
-        output_table(batch.sparkSession, output_dir, "quarantine").append(dangling, number)
-        accepted = rating_tallies(batch).join(categories, "asin")
-        _add(accepted, ["asin", "category"], _RATING_SUMS, output_dir, "product_ratings", number)
+        with persisted(_with_catalog(rating_tallies(batch), products)) as tallies:
+            with persisted(tallies.where(~F.col("known")).select("asin", "known")) as unknown:
+                # Filling the cache tells Spark its size, so that review texts need no shuffle if it is small.
+                unknown.count()
+                marked = skew_join(batch, unknown, "asin", "left")
+                dangling = marked.where(F.col("asin").isNull() | ~F.col("known")).select(*batch.columns)
+                output_table(batch.sparkSession, output_dir, "quarantine").append(dangling, number)
+            _PER_PRODUCT.add(tallies.where("known").drop("known"), output_dir, number)
 
     return start_per_batch(reviews, handle, output_dir, interval)
 
 
 def read_product_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
     """The category, mean rating and rating count of every product that has been reviewed so far."""
-    stored = output_table(spark, output_dir, "product_ratings").read()
-    return stored.select("asin", "category", mean_rating(), "count_rating")
+    return _PER_PRODUCT.read(spark, output_dir).select("asin", "category", mean_rating(), "count_rating")
 
 
 def start_monthly_ratings(
     reviews: DataFrame, products: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``monthly_ratings`` current, by UTC month of the review. Late reviews revise their month."""
-    categories = products.select("asin", top_category().alias("category")).dropna()
     month = F.trunc(utc_date("unix_review_time"), "month").alias("month_start")
-    keys, sums = ["category", "month_start"], ["n_reviews", *_RATING_SUMS]
+    dated = reviews.select("asin", month, "overall").dropna(subset=["asin", "month_start"])
+    aggregates = [F.count("*").alias("n_reviews"), *rating_aggregates()]
 
     def handle(batch: DataFrame, number: int) -> None:
-        per_product = batch.groupBy("asin", "month_start").agg(F.count("*").alias("n_reviews"), *rating_aggregates())
-        _add(_summed(per_product.join(categories, "asin"), keys, sums), keys, sums, output_dir, "monthly_ratings", number)
+        per_product = _with_catalog(batch.groupBy("asin", "month_start").agg(*aggregates), products)
+        _PER_MONTH.add(_PER_MONTH.summed(per_product.dropna(subset="category")), output_dir, number)
 
-    dated = reviews.select("asin", month, "overall").dropna(subset=["asin", "month_start"])
     return start_per_batch(dated, handle, output_dir, interval)
 
 
 def read_monthly_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
     """The number of reviews and the mean rating of each category and month."""
-    stored = output_table(spark, output_dir, "monthly_ratings").read()
-    return stored.select("category", "month_start", "n_reviews", mean_rating())
+    return _PER_MONTH.read(spark, output_dir).select("category", "month_start", "n_reviews", mean_rating())
 
 
 def start_review_quality(
     reviews: DataFrame, products: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``review_quality`` current: gaps and broken references per UTC day of the review."""
-    known = products.select("asin", F.lit(True).alias("known"))
-    marks = reviews.select(
-        "asin",
-        utc_date("unix_review_time").alias("review_day"),
-        F.lit(1).alias("n_reviews"),
-        F.col("reviewer_id").isNull().cast("int").alias("n_no_reviewer"),
-        F.col("asin").isNull().cast("int").alias("n_no_asin"),
-        nan_to_null("overall").isNull().cast("int").alias("n_no_rating"),
-        (~is_vote_pair("helpful")).cast("int").alias("n_bad_votes"),
-    )
+    flaws = {
+        "n_no_reviewer": F.col("reviewer_id").isNull(),
+        "n_no_asin": F.col("asin").isNull(),
+        "n_no_rating": nan_to_null("overall").isNull(),
+        "n_bad_votes": ~is_vote_pair("helpful"),
+    }
+    marked = reviews.withColumns(flaws).select("asin", utc_date("unix_review_time").alias("review_day"), *flaws)
+    aggregates = [F.count("*").alias("n_reviews"), *[F.count_if(name).alias(name) for name in flaws]]
+    dangling = F.when(F.col("known"), 0).otherwise(F.col("n_reviews") - F.col("n_no_asin"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        per_product = _summed(batch, batch.columns[:2], batch.columns[2:]).join(known, "asin", "left")
-        dangling = F.when(F.col("known"), 0).otherwise(F.col("n_reviews") - F.col("n_no_asin"))
-        per_day = _summed(per_product.withColumn("n_dangling", dangling), ["review_day"], _QUALITY_COUNTS)
-        _add(per_day, ["review_day"], _QUALITY_COUNTS, output_dir, "review_quality", number)
+        per_product = _with_catalog(batch.groupBy("asin", "review_day").agg(*aggregates), products)
+        _PER_DAY.add(_PER_DAY.summed(per_product.withColumn("n_dangling", dangling)), output_dir, number)
 
-    return start_per_batch(marks, handle, output_dir, interval)
+    return start_per_batch(marked, handle, output_dir, interval)
 
 
 def read_review_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts per review day. Reviews without a time form one null day."""
-    return output_table(spark, output_dir, "review_quality").read()
-
-
-def _summed(rows: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+    return _PER_DAY.read(spark, output_dir)
 
 
-def _add(totals: DataFrame, keys: Sequence[str], sums: Sequence[str], output_dir: str, name: str, number: int) -> None:
-    """Add a batch's totals, one row per key, to the stored ones."""
-    with persisted(totals) as cached:
-        table = output_table(totals.sparkSession, output_dir, name)
-        table.upsert(cached, keys, number, lambda both: _summed(both, keys, sums))
+def _with_catalog(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Add whether the key is ``known`` and, if so, its ``category``."""
+    catalog = products.select("asin", top_category().alias("category"), F.lit(True).alias("known"))
+    return sums.join(catalog, "asin", "left").fillna({"known": False})

@@ -9,16 +9,14 @@ from starshelf.sources import files
 from starshelf.streaming.runner import start
 
 
-def start_scoring(examples: DataFrame, train: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_scoring(
+    examples: DataFrame, train: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append a prediction per example to the table ``predictions``, exactly once.
 
     ``train`` is read only while no forest has been saved, so a restart goes on with the same model.
     """
-    spark = examples.sparkSession
-    forest = load_forest(spark, output_dir)
-    if forest is None:
-        train_and_save_forest(train, output_dir)
-        forest = load_forest(spark, output_dir)
+    forest = load_forest(examples.sparkSession, output_dir) or train_and_save_forest(train, output_dir)
     predictions = score(examples, forest).select("row_id", "scored", "prediction")
     return start(predictions.writeStream.format("parquet").option("path", _location(output_dir)), output_dir, interval)
 

@@ -24,11 +24,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory) -> dict[str, str]:
-    """The provided data folders by scale, and two that the tests build: ``awkward`` and ``empty``."""
+    """The provided data folders by scale, and three that the tests build."""
     provided = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(provided / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
         "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables()),
+        "bare": samples.write_tables(tmp_path_factory.mktemp("bare"), samples.bare_tables()),
         "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -39,5 +40,4 @@ def every_repeated_key_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(iteration, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(iteration, "MIN_ROWS_PER_PARTITION", 10)

@@ -96,6 +96,19 @@ _PATH_LITERALS = ["", "[]", "[[]]", "[['']]", r"[['Toys', 'Fa\xe7ade'], ['4\\x40
 _RELATED_LITERALS = ["", "{}", "{'also_viewed': ['P1', 'P1', 'Z'], 'b': []}", "{'a': [1]}", "dict()", "[]"]
 
 
+def bare_tables() -> dict[str, list[dict]]:
+    """Every table with a row or two in which nearly everything is missing: no price, link or early review."""
+    return {
+        "products": [{"asin": "A"}],
+        "reviews": [{}, {"asin": "A", "overall": 4.0, "unix_review_time": 1710000000.0}],
+        "review_csv": delivered([review_record()]),
+        "product_csv": delivered([product_record()], ["unsound"]),
+        "product_processed": [{"asin": "A"}],
+        "ml_features_train": [{"row_id": 1}],
+        "ml_features_test": examples(1, seed=0),
+    }
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Every table, with values drawn from pools of corner cases."""
     rng = random.Random(seed)

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from starshelf.sources.csv_fields import MISSING_MARKERS, read_fields, split_fields
-from starshelf.sources.exports import REVIEW_EXPORT
+from starshelf.sources.csv_tables import read_inferred, read_typed
+from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
 from tests.compare import assert_rows
-from tests.samples import csv_record, delivered, review_record, table, write_csv
+from tests.samples import csv_record, delivered, product_record, review_record, table, write_csv
 
 WHOLE_FILES, BY_LINES = 2**40, 0
 
@@ -77,3 +78,11 @@ def test_a_compressed_file_with_a_camel_case_header(spark, tmp_path, max_file_by
     fields = read_fields(spark, tmp_path / "*.gz", export, max_file_bytes)
     assert plain.read_text().startswith("reviewerID,asin,reviewerName")
     assert_rows(fields.select("reviewer_id", "asin"), [("R1", "007")])
+
+
+def test_declared_and_inferred_types(spark, tmp_path):
+    record = product_record(asin="007", categories="[['Toys']]", price="2.5")
+    path = write_csv(tmp_path / "products.csv", PRODUCT_EXPORT.header, [record, "unsound"])
+    shown = ["asin", "categories", "price", "brand"]
+    assert_rows(read_typed(spark, path, PRODUCT_EXPORT).select(shown), [("007", [["Toys"]], 2.5, None)])
+    assert_rows(read_inferred(spark, path).select(shown), [(7, "[['Toys']]", 2.5, None)])

@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from starshelf.concurrency import concurrently
 from starshelf.plans.registry import all_queries
 from tests.compare import assert_matches_sql
 
@@ -34,11 +35,12 @@ SALTED = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_folders, name, folder):
-    data_dir = data_folders[folder]
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_sql(spark, data_folders, name):
+    def check(folder):
+        assert_matches_sql(QUERIES[name](spark, data_folders[folder]), STATEMENTS[name], data_folders[folder])
+
+    concurrently(spark, check, ["sf0.01", "awkward", "bare", "empty"])
 
 
 @pytest.mark.parametrize("name", SALTED)

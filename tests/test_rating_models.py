@@ -64,7 +64,7 @@ def test_the_forest_beats_the_mean_and_its_saved_copy_agrees(spark, data_dir, tm
 
 
 def test_a_seed_gives_the_same_forest_however_the_rows_are_stored(spark, tmp_path):
-    rows, test = examples(4500, seed=0), example_table(spark, examples(100, seed=1))
+    rows, test = examples(8500, seed=0), example_table(spark, examples(100, seed=1))
     first = training.rating_forest(example_table(spark, rows), test, tmp_path)
     second = training.rating_forest(example_table(spark, rows[::-1]).repartition(5), test, tmp_path)
     assert_rows(second, first.collect())
@@ -126,7 +126,8 @@ def test_predictions_from_very_few_examples_stay_within_their_labels(spark, tmp_
 
 def test_importance_follows_the_strongest_feature(spark, data_dir):
     features, labels = arrays(spark, data_dir, "ml_features_train")
-    positions, correlations, importances = np.array(sorted(models.forest_feature_importance(spark, data_dir).collect())).T
+    rows = sorted(models.forest_feature_importance(spark, data_dir).collect())
+    positions, correlations, importances = np.array(rows).T
     assert positions.tolist() == list(range(20))
     assert correlations == pytest.approx(np.corrcoef(features.T, labels)[-1, :-1])
     assert importances.sum() == pytest.approx(1) and importances.min() >= 0
@@ -145,6 +146,14 @@ def test_without_examples_there_are_no_errors_to_report(spark, data_folders, tmp
         assert query(spark, empty).isEmpty()
 
 
+def test_test_rows_are_counted_even_with_nothing_to_train_on(spark, data_folders):
+    bare = data_folders["bare"]
+    assert_rows(models.rating_forest(spark, bare), [(0, 1, None, None)])
+    assert_rows(models.rating_model_from_reviews(spark, bare), [(0, 1, None, None)])
+    assert_rows(models.rating_predictions(spark, bare).select("scored", "prediction"), [(True, None)])
+    assert usable(models.rating_feature_vectors(spark, bare)).count() == 1
+
+
 @pytest.mark.parametrize(("folder", "max_ratio"), [("sf0.01", 0.97), ("awkward", math.inf)])
 def test_the_model_from_reviews_is_saved_with_its_feature_steps(spark, data_folders, tmp_path, folder, max_ratio):
     result = models.rating_model_from_reviews(spark, data_folders[folder], tmp_path).first()

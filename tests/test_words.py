@@ -79,6 +79,12 @@ def test_similar_titles_are_nearly_the_nearest(spark, trained):
     assert (similarities >= fifth[:, None] - 0.02).mean() >= 0.98
 
 
+def test_a_later_job_embeds_with_the_saved_model(spark, data_folders, trained):
+    saved = output_table(spark, trained, "title_vectors").read()
+    again = encodings.title_vectors(spark, data_folders["sf0.1"], model_dir=trained)
+    assert again.count() == saved.count() and again.exceptAll(saved).isEmpty()
+
+
 def test_titles_of_one_category_are_closer(spark, data_folders, trained):
     embedded = output_table(spark, trained, "title_vectors").read().where("n_known > 0")
     rows = embedded.join(load(spark, data_folders["sf0.1"], "product_processed"), "asin").take(2000)
@@ -111,7 +117,8 @@ def test_vocabularies_of_no_word_or_one(spark, titles):
     assert [any(row["vector"]) for row in model.collect()] == [True] * (len(titles) > 1)
     assert words.embed_titles(products, model).count() == len(titles)
     assert words.word_neighbors(model).isEmpty()
-    assert_rows(words.synonyms(model, ["lonely", "lonely"]), [("lonely", 0, None, None)])
+    placeholders = [("lonely", 0, None, None)] if model.isEmpty() else []
+    assert_rows(words.synonyms(model, ["lonely", "lonely"]), placeholders)
 
 
 def test_named_queries_on_awkward_titles(spark, data_folders):
