@@ -16,16 +16,6 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return within_unit_range(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))))
 
 
-def unit_vector(vector: Column | str) -> Column:
-    """A non-zero vector scaled to length 1."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda squares, x: squares + x * x,
-        lambda squares: F.transform(vector, lambda x: F.try_divide(x, F.sqrt(squares))),
-    )
-
-
 def is_complete(vector: Column | str, size: int) -> Column:
     """Whether an array has exactly ``size`` elements, none of them null or NaN."""
     # Looking for NaN gives true if there is one, null if there is a null, and false only if neither.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.concurrency import partition_count
 from starshelf.functions.text import tokens
-from starshelf.functions.vectors import cosine, unit_vector
+from starshelf.functions.vectors import cosine
 from starshelf.models import SEED
 from starshelf.operators.neighbors import DEFAULT_PROBES, approximate_neighbors, exact_neighbors
 from starshelf.operators.ranking import top_k
@@ -138,21 +138,19 @@ def word_neighbors(word_vectors: DataFrame, k: int = 10) -> DataFrame:
 def similar_titles(title_vectors: DataFrame, k: int = 5, probes: int = DEFAULT_PROBES) -> DataFrame:
     """For each embedded title with a known word, ``k`` other products with nearly the most similar ones.
 
-    Titles with the same known words point the same way, and a placeholder title can be shared by a large
-    part of the catalogue. Each direction is therefore searched for once, and offers just ``k + 1`` of its
-    products: no list has room for more of them, even after leaving out the product itself.
+    A placeholder title can be shared by a large part of the catalogue. Each distinct vector is therefore
+    searched for once, and offers just ``k + 1`` of its products: no list has room for more of them, even
+    after leaving out the product itself.
     """
-    unit = F.col("vector")
-    titles = materialize(
-        title_vectors.where(F.col("n_known") > 0)
-        .select("asin", "title_vector", unit_vector("title_vector").cast("array<float>").alias("vector"))
-        .withColumn("direction", F.concat_ws(" ", F.xxhash64(unit), F.xxhash64(F.lit(1), unit)))
-    )
-    offered = materialize(top_k(titles.drop("title_vector"), ["direction"], ["asin"], k + 1))
-    directions = offered.where(F.col("rank") == 1).select(F.col("direction").alias("id"), "vector")
-    found = approximate_neighbors(directions, offered.select(F.col("asin").alias("id"), "vector"), k + 1, probes)
-
-    matched = skew_join(titles, found.withColumnRenamed("id", "direction"), "direction")
+    fingerprint = F.concat_ws(" ", F.xxhash64("title_vector"), F.xxhash64(F.lit(1), "title_vector"))
+    embedded = title_vectors.where(F.col("n_known") > 0)
+    titles = materialize(embedded.select("asin", "title_vector", fingerprint.alias("fingerprint")))
+    offered = materialize(top_k(titles, ["fingerprint"], ["asin"], k + 1))
+
+    vector = F.col("title_vector").cast("array<float>").alias("vector")
+    queries = offered.where(F.col("rank") == 1).select(F.col("fingerprint").alias("id"), vector)
+    found = approximate_neighbors(queries, offered.select(F.col("asin").alias("id"), vector), k + 1, probes)
+    matched = skew_join(titles, found.withColumnRenamed("id", "fingerprint"), "fingerprint")
     return matched.withColumn("matches", _other_matches("asin", k)).select(
         "asin",
         "title_vector",

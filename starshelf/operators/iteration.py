@@ -9,9 +9,16 @@ from starshelf.concurrency import partition_count
 from starshelf.operators.skew import Salting
 from starshelf.sources.scratch import materialize, persisted
 
-MIN_ROWS_PER_PARTITION = 25_000
+MIN_ROWS_PER_PARTITION = 10_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # All iterations then share one generated class, which the JVM compiles once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 class RepeatedJoins(ExitStack):
     """A context in which ``facts`` is shuffled once and then stays in place for every join.
@@ -24,31 +31,33 @@ class RepeatedJoins(ExitStack):
     def __init__(self, facts: DataFrame):
         super().__init__()
         self._caller = facts.sparkSession
-        self.session = _session_like(self._caller)
-        self.facts = materialize(facts, self.session)
-        cores = self._caller.sparkContext.defaultParallelism
+        session = _session_like(self._caller, _FIXED_PLANS)
+        self.facts = materialize(facts, session)
+        cores = session.sparkContext.defaultParallelism
         partitions = partition_count(self.facts.count(), MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION, cores)
-        self.session.conf.set("spark.sql.shuffle.partitions", partitions)
-        self.session.conf.set("spark.sql.adaptive.enabled", False)
-        self.session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        # Spark does not regard a single partition as hashed by key, and would shuffle it again.
+        session.conf.set("spark.sql.shuffle.partitions", max(partitions, 2))
 
     def joiner(self, key: str) -> Callable[[DataFrame], DataFrame]:
-        """A function that inner-joins the facts on ``key``. Hot keys are salted."""
+        """A function that inner-joins the facts on ``key`` with an aggregate of them. Hot keys are salted.
+
+        Such an aggregate has no more rows than the facts, so each of its partitions fits a hash table.
+        """
         salting = Salting.measure(self.facts, [key])
         keys = salting.salted_keys
-        placed = salting.spread(self.facts).repartition(*keys).sortWithinPartitions(*keys)
-        cached = self.enter_context(persisted(placed))
-        return lambda dimension: cached.join(salting.replicate(dimension), keys).drop("_salt")
+        cached = self.enter_context(persisted(salting.spread(self.facts).repartition(*keys)))
+        return lambda other: cached.join(salting.replicate(other).hint("shuffle_hash"), keys).drop("_salt")
 
     def result(self, df: DataFrame) -> DataFrame:
         """Store rows for use in the caller's session, also after the context has ended."""
         return materialize(df, self._caller)
 
 
-def _session_like(spark: SparkSession) -> SparkSession:
+def _session_like(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
+    """A new session with the run-time settings of this one, file system options included."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **overrides}.items():
+        if defaults.get(name) != value and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
             session.conf.set(name, value)
     return session

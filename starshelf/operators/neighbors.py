@@ -18,7 +18,7 @@ from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import small_table
 
 # The most queries, and the most candidates, that one task is meant to hold.
-TILE_ROWS = 50_000
+TILE_ROWS = 20_000
 # Bounds the pivots and the cell sizes, which are all that is collected or broadcast.
 MAX_CELLS = 2**17
 # On title vectors this finds over 95% of the true neighbours, and near equals of the rest.

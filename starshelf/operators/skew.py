@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.sources.files import input_bytes
+from starshelf.sources.sizes import input_bytes, will_be_broadcast
 
 # Below this input size, even a key that holds every row is little work for one task.
 SMALL_INPUT_BYTES = 8 * 2**20
@@ -84,14 +84,17 @@ def skew_join(
     """``facts.join(dimension, on, how)`` for facts that may have hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where the facts are costly to compute,
-    ``keys_from`` names a cheaper table with the same keys to sample instead. There is no broadcast hint:
-    Spark broadcasts the dimension only if it finds it small enough.
+    ``keys_from`` names a cheaper table with the same keys to sample instead. A dimension that Spark finds
+    small enough to broadcast needs no salt, because the facts are then not shuffled at all.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     _require_equal_types(facts, dimension, keys)
-    salting = Salting.measure(facts if keys_from is None else keys_from, keys)
+    sampled = facts if keys_from is None else keys_from
+    if input_bytes(sampled) < SMALL_INPUT_BYTES or will_be_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    salting = Salting.measure(sampled, keys)
     return salting.spread(facts).join(salting.replicate(dimension), salting.salted_keys, how).drop("_salt")
 
 

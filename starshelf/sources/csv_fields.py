@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators.running import running_totals
-from starshelf.sources import files
 from starshelf.sources.exports import Export
+from starshelf.sources.sizes import input_bytes
 
 # Field texts that mean "no value": the empty field and the default markers of pandas.
 MISSING_MARKERS = (
@@ -62,7 +62,7 @@ def read_fields(
     Blank lines are not records.
     """
     whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path))
-    if files.input_bytes(whole) <= max_file_bytes:
+    if input_bytes(whole) <= max_file_bytes:
         return _from_file_reader(whole, export)
     is_large = F.col("_metadata.file_size") > max_file_bytes
     lines = spark.read.text(str(path), lineSep="\n").where(is_large)

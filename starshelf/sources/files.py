@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -16,6 +16,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the paths that match a glob pattern, the one that sorts last."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
@@ -26,19 +33,20 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small file so that readers find either its former content or all of the new one."""
+def write_text(spark: SparkSession, location: str, text: str, replace: bool = False) -> None:
+    """Write a small file that gets its name only when complete. Unless replacing, the name must be free."""
     file_system, path = _resolve(spark, location)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(path.getParent(), f".draft-{uuid.uuid4().hex}")
+    draft = _hadoop_class(spark, "Path")(path.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(path.toUri(), file_system.getConf()).rename(draft, path, options)
+    modes = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.OVERWRITE if replace else modes.NONE
+    context = _hadoop_class(spark, "FileContext").getFileContext(path.toUri(), file_system.getConf())
+    context.rename(draft, path, options)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -47,22 +55,28 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that is removed again when the application ends."""
-    location = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new, uniquely named folder. It goes when its ``with`` block ends, or else with the application."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
 
-def input_bytes(df: DataFrame) -> int:
-    """The stored size of everything a DataFrame reads. An input of unknown size counts as enormous."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    def __enter__(self) -> str:
+        return self.location
+
+    def __exit__(self, *exception) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _hadoop_class(spark, "Path")(str(location))
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(path)
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -1,8 +1,8 @@
 """Job outputs that are never seen half-written.
 
-Each write goes to a new subfolder of the output location. Only when it is complete does the small file
-``_current.json`` start to name it. A job that stops midway therefore leaves the former output intact,
-and a rerun replaces an output without deleting anything. One job at a time may write to a location.
+Each write goes to a new subfolder of the output location. Only when it is complete does a new, numbered
+file in ``_versions`` name it, and readers follow the highest number. A job that stops midway therefore
+leaves the former output intact, and a rerun replaces an output without deleting anything.
 """
 
 import json
@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from starshelf.sources import files
 
-POINTER = "_current.json"
-# A keyed table is rewritten once it has this many sets of changes, which keeps reading it cheap.
-MAX_CHANGE_SETS = 16
+# This many small writes are consolidated into one, which keeps reading a table cheap.
+WRITES_PER_CONSOLIDATION = 16
 
 # The rising number of a stream's micro-batch, or the name of a delivery.
 Batch = int | str
@@ -28,13 +27,15 @@ Model = TypeVar("Model")
 
 
 @dataclass
-class _Contents:
-    """What the pointer file says."""
+class _Version:
+    """What one version of an output consists of, and which batches have gone into it."""
 
+    number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
-    changes: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    n_batches: int = 0
     last_batch: int = -1
     deliveries: list[str] = field(default_factory=list)
 
@@ -42,6 +43,7 @@ class _Contents:
         return batch <= self.last_batch if isinstance(batch, int) else batch in self.deliveries
 
     def note(self, batch: Batch) -> None:
+        self.n_batches += 1
         if isinstance(batch, int):
             self.last_batch = batch
         else:
@@ -55,12 +57,12 @@ class _Output:
 
     def exists(self) -> bool:
         """Whether a write has been completed here."""
-        return files.exists(self.spark, self._path(POINTER))
+        return self._latest().number > 0
 
     def current_folders(self) -> list[str]:
-        """The subfolders in use. Any others hold replaced or unfinished writes."""
-        contents = self._contents()
-        return [self._path(folder) for folder in contents.folders + contents.changes]
+        """The data folders in use. Any others hold replaced or unfinished writes."""
+        version = self._latest()
+        return [self._path(folder) for folder in version.folders + version.changes]
 
     def _path(self, name: str) -> str:
         return files.join(self.location, name)
@@ -70,15 +72,20 @@ class _Output:
         save(self._path(folder))
         return folder
 
-    def _contents(self, required: bool = False) -> _Contents:
-        if self.exists():
-            return _Contents(**json.loads(files.read_text(self.spark, self._path(POINTER))))
+    def _latest(self, required: bool = False) -> _Version:
+        if newest := files.last_match(self.spark, self._path("_versions/*.json")):
+            return _Version(**json.loads(files.read_text(self.spark, newest)))
         if required:
             raise FileNotFoundError(f"nothing has been saved at {self.location}")
-        return _Contents()
+        return _Version()
 
-    def _publish(self, contents: _Contents) -> None:
-        files.write_text(self.spark, self._path(POINTER), json.dumps(asdict(contents)))
+    def _publish(self, version: _Version) -> None:
+        """Give the version the next number. This fails if another writer has taken that number."""
+        version.number += 1
+        files.write_text(self.spark, self._path(f"_versions/{version.number:012}.json"), json.dumps(asdict(version)))
+
+    def _start_over(self, folder: str, schema: StructType | None = None) -> None:
+        self._publish(_Version(self._latest().number, [folder], schema and schema.jsonValue()))
 
 
 class Saveable(Protocol):
@@ -92,11 +99,11 @@ class StoredModel(_Output):
 
     def save(self, model: Saveable) -> None:
         """Make this the model that :meth:`load` returns."""
-        self._publish(_Contents([self._write(model.save)]))
+        self._start_over(self._write(model.save))
 
     def load(self, from_folder: Callable[[str], Model]) -> Model:
         """The model that was saved last, read by a function such as ``PipelineModel.load``."""
-        return from_folder(self._path(self._contents(required=True).folders[0]))
+        return from_folder(self._path(self._latest(required=True).folders[0]))
 
 
 class StoredTable(_Output):
@@ -108,17 +115,16 @@ class StoredTable(_Output):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._rows(self._contents(required=True))
+        return self._rows(self._latest(required=True))
 
     def includes(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
-        return self._contents().includes(batch)
+        return self._latest().includes(batch)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        contents = _Contents([self._write(rows.write.parquet)], rows.schema.jsonValue())
-        self._publish(contents)
-        return self._rows(contents)
+        self._start_over(self._write(rows.write.parquet), rows.schema)
+        return self.read()
 
     def replace_sifted(self, rows: DataFrame, accepted: Column, columns: Sequence[str]) -> DataFrame:
         """Make these columns of the accepted rows the whole table, and return the other rows.
@@ -130,17 +136,24 @@ class StoredTable(_Output):
         kept, rejected = f"{folder}/route=accepted", f"{folder}/route=rejected"
         for name in (kept, rejected):
             files.make_folder(self.spark, self._path(name))
-        self._publish(_Contents([kept], rows.select(*columns).schema.jsonValue()))
+        self._start_over(kept, rows.select(*columns).schema)
         return self.spark.read.schema(rows.schema).parquet(self._path(rejected))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of a batch."""
-        contents = self._contents()
-        if not contents.includes(batch):
-            contents.folders.append(self._write(rows.write.parquet))
-            contents.schema = contents.schema or rows.schema.jsonValue()
-            contents.note(batch)
-            self._publish(contents)
+        version = self._latest()
+        if version.includes(batch):
+            return
+        version.folders.append(self._write(rows.write.parquet))
+        version.schema = version.schema or rows.schema.jsonValue()
+        version.note(batch)
+        # Folders are consolidated as digits carry, so a row is rewritten only a logarithmic number of times.
+        carry = version.n_batches
+        while carry % WRITES_PER_CONSOLIDATION == 0:
+            recent = self._scan(version, *version.folders[-WRITES_PER_CONSOLIDATION:])
+            version.folders[-WRITES_PER_CONSOLIDATION:] = [self._write(recent.write.parquet)]
+            carry //= WRITES_PER_CONSOLIDATION
+        self._publish(version)
 
     def upsert(
         self,
@@ -154,34 +167,34 @@ class StoredTable(_Output):
         If given, ``combine`` receives both the new and those stored rows, and returns the one row per key
         to keep. Only changed rows are written, until enough sets of them warrant a rewrite of the table.
         """
-        contents = self._contents()
-        if contents.includes(batch):
+        version = self._latest()
+        if version.includes(batch):
             return
-        contents.keys = list(keys)
-        if not contents.folders:
-            contents.folders, contents.schema = [self._write(rows.write.parquet)], rows.schema.jsonValue()
+        version.keys = list(keys)
+        if not version.folders:
+            version.folders, version.schema = [self._write(rows.write.parquet)], rows.schema.jsonValue()
         else:
-            changed = combine(self._matching(contents, rows).unionByName(rows)) if combine else rows
-            contents.changes.append(self._write(changed.write.parquet))
-        if len(contents.changes) >= MAX_CHANGE_SETS:
-            contents.folders, contents.changes = [self._write(self._rows(contents).write.parquet)], []
-        contents.note(batch)
-        self._publish(contents)
-
-    def _rows(self, contents: _Contents) -> DataFrame:
-        base = self._scan(contents, *contents.folders)
-        if not contents.changes:
+            changed = combine(self._matching(version, rows).unionByName(rows)) if combine else rows
+            version.changes.append(self._write(changed.write.parquet))
+        if len(version.changes) >= WRITES_PER_CONSOLIDATION:
+            version.folders, version.changes = [self._write(self._rows(version).write.parquet)], []
+        version.note(batch)
+        self._publish(version)
+
+    def _rows(self, version: _Version) -> DataFrame:
+        base = self._scan(version, *version.folders)
+        if not version.changes:
             return base
-        changes = _stack([self._scan(contents, name) for name in contents.changes])
-        unchanged = _filter_by_keys(base, changes, contents.keys, "left_anti")
-        return unchanged.unionByName(_newest(changes, contents.keys))
+        changes = _stack([self._scan(version, name) for name in version.changes])
+        unchanged = _filter_by_keys(base, changes, version.keys, "left_anti")
+        return unchanged.unionByName(_newest(changes, version.keys))
 
-    def _matching(self, contents: _Contents, rows: DataFrame) -> DataFrame:
-        layers = [self._scan(contents, name) for name in contents.folders + contents.changes]
-        return _newest(_filter_by_keys(_stack(layers), rows, contents.keys, "left_semi"), contents.keys)
+    def _matching(self, version: _Version, rows: DataFrame) -> DataFrame:
+        layers = [self._scan(version, name) for name in version.folders + version.changes]
+        return _newest(_filter_by_keys(_stack(layers), rows, version.keys, "left_semi"), version.keys)
 
-    def _scan(self, contents: _Contents, *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(contents.schema)).parquet(*map(self._path, folders))
+    def _scan(self, version: _Version, *folders: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._path, folders))
 
 
 def output_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:

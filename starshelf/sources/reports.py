@@ -11,7 +11,7 @@ from starshelf.sources.tables import small_table
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one JSON file in a single step, replacing the content of an earlier one."""
-    files.write_text(spark, location, json.dumps(document, ensure_ascii=False, indent=2) + "\n")
+    files.write_text(spark, location, json.dumps(document, ensure_ascii=False, indent=2) + "\n", replace=True)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

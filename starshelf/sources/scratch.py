@@ -1,7 +1,8 @@
 """Scratch space that outlives any executor: the shared folder named in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder in the shared space. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), name)
+    return files.TemporaryFolder(spark, shared_folder(spark), name).location
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
@@ -37,10 +38,14 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     This cuts the lineage, so a lost executor costs one re-read, and it gives the optimizer the true
     size of the rows. Unlike an uncached ``checkpoint()``, it computes them only once.
     """
-    spark = df.sparkSession
-    location = files.join(scratch_folder(spark, "stage"), "rows")
-    df.write.parquet(location)
-    return (reader or spark).read.schema(df.schema).parquet(location)
+    return _round_trip(df, scratch_folder(df.sparkSession, "stage"), reader or df.sparkSession)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose tables last only for a ``with`` block, as an endless stream needs."""
+    with files.TemporaryFolder(spark, shared_folder(spark), "stage") as folder:
+        yield lambda df: _round_trip(df, folder, spark)
 
 
 @contextmanager
@@ -55,3 +60,9 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _round_trip(df: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    location = files.join(folder, uuid.uuid4().hex)
+    df.write.parquet(location)
+    return reader.read.schema(df.schema).parquet(location)

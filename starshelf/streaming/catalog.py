@@ -16,7 +16,7 @@ from starshelf.functions.missing import nan_to_null
 from starshelf.functions.reviews import is_vote_pair, utc_date
 from starshelf.operators.skew import skew_join
 from starshelf.sources.outputs import output_table
-from starshelf.sources.scratch import persisted
+from starshelf.sources.scratch import temporary_tables
 from starshelf.streaming.runner import start_per_batch
 
 
@@ -31,9 +31,12 @@ class _Totals:
     def summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.sums])
 
-    def add(self, per_key: DataFrame, output_dir: str, batch: int) -> None:
-        with persisted(per_key) as cached:
-            output_table(cached.sparkSession, output_dir, self.name).upsert(cached, self.keys, batch, self.summed)
+    def add_sums(self, per_key: DataFrame, output_dir: str, batch: int) -> None:
+        output_table(per_key.sparkSession, output_dir, self.name).upsert(per_key, self.keys, batch, self.summed)
+
+    def add_rows(self, rows: DataFrame, output_dir: str, batch: int) -> None:
+        with temporary_tables(rows.sparkSession) as materialize:
+            self.add_sums(materialize(self.summed(rows)), output_dir, batch)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return output_table(spark, output_dir, self.name).read()
@@ -54,14 +57,14 @@ def start_product_ratings(
     """Keep the table ``product_ratings`` current. Reviews of no known product go to ``quarantine``."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        with persisted(_with_catalog(rating_tallies(batch), products)) as tallies:
-            with persisted(tallies.where(~F.col("known")).select("asin", "known")) as unknown:
-                # Filling the cache tells Spark its size, so that review texts need no shuffle if it is small.
-                unknown.count()
-                marked = skew_join(batch, unknown, "asin", "left")
-                dangling = marked.where(F.col("asin").isNull() | ~F.col("known")).select(*batch.columns)
-                output_table(batch.sparkSession, output_dir, "quarantine").append(dangling, number)
-            _PER_PRODUCT.add(tallies.where("known").drop("known"), output_dir, number)
+        quarantine = output_table(batch.sparkSession, output_dir, "quarantine")
+        with temporary_tables(batch.sparkSession) as materialize:
+            tallies = materialize(_with_catalog(rating_tallies(batch), products))
+            # Stored on their own, few unknown keys are broadcast, and the review texts need no shuffle.
+            unknown = materialize(tallies.where(~F.col("known")).select("asin", "known"))
+            dangling = skew_join(batch, unknown, "asin", "left").where(F.col("asin").isNull() | ~F.col("known"))
+            quarantine.append(dangling.select(*batch.columns), number)
+            _PER_PRODUCT.add_sums(tallies.where("known").drop("known"), output_dir, number)
 
     return start_per_batch(reviews, handle, output_dir, interval)
 
@@ -81,7 +84,7 @@ def start_monthly_ratings(
 
     def handle(batch: DataFrame, number: int) -> None:
         per_product = _with_catalog(batch.groupBy("asin", "month_start").agg(*aggregates), products)
-        _PER_MONTH.add(_PER_MONTH.summed(per_product.dropna(subset="category")), output_dir, number)
+        _PER_MONTH.add_rows(per_product.dropna(subset="category"), output_dir, number)
 
     return start_per_batch(dated, handle, output_dir, interval)
 
@@ -107,7 +110,7 @@ def start_review_quality(
 
     def handle(batch: DataFrame, number: int) -> None:
         per_product = _with_catalog(batch.groupBy("asin", "review_day").agg(*aggregates), products)
-        _PER_DAY.add(_PER_DAY.summed(per_product.withColumn("n_dangling", dangling)), output_dir, number)
+        _PER_DAY.add_rows(per_product.withColumn("n_dangling", dangling), output_dir, number)
 
     return start_per_batch(marked, handle, output_dir, interval)
 

@@ -38,6 +38,7 @@ def data_folders(tmp_path_factory) -> dict[str, str]:
 def every_repeated_key_is_hot(monkeypatch):
     """Make small tables take the salted paths that otherwise only large ones reach."""
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "will_be_broadcast", lambda _: False)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(iteration, "MIN_ROWS_PER_PARTITION", 10)

@@ -154,6 +154,5 @@ def test_comparison_keys_are_short_and_see_the_whole_text(evaluate):
 def test_vector_helpers(check):
     gaps = [([1.0, NAN], False), ([None, 1.0], False), ([1.0], False), (None, False), ([0.0, 1.0], True)]
     check(lambda value: vectors.is_complete(value, 2), gaps, "array<double>")
-    check(vectors.unit_vector, [([3.0, -4.0], [0.6, -0.8])], "array<double>")
     angles = [([3.0, 4.0], 0.6), ([0.0, 0.0], None)]
     check(lambda value: vectors.cosine(value, F.lit([2.0, 0.0])), angles, "array<double>")

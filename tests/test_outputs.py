@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starshelf.sources import outputs
+from starshelf.sources import files, outputs
 from starshelf.sources.outputs import StoredTable
-from starshelf.sources.scratch import materialize, persisted, shared_folder
+from starshelf.sources.scratch import materialize, persisted, shared_folder, temporary_tables
 from starshelf.sources.tables import load_checked, small_table
 from tests.compare import assert_rows
 
@@ -57,6 +57,25 @@ def test_a_batch_is_appended_once(spark, stored, batches):
     assert_rows(stored.read(), [("a", 1)] * 2)
 
 
+def test_appended_batches_are_consolidated(spark, stored, monkeypatch):
+    monkeypatch.setattr(outputs, "WRITES_PER_CONSOLIDATION", 2)
+    for batch in range(5):
+        stored.append(counts(spark, ("a", batch)), batch)
+    assert_rows(stored.read(), [("a", batch) for batch in range(5)])
+    assert len(stored.current_folders()) == 2
+
+
+def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, stored):
+    def overtaken(rows):
+        stored.upsert(counts(spark, ("b", 1)), ["key"], "other")
+        return summed(rows)
+
+    stored.replace(counts(spark, ("a", 1)))
+    with pytest.raises(Exception, match="already exists"):
+        stored.upsert(counts(spark, ("a", 1)), ["key"], "mine", overtaken)
+    assert_rows(stored.read(), [("a", 1), ("b", 1)])
+
+
 def test_the_newest_row_of_a_key_wins(spark, stored):
     batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 2), ("c", 2)], [], [("a", 3)]]
     for number, rows in enumerate(batches):
@@ -65,7 +84,7 @@ def test_the_newest_row_of_a_key_wins(spark, stored):
 
 
 def test_combining_writes_only_changed_rows_and_survives_rewrites(spark, stored, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(outputs, "WRITES_PER_CONSOLIDATION", 3)
     stored.replace(counts(spark, ("untouched", 7), ("a", 10)))
     for number in (0, 1, 1, 2, 2, 3):
         stored.upsert(counts(spark, ("a", 1), (None, 2)), ["key"], number, summed)
@@ -95,6 +114,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_temporary_tables_go_with_their_block(spark):
+    with temporary_tables(spark) as store:
+        names = store(spark.range(3)).inputFiles()
+        assert names and all(files.exists(spark, name) for name in names)
+    assert not any(files.exists(spark, name) for name in names)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
