@@ -48,21 +48,25 @@ _DIALECT = {
 # Without pruning the parser sees every field, so it notices a wrong count whichever columns are used.
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false", "columnPruning": "false"}
 
-MAX_FILE_BYTES_PER_TASK = 512 * 2**20
-_LINES_PER_SLICE = 2**17
+# Splitting a file takes several times the work of reading it whole. It pays only for a large file that
+# is also several times a core's fair share of the input.
+_LARGE_FILE_BYTES = 512 * 2**20
+_FAIR_SHARES = 4
+_LINES_PER_SLICE = 2**16
 
 
-def read_fields(
-    spark: SparkSession, path: str, export: Export, max_file_bytes: int = MAX_FILE_BYTES_PER_TASK
-) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, export: Export, max_file_bytes: int | None = None) -> DataFrame:
     """Read a CSV file, folder or glob. A job on the result fails if a file's header is not the export's.
 
-    Spark gives a CSV file with quoted line feeds to a single task. Files above ``max_file_bytes`` are
-    therefore read as plain lines, which it can split, and their records are put together again.
-    Blank lines are not records.
+    Spark gives a CSV file with quoted line feeds to a single task. Files above ``max_file_bytes``, by
+    default those that would hold up the job, are therefore read as plain lines, which it can split, and
+    their records are put together again. Blank lines are not records.
     """
     whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path))
-    if input_bytes(whole) <= max_file_bytes:
+    total_bytes = input_bytes(whole)
+    if max_file_bytes is None:
+        max_file_bytes = max(_LARGE_FILE_BYTES, _FAIR_SHARES * total_bytes // spark.sparkContext.defaultParallelism)
+    if total_bytes <= max_file_bytes:
         return _from_file_reader(whole, export)
     is_large = F.col("_metadata.file_size") > max_file_bytes
     lines = spark.read.text(str(path), lineSep="\n").where(is_large)
