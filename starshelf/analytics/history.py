@@ -21,12 +21,17 @@ def timed_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return known.select(*ratings.columns, *products.drop("asin").columns)
 
 
-def with_prior_ratings(ratings: DataFrame) -> DataFrame:
+def with_prior_ratings(stored_ratings: DataFrame) -> DataFrame:
     """Add the number and mean of the strictly earlier ratings of the same product and the same reviewer.
 
     A rating never sees itself or another of the same time, so these features cannot leak the label.
     """
-    return with_priors(materialize(ratings), "unix_review_time", "overall", product="asin", reviewer="reviewer_id")
+    return with_priors(stored_ratings, "unix_review_time", "overall", product="asin", reviewer="reviewer_id")
+
+
+def ratings_in_context(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each timed rating with its product's columns and with the ratings that came before it."""
+    return with_prior_ratings(materialize(timed_ratings(reviews, products)))
 
 
 def baseline_errors(products: DataFrame, reviews: DataFrame, test_from: float = TEST_PERIOD_START) -> DataFrame:

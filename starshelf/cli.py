@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ _TABLE_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A batch command shows its first rows, and a stream runs until it ends."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starshelf").setLevel(logging.INFO)
     result = args.run(build_session(args.master), args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -5,20 +5,22 @@ notes each delivery in the step that publishes its rows, so a restart goes on wi
 not merged yet, and offering a delivery again changes nothing.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.analytics import reviewers
 from starshelf.functions.catalog import all_related, top_category
 from starshelf.functions.missing import without_nans
-from starshelf.operators.ranking import top_k
 from starshelf.sources.csv_fields import split_fields
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT, Export
 from starshelf.sources.outputs import StoredTable, output_table
 from starshelf.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
     """Keep the table ``catalog`` current, starting from ``products``, and return it.
@@ -32,15 +34,9 @@ def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) ->
         never = {"record_id": F.lit(None).cast("bigint"), "delivered_on": F.lit(None).cast("date")}
         catalog.replace(without_nans(products).withColumns({**never, "original": F.lit(True)}))
 
-    def latest(versions: DataFrame) -> DataFrame:
-        return top_k(versions, ["asin"], [F.desc("delivered_on"), F.desc("record_id")], 1).drop("rank")
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return latest(versions.withColumn("original", F.max("original").over(Window.partitionBy("asin"))))
-
     accepted = F.col("sound") & F.col("asin").isNotNull()
     for day, rows in _new_deliveries(catalog, records, PRODUCT_EXPORT, PRODUCT_EXPORT.columns, accepted):
-        catalog.upsert(latest(rows).withColumn("original", F.lit(False)), ["asin"], day, combine)
+        catalog.upsert(rows.withColumn("original", F.lit(False)), ["asin"], day, _latest_versions)
     return catalog.read()
 
 
@@ -78,6 +74,16 @@ def update_profiles(reviews: DataFrame, records: DataFrame, output_dir: str) ->
     return reviewers.profiles_from_tallies(stored.read(), "last_delivery")
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """Per key, the version that arrived last. One that was never delivered counts as the oldest."""
+    version = F.struct(*versions.drop("asin", "original").columns)
+    per_key = versions.groupBy("asin").agg(
+        F.max_by(version, F.struct("delivered_on", "record_id")).alias("latest"),
+        F.bool_or("original").alias("original"),
+    )
+    return per_key.select("asin", "latest.*", "original")
+
+
 def _new_deliveries(
     table: StoredTable, records: DataFrame, export: Export, columns: Sequence[str], accepted: Column
 ) -> Iterator[tuple[str, DataFrame]]:
@@ -87,6 +93,7 @@ def _new_deliveries(
     """
     offered = [day for (day,) in records.select("delivered_on").distinct().collect()]
     days = sorted(day for day in offered if not table.includes(day.isoformat()))
+    logger.info("%d of %d deliveries are new to %s", len(days), len(offered), table.location)
     if not days:
         return
     typed = export.decode(split_fields(records.where(F.col("delivered_on").isin(days)), export))

@@ -1,5 +1,6 @@
 """Run the six feature jobs and the two forest jobs as one resumable batch."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from starshelf.sources import files
 from starshelf.sources.reports import read_json, result_path, write_json
 from starshelf.sources.tables import load_checked, small_table
 
+logger = logging.getLogger(__name__)
+
 INPUTS = ("reviews", "products", "product_processed", "ml_features_train", "ml_features_test")
 
 
@@ -48,6 +51,7 @@ def run_all(spark: SparkSession, locations: Mapping[str, str], output_dir: str,
     needed = {name for task in pending for name in task.inputs}
     tables = {name: load_checked(spark, locations[name], name) for name in needed}
     _claim(spark, output_dir, locations)
+    logger.info("%d of %d jobs are still to run", len(pending), len(TASKS))
 
     def run(task: Task) -> None:
         task.run(*[tables[name] for name in task.inputs], output_dir)

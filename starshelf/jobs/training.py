@@ -6,13 +6,15 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.analytics.history import TEST_PERIOD_START, timed_ratings, with_prior_ratings
+from starshelf.analytics.history import TEST_PERIOD_START, ratings_in_context, timed_ratings, with_prior_ratings
 from starshelf.functions.missing import without_nans
 from starshelf.models import forest, review_forest
-from starshelf.models.examples import LABEL, training_set, usable
+from starshelf.models.examples import LABEL, both_sets, training_set, usable
 from starshelf.models.fills import Fills
+from starshelf.operators.skew import skew_join
 from starshelf.sources.outputs import output_model, output_table
 from starshelf.sources.reports import save_result
+from starshelf.sources.schemas import EXAMPLES
 from starshelf.sources.scratch import materialize
 
 
@@ -72,11 +74,8 @@ def rating_model_from_reviews(
     Stores the tables ``train_features`` and ``test_features``, and the whole pipeline as ``rating_model``.
     """
     spark = reviews.sparkSession
-    rows = materialize(with_prior_ratings(timed_ratings(reviews, review_forest.product_facts(products))))
-    train, test = (
-        output_table(spark, output_dir, f"{name}_features").replace(side)
-        for name, side in _by_period(rows, test_from).items()
-    )
+    rows = ratings_in_context(reviews, review_forest.product_facts(products))
+    train, test = _store_by_period(rows, rows.columns, test_from, output_dir, "train_features", "test_features")
     n_train, mean_rating = train.agg(F.count("*"), F.avg(LABEL)).first()
     predictions = test.withColumn("prediction", F.lit(None))
     if n_train:
@@ -95,22 +94,27 @@ def assemble_examples(
     An example is a rated review. Its 20 features are the earlier ratings of its product and reviewer (4),
     the product's price, rank and also-viewed list (4), its title vector (8) and its category components (4).
     """
+    ratings = materialize(timed_ratings(reviews, products.select("asin")))
+    mean_rating = ratings.where(F.col("unix_review_time") < test_from).agg(F.avg(LABEL)).first()[0]
+    # The wide product columns join last, so that they are shuffled once per product and not per review.
     described = review_forest.with_descriptors(review_forest.product_facts(products), products)
-    rows = with_prior_ratings(timed_ratings(reviews, described))
-    sides = _by_period(materialize(rows.withColumn("row_id", F.monotonically_increasing_id())), test_from)
-    mean_rating, fills = sides["train"].agg(F.avg(LABEL)).first()[0], Fills.fit(products, approx=True)
-    train, test = (
-        output_table(reviews.sparkSession, output_dir, f"ml_features_{name}")
-        .replace(review_forest.as_examples(side, mean_rating, fills))
-        .select(F.lit(name).alias("dataset"), "*")
-        for name, side in sides.items()
+    rows = skew_join(with_prior_ratings(ratings), described, "asin", keys_from=ratings)
+    features = review_forest.feature_array(mean_rating, Fills.fit(products, approx=True))
+    examples = rows.withColumns({"row_id": F.monotonically_increasing_id(), "features": features})
+    train, test = _store_by_period(
+        examples, EXAMPLES.names, test_from, output_dir, "ml_features_train", "ml_features_test"
     )
-    return train.unionByName(test)
+    return both_sets(train, test)
 
 
-def _by_period(rows: DataFrame, test_from: float) -> dict[str, DataFrame]:
-    time = F.col("unix_review_time")
-    return {"train": rows.where(time < test_from), "test": rows.where(time >= test_from)}
+def _store_by_period(
+    rows: DataFrame, columns: Sequence[str], test_from: float, output_dir: str, train_name: str, test_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store the rows before the test period and those within it as two tables, computing them once."""
+    train, test = (output_table(rows.sparkSession, output_dir, name) for name in (train_name, test_name))
+    marked = rows.select(*columns, (F.col("unix_review_time") < test_from).alias("is_early"))
+    later = train.replace_sifted(marked, F.col("is_early"), columns)
+    return train.read(), test.replace(later.select(*columns))
 
 
 def _count(value: int, name: str) -> Column:

@@ -12,7 +12,6 @@ from starshelf.concurrency import partition_count
 from starshelf.functions.missing import nan_to_null
 from starshelf.functions.vectors import is_complete
 from starshelf.models import SEED
-from starshelf.operators.profiling import vector_summary
 from starshelf.sources.scratch import persisted
 
 N_FEATURES = 20
@@ -49,10 +48,9 @@ def split_sides(examples: DataFrame, validation_share: float = 0.25, seed: int =
     return examples.select("row_id", side.alias("side"))
 
 
-def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Statistics of each feature position in both ``dataset`` values, over all rows, usable or not."""
-    both = train.withColumn("dataset", F.lit("train")).unionByName(test.withColumn("dataset", F.lit("test")))
-    return vector_summary(both, "features", ["dataset"])
+def both_sets(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The rows of both tables, each led by its ``dataset``: ``train`` or ``test``."""
+    return train.selectExpr("'train' AS dataset", "*").unionByName(test.selectExpr("'test' AS dataset", "*"))
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,8 @@ def regressor(n_examples: int, depth: int = DEPTH, seed: int = SEED) -> RandomFo
         maxDepth=depth,
         seed=seed,
         bootstrap=n_examples >= _MIN_EXAMPLES_TO_RESAMPLE,
+        # Deep trees are costly to send out for every level, so each example remembers its node instead.
+        cacheNodeIds=depth > DEPTH,
     )
 
 

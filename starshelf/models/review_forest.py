@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.analytics.categories import with_first_rank
@@ -10,7 +10,7 @@ from starshelf.analytics.links import with_also_viewed
 from starshelf.functions.catalog import top_category
 from starshelf.functions.missing import nan_to_null
 from starshelf.models.categories import CategoryEncoder
-from starshelf.models.examples import LABEL, VECTOR
+from starshelf.models.examples import VECTOR
 from starshelf.models.fills import Fills
 from starshelf.models.forest import regressor
 from starshelf.models.words import SkipGram, embed_titles, fit_word_vectors
@@ -82,7 +82,7 @@ def with_descriptors(facts: DataFrame, products: DataFrame) -> DataFrame:
     titles = embed_titles(products, word_vectors, N_TITLE_FEATURES)
     encoder = CategoryEncoder.fit(facts, n_components=N_CATEGORY_FEATURES)
 
-    def padded(name: str, size: int):
+    def padded(name: str, size: int) -> Column:
         zeros = F.lit([0.0] * size)
         return F.coalesce(F.slice(F.concat(name, zeros), 1, size), zeros)
 
@@ -90,7 +90,7 @@ def with_descriptors(facts: DataFrame, products: DataFrame) -> DataFrame:
     return encoder.transform(facts).join(titles, "asin").select(*facts.columns, descriptor.alias("descriptor"))
 
 
-def as_examples(rows: DataFrame, mean_rating: float | None, fills: Fills) -> DataFrame:
-    """Numbered rows with descriptors as ``row_id``, 20 ``features`` and the label: what the forests read."""
+def feature_array(mean_rating: float | None, fills: Fills) -> Column:
+    """The 20 features of a row with product facts, prior ratings and a descriptor."""
     numbers = [F.expr(sql).cast("double") for sql in numeric_features(mean_rating, fills).values()]
-    return rows.select("row_id", F.concat(F.array(*numbers), "descriptor").alias("features"), LABEL)
+    return F.concat(F.array(*numbers), "descriptor")

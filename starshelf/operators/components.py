@@ -4,6 +4,8 @@ Every node merges into the member of its neighbourhood with the smallest hash. T
 a constant factor, long chains included, so the number of contractions is logarithmic in its size.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from starshelf.operators import kernels
 from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # What remains of a graph is finished by one task once it has no more edges than this.
 MAX_TASK_EDGES = 1_000_000
 
@@ -26,7 +30,9 @@ def component_roots(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> D
         parents = materialize(_parents(edges, seed=len(levels)))
         levels.append(parents)
         edges = materialize(_contract(edges, parents))
-        if edges.count() <= max_task_edges:
+        n_edges = edges.count()
+        logger.info("%d edges remain after contraction %d", n_edges, len(levels))
+        if n_edges <= max_task_edges:
             break
 
     key_type = edges.schema["source"].dataType.simpleString()

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starshelf.operators.kernels import nearest_cells, search_tile, unit_rows
@@ -40,14 +40,16 @@ def approximate_neighbors(
     data is, which keeps their cells similar in size. A candidate lies in the cell of its nearest pivot,
     and a query searches the ``probes`` nearest cells, or more if those hold too few candidates.
     """
-    n_cells = min(MAX_CELLS, math.isqrt(candidates.count()))
+    total = candidates.count()
+    n_cells = min(MAX_CELLS, math.isqrt(total))
     if n_cells <= probes:
         return exact_neighbors(queries, candidates, k, tile_rows)
-    drawn = candidates.orderBy(F.xxhash64("id")).limit(n_cells).select("vector")
-    pivots = unit_rows(drawn.toArrow()["vector"])
+    # Thinned first, or else every partition would send a full set of pivots to the one task that picks them.
+    thinned = candidates.sample(min(1.0, 4 * n_cells / total), seed=0)
+    pivots = unit_rows(thinned.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"])
 
-    placed, n_candidates = _assign(candidates, pivots, np.ones(n_cells), probes=1, k=1)
-    sizes = np.array([n_candidates.get(cell, 0) for cell in range(n_cells)])
+    placed, n_candidates = _assign(candidates, pivots, np.ones(len(pivots)), probes=1, k=1)
+    sizes = np.array([n_candidates.get(cell, 0) for cell in range(len(pivots))])
     probing, n_queries = _assign(queries, pivots, sizes, probes, k)
     return _search(probing, placed, n_queries, n_candidates, k, tile_rows)
 
@@ -85,7 +87,8 @@ def _search(
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def tiles(points: DataFrame, row: Column, column: Column):
+    def tiles(points: DataFrame, row: Column, column: Column) -> GroupedData:
+        # Fresh aliases keep the two sides of the cogroup apart when they come from one table.
         placed = points.join(grid, "cell").select(
             F.col("cell").alias("cell"),
             row.alias("row"),

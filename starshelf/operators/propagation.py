@@ -1,5 +1,6 @@
 """Spread known values along links, wave after wave, until nothing more can be reached."""
 
+import logging
 from functools import reduce
 from itertools import count
 
@@ -11,6 +12,8 @@ from starshelf.operators.components import component_roots
 from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A self-contained piece of the graph with no more open links than this is finished by one task.
 MAX_TASK_LINKS = 500_000
 WAVES_BETWEEN_SPLITS = 8
@@ -26,43 +29,51 @@ def propagate_means(seeds: DataFrame, links: DataFrame, max_task_links: int = MA
     A wave joins only the open links with the newest values. So that long chains do not cost a Spark job
     per step, pieces of the graph that no longer touch each other are finished within tasks.
     """
-    open_links = links.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    open_links, frontier, results = materialize(open_links), seeds, []
-    n_open = None
+    open_links = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
+    frontier, results = seeds, []
     for wave in count(1):
-        known = frontier.select(F.col("node").alias("target"), "value")
-        reached = skew_join(open_links, known, "target").groupBy(F.col("source").alias("node"))
-        mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
-        frontier = materialize(reached.agg(mean.alias("value")))
+        reached = skew_join(open_links, _as_targets(frontier), "target")
+        frontier = materialize(reached.groupBy(F.col("source").alias("node")).agg(mean.alias("value")))
         results.append(frontier.withColumn("wave", F.lit(wave)))
 
         done = frontier.select(F.col("node").alias("source"))
         open_links = materialize(skew_join(open_links, done, "source", "left_anti"))
-        n_open_before, n_open = n_open, open_links.count()
-        if n_open == n_open_before:
-            break
+        n_open = open_links.count()
+        logger.info("%d links are open after wave %d", n_open, wave)
         if n_open <= max_task_links:
             results.append(_finish(open_links.withColumn("piece", F.lit(0)), frontier, wave))
             break
+        if frontier.isEmpty():
+            break
         if wave % WAVES_BETWEEN_SPLITS == 0:
-            pieces = _split(open_links, n_open, max_task_links)
+            pieces = _split(_live(open_links, frontier), max_task_links)
             results.append(_finish(pieces.where(F.col("piece").isNotNull()), frontier, wave))
             open_links = pieces.where(F.col("piece").isNull()).drop("piece")
     return reduce(DataFrame.unionByName, results)
 
 
-def _split(links: DataFrame, n_links: int, max_task_links: int) -> DataFrame:
+def _as_targets(frontier: DataFrame) -> DataFrame:
+    return frontier.select(F.col("node").alias("target"), "value")
+
+
+def _live(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links whose target has a new value or may still get one. Dead ends would only tie pieces together."""
+    targets = links.select("source").union(frontier.select("node")).distinct().toDF("target")
+    return materialize(skew_join(links, targets, "target", "left_semi"))
+
+
+def _split(links: DataFrame, max_task_links: int) -> DataFrame:
     """Pack the small connected components into numbered pieces; links of large ones get a null ``piece``."""
     roots = component_roots(links, max_task_links).withColumnRenamed("node", "source")
     rooted = materialize(skew_join(links, roots, "source"))
-    piece = F.pmod(F.xxhash64("root"), F.lit(n_links // max(max_task_links, 1) + 1))
+    piece = F.pmod(F.xxhash64("root"), F.lit(rooted.count() // max(max_task_links, 1) + 1))
     pieces = rooted.groupBy("root").agg(F.when(F.count("*") <= max_task_links, piece).alias("piece"))
     return materialize(skew_join(rooted, pieces, "root").drop("root"))
 
 
 def _finish(links: DataFrame, frontier: DataFrame, waves_done: int) -> DataFrame:
     """Run all remaining waves of each ``piece`` within one task."""
-    known = frontier.select(F.col("node").alias("target"), "value")
     schema = f"node {links.schema['source'].dataType.simpleString()}, value double, wave int"
-    pieces = skew_join(links, known, "target", "left").groupBy("piece")
+    pieces = skew_join(links, _as_targets(frontier), "target", "left").groupBy("piece")
     return pieces.applyInArrow(kernels.spread_values, schema).withColumn("wave", F.col("wave") + waves_done)

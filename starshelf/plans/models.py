@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.jobs import suite, training
 from starshelf.models import forest
-from starshelf.models.examples import feature_drift, split_sides, training_set
+from starshelf.models.examples import both_sets, split_sides, training_set
 from starshelf.models.tree import tree_leaves
+from starshelf.operators.profiling import vector_summary
 from starshelf.sources.scratch import output_or_scratch
 from starshelf.sources.tables import load, load_products_and_reviews, table_path
 
@@ -46,7 +47,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each feature in the training and the test set, to show any drift between them."""
-    return feature_drift(*_examples(spark, data_dir))
+    return vector_summary(both_sets(*_examples(spark, data_dir)), "features", ["dataset"])
 
 
 def rating_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

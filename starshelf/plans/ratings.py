@@ -45,7 +45,7 @@ def frequent_products_approx(spark: SparkSession, data_dir: str, share: float =
 def review_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with its product's price and category, and the rating averages known before it."""
     products, reviews = load_products_and_reviews(spark, data_dir)
-    return history.with_prior_ratings(history.timed_ratings(reviews, prices.price_and_category(products)))
+    return history.ratings_in_context(reviews, prices.price_and_category(products))
 
 
 def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ leaves the former output intact, and a rerun replaces an output without deleting
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from starshelf.sources import files
 
+logger = logging.getLogger(__name__)
+
 # This many small writes are consolidated into one, which keeps reading a table cheap.
 WRITES_PER_CONSOLIDATION = 16
 
@@ -83,6 +86,7 @@ class _Output:
         """Give the version the next number. This fails if another writer has taken that number."""
         version.number += 1
         files.write_text(self.spark, self._path(f"_versions/{version.number:012}.json"), json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.location)
 
     def _start_over(self, folder: str, schema: StructType | None = None) -> None:
         self._publish(_Version(self._latest().number, [folder], schema and schema.jsonValue()))
@@ -162,20 +166,22 @@ class StoredTable(_Output):
         batch: Batch,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Put the rows of a batch, one per key, in place of the stored rows with equal keys.
+        """Put the rows of a batch in place of the stored rows with equal keys.
 
-        If given, ``combine`` receives both the new and those stored rows, and returns the one row per key
-        to keep. Only changed rows are written, until enough sets of them warrant a rewrite of the table.
+        ``combine`` receives both the new and those stored rows, and returns the one row per key to keep.
+        Without it, the batch must have one row per key. Only changed rows are written, until enough sets
+        of them warrant a rewrite of the table.
         """
         version = self._latest()
         if version.includes(batch):
             return
         version.keys = list(keys)
-        if not version.folders:
-            version.folders, version.schema = [self._write(rows.write.parquet)], rows.schema.jsonValue()
+        if combine:
+            rows = combine(self._matching(version, rows).unionByName(rows) if version.folders else rows)
+        if version.folders:
+            version.changes.append(self._write(rows.write.parquet))
         else:
-            changed = combine(self._matching(version, rows).unionByName(rows)) if combine else rows
-            version.changes.append(self._write(changed.write.parquet))
+            version.folders, version.schema = [self._write(rows.write.parquet)], rows.schema.jsonValue()
         if len(version.changes) >= WRITES_PER_CONSOLIDATION:
             version.folders, version.changes = [self._write(self._rows(version).write.parquet)], []
         version.note(batch)
@@ -191,7 +197,8 @@ class StoredTable(_Output):
 
     def _matching(self, version: _Version, rows: DataFrame) -> DataFrame:
         layers = [self._scan(version, name) for name in version.folders + version.changes]
-        return _newest(_filter_by_keys(_stack(layers), rows, version.keys, "left_semi"), version.keys)
+        touched = rows.select(*version.keys).distinct()
+        return _newest(_filter_by_keys(_stack(layers), touched, version.keys, "left_semi"), version.keys)
 
     def _scan(self, version: _Version, *folders: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._path, folders))

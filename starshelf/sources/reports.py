@@ -1,6 +1,7 @@
 """Save summaries as JSON documents."""
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starshelf.sources import files
 from starshelf.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one JSON file in a single step, replacing the content of an earlier one."""
     files.write_text(spark, location, json.dumps(document, ensure_ascii=False, indent=2) + "\n", replace=True)
+    logger.info("wrote %s", location)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
