@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -100,11 +101,11 @@ def _add_csv_job(command: argparse.ArgumentParser, job: Callable, exports: Seque
     for export in exports:
         command.add_argument(export.name, help="a file, folder or glob")
     command.add_argument("output_dir")
-    _add_header_option(command)
+    _add_layout_options(command)
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         paths = [getattr(args, export.name) for export in exports]
-        return job(spark, *paths, args.output_dir, *[_with_header(export, args) for export in exports])
+        return job(spark, *paths, args.output_dir, *[_as_laid_out(export, args) for export in exports])
 
     command.set_defaults(run=run)
 
@@ -139,10 +140,10 @@ def _add_query(command: argparse.ArgumentParser, query: Callable) -> None:
 
 
 def _add_csv_stream(command: argparse.ArgumentParser) -> None:
-    _add_header_option(command)
+    _add_layout_options(command)
 
     def run(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-        settings = args.interval, args.files_per_batch, _with_header(REVIEW_EXPORT, args)
+        settings = args.interval, args.files_per_batch, _as_laid_out(REVIEW_EXPORT, args)
         return start_review_ingest(spark, args.input_dir, args.output_dir, *settings)
 
     command.set_defaults(run=run)
@@ -164,12 +165,14 @@ def _add_table_options(command: argparse.ArgumentParser, names: Sequence[str]) -
         command.add_argument(_flag(name), required=True, metavar="PATH", help=f"the {name} table")
 
 
-def _add_header_option(command: argparse.ArgumentParser) -> None:
+def _add_layout_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--camel-case", action="store_true", help="the header has names like salesRank")
+    command.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
 
 
-def _with_header(export: Export, args: argparse.Namespace) -> Export:
-    return export.camel_cased() if args.camel_case else export
+def _as_laid_out(export: Export, args: argparse.Namespace) -> Export:
+    named = export.camel_cased() if args.camel_case else export
+    return replace(named, line_end="\r\n") if args.crlf else named
 
 
 def _flag(name: str) -> str:

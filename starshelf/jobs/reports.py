@@ -19,7 +19,7 @@ from starshelf.operators.correlation import joined_correlation
 from starshelf.operators.profiling import missing_counts
 from starshelf.sources.csv_fields import read_fields
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT, Export
-from starshelf.sources.reports import result_path, write_json
+from starshelf.sources.reports import collect_summary, result_path, write_json
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import small_table
 
@@ -37,7 +37,7 @@ def reviewer_report(
     reviews = _extract(spark, review_csv, export, output_dir, reviewers.INPUTS)
     summary = reviewers.summary(reviews)
     statistics = summary.drop("measure", "count").columns
-    rows = summary.withColumns({name: round_half_even(F.col(name)) for name in statistics}).collect()
+    rows = collect_summary(summary.withColumns({name: round_half_even(F.col(name)) for name in statistics}))
 
     rows.sort(key=lambda row: reviewers.MEASURES.index(row["measure"]))
     report = {
@@ -68,7 +68,7 @@ def quality_report(
     ]
     reviews, products = concurrently(spark, lambda arguments: _extract(spark, *arguments), wanted)
     findings = quality_findings(products, reviews)
-    rows = findings.collect()
+    rows = collect_summary(findings)
 
     def section(name: str) -> dict[str, float | None]:
         return {row["item"]: row["value"] for row in rows if row["section"] == name}

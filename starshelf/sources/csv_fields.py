@@ -62,28 +62,29 @@ def read_fields(spark: SparkSession, path: str, export: Export, max_file_bytes:
     default those that would hold up the job, are therefore read as plain lines, which it can split, and
     their records are put together again. Blank lines are not records.
     """
-    whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path))
+    whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path), lineSep=export.line_end)
     total_bytes = input_bytes(whole)
     if max_file_bytes is None:
         max_file_bytes = max(_LARGE_FILE_BYTES, _FAIR_SHARES * total_bytes // spark.sparkContext.defaultParallelism)
     if total_bytes <= max_file_bytes:
         return _from_file_reader(whole, export)
     is_large = F.col("_metadata.file_size") > max_file_bytes
-    lines = spark.read.text(str(path), lineSep="\n").where(is_large)
+    lines = spark.read.text(str(path), lineSep=export.line_end).where(is_large)
     large = split_fields(_records_from_lines(lines, export), export)
     large = large.withColumn("csv_text", F.when(~F.col("sound"), F.col("csv_text")))
     return _from_file_reader(whole.where(~is_large), export).unionByName(large)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
+def read_header(spark: SparkSession, path: str, line_end: str) -> list[str]:
     """The column names in the first of the files."""
-    return spark.read.options(**_FILE_OPTIONS).csv(str(path)).columns
+    return spark.read.options(**_FILE_OPTIONS).csv(str(path), lineSep=line_end).columns
 
 
 def stream_fields(spark: SparkSession, folder: str, export: Export, files_per_batch: int) -> DataFrame:
     """Read CSV files as they arrive in a folder."""
     reader = spark.readStream.schema(_text_schema(export)).options(**_FILE_OPTIONS)
-    return _from_file_reader(reader.option("maxFilesPerTrigger", files_per_batch).csv(str(folder)), export)
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).csv(str(folder), lineSep=export.line_end)
+    return _from_file_reader(rows, export)
 
 
 def split_fields(records: DataFrame, export: Export) -> DataFrame:
@@ -136,7 +137,7 @@ def _records_from_lines(lines: DataFrame, export: Export) -> DataFrame:
     joined = (
         running_totals(pieces, ["file"], "place", part, ["starts"])
         .groupBy("file", F.col("starts_before") + F.col("starts"))
-        .agg(F.array_join(in_order["value"], "\n").alias("csv_text"))
+        .agg(F.array_join(in_order["value"], export.line_end).alias("csv_text"))
     )
     single = body.where(F.col("alone") & (text != "")).select(text.alias("csv_text"))
     return single.unionByName(joined.select("csv_text"))

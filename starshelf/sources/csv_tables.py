@@ -13,8 +13,10 @@ def read_typed(spark: SparkSession, path: str, export: Export) -> DataFrame:
     return export.decode(read_fields(spark, path, export).where("sound")).select(*export.columns)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The sound records of any CSV files with a header, each column typed by all of its values."""
-    header = read_header(spark, path)
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    return with_inferred_types(read_typed(spark, path, Export("csv", as_text, tuple(header), required_keys=())))
+    header = read_header(spark, path, line_end)
+    # Numbered until the end, because a header's names may hold dots or clash with the reader's own columns.
+    as_text = StructType([StructField(f"field_{n}", StringType()) for n in range(len(header))])
+    fields = read_typed(spark, path, Export("csv", as_text, tuple(header), line_end=line_end))
+    return with_inferred_types(fields).toDF(*header)

@@ -30,9 +30,10 @@ class Export:
     name: str
     schema: StructType
     header: tuple[str, ...]
-    required_keys: tuple[str, ...]
+    required_keys: tuple[str, ...] = ()
     unique_key: str | None = None
     vote_pairs: tuple[str, ...] = ()
+    line_end: str = "\n"
 
     @property
     def columns(self) -> list[str]:

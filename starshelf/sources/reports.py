@@ -4,13 +4,23 @@ import json
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starshelf.sources import files
 from starshelf.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
+MAX_SUMMARY_ROWS = 1_000_000
+
+
+def collect_summary(summary: DataFrame) -> list[Row]:
+    """The rows of a summary. One that is too long for a JSON document is refused rather than cut."""
+    rows = summary.take(MAX_SUMMARY_ROWS + 1)
+    if len(rows) > MAX_SUMMARY_ROWS:
+        raise ValueError(f"a summary of over {MAX_SUMMARY_ROWS} rows belongs in a table, not in a JSON document")
+    return rows
+
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one JSON file in a single step, replacing the content of an earlier one."""
@@ -29,11 +39,8 @@ def result_path(output_dir: str, name: str) -> str:
 
 
 def save_result(summary: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Save a job's summary as ``<name>.json``, a list of rows with nulls kept, and return those rows.
-
-    This is for a handful of statistics. Rows that grow with the input belong in a stored table.
-    """
+    """Save a job's summary as ``<name>.json``, a list of rows with nulls kept, and return those rows."""
     spark = summary.sparkSession
-    rows = summary.collect()
+    rows = collect_summary(summary)
     write_json(spark, result_path(output_dir, name), [row.asDict(recursive=True) for row in rows])
     return small_table(spark, rows, summary.schema.simpleString())

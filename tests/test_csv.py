@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,19 @@ def test_a_compressed_file_with_a_camel_case_header(spark, tmp_path, max_file_by
     assert_rows(fields.select("reviewer_id", "asin"), [("R1", "007")])
 
 
+@pytest.mark.parametrize("max_file_bytes", [WHOLE_FILES, BY_LINES])
+def test_windows_line_ends(spark, tmp_path, max_file_bytes):
+    records = [["a", "two\nlines", "two\r\nlines", *"bcdefg"], ["too", "few"], ["a"] * 8 + ["quoted,"]]
+    lines = map(csv_record, [REVIEW_EXPORT.header, *records])
+    (tmp_path / "reviews.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    assert_fields(read_fields(spark, tmp_path, replace(REVIEW_EXPORT, line_end="\r\n"), max_file_bytes), records)
+
+
+def test_inference_takes_any_column_names(spark, tmp_path):
+    inferred = read_inferred(spark, write_csv(tmp_path / "any.csv", ["sound", "net.weight"], ["loud,1.5"]))
+    assert inferred.first().asDict() == {"sound": "loud", "net.weight": 1.5}
+
+
 def test_declared_and_inferred_types(spark, tmp_path):
     record = product_record(asin="007", categories="[['Toys']]", price="2.5")
     path = write_csv(tmp_path / "products.csv", PRODUCT_EXPORT.header, [record, "unsound"])

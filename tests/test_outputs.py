@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starshelf.sources import files, outputs
+from starshelf.sources import files, outputs, reports
 from starshelf.sources.outputs import StoredTable
 from starshelf.sources.scratch import materialize, persisted, shared_folder, temporary_tables
 from starshelf.sources.tables import load_checked, small_table
@@ -108,6 +108,13 @@ def test_checked_loading_converts_vectors_and_refuses_other_tables(spark, stored
         load_checked(spark, stored.location, "products")
 
 
+def test_an_overlong_summary_is_refused_rather_than_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_SUMMARY_ROWS", 2)
+    assert reports.save_result(spark.range(2), tmp_path, "job").count() == 2
+    with pytest.raises(ValueError, match="belongs in a table"):
+        reports.save_result(spark.range(3), tmp_path, "job")
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())
