@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 
-_SLICES_PER_DOUBLING = 4096
 # Lifts the base-2 logarithm of the smallest positive double, -1074, above zero.
 _LOG_OFFSET = 1075
 
@@ -44,10 +43,10 @@ def within_unit_range(ratio: Column) -> Column:
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
-def magnitude_slice(number: Column) -> Column:
-    """A bucket number that rises with the value; the values of one bucket differ by under 0.02%.
+def magnitude_slice(number: Column, per_doubling: int) -> Column:
+    """A bucket number that never falls as the value rises, with so many buckets for each doubling of it.
 
     It splits a column into ordered ranges without sampling it or knowing its scale.
     """
-    step = F.floor((F.log2(F.abs(number)) + _LOG_OFFSET) * _SLICES_PER_DOUBLING)
+    step = F.floor((F.log2(F.abs(number)) + _LOG_OFFSET) * per_doubling)
     return F.when(number > 0, step).when(number < 0, -step).otherwise(0)

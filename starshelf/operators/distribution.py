@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.missing import nan_to_null
-from starshelf.functions.numbers import magnitude_slice
-from starshelf.operators.running import running_totals
+from starshelf.operators.running import numeric_slices, running_totals
 from starshelf.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -101,7 +100,7 @@ def _ranked_values(df: DataFrame, column: str, by: Sequence[str], weight: str |
     occurrences = F.when(value.isNotNull(), F.col(weight) if weight else 1).otherwise(0)
     histogram = df.groupBy(*by, value.alias("_value")).agg(F.sum(occurrences).alias("_n"))
     histogram = histogram.withColumn("_sum", F.col("_value") * F.col("_n"))
-    return running_totals(histogram, by, "_value", magnitude_slice(F.col("_value")), ["_n", "_sum"])
+    return running_totals(histogram, by, "_value", numeric_slices(histogram, "_value"), ["_n", "_sum"])
 
 
 def _value_at(rank: Column) -> Column:

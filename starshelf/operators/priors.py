@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshelf.functions.numbers import magnitude_slice
-from starshelf.operators.running import running_totals
+from starshelf.operators.running import numeric_slices, running_totals
 from starshelf.operators.skew import Salting, skew_join
 from starshelf.sources.scratch import materialize
 
@@ -43,5 +42,5 @@ def _earlier_in_window(keys: list[str], time: str, value: str) -> tuple[Column,
 
 def _history(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     per_time = rows.groupBy(key, time).agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
-    totals = running_totals(per_time, [key], time, magnitude_slice(F.col(time)), ["_n", "_sum"])
+    totals = running_totals(per_time, [key], time, numeric_slices(per_time, time), ["_n", "_sum"])
     return totals.select(key, time, "_n_before", "_sum_before")

@@ -13,13 +13,13 @@ _TIE_SLICE_CHARACTERS = 3
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Each non-null value of a text column with its ``count`` and ``rank``: commonest first, ties by text.
 
-    The ranking is sliced by count and, within the long tail of ties, by the first characters, so it
-    stays parallel however many values there are.
+    The ranking is sliced by count and, within the long tail of ties, by the first characters. One
+    task sorts only values that agree in both.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).count().withColumn("_values", F.lit(1))
     falling = -F.col("count")
-    part = F.struct(falling, F.substring(column, 1, _TIE_SLICE_CHARACTERS))
-    ranked = running_totals(counts, [], F.struct(falling, column), part, ["_values"])
+    slices = [F.struct(falling, F.substring(column, 1, _TIE_SLICE_CHARACTERS))]
+    ranked = running_totals(counts, [], F.struct(falling, column), slices, ["_values"])
     return ranked.select(column, "count", (F.col("_values_before") + 1).alias("rank"))
 
 

@@ -2,40 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starshelf.functions.numbers import magnitude_slice
+from starshelf.sources.sizes import input_bytes
+
+# Below this input size, one task could sort even a slice that held every row.
+FINE_SLICING_BYTES = 256 * 2**20
+
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Column | str, part: Column, amounts: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Column | str, slices: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
-    A window over ``keys`` would sort each group in one task. Here ``part``, which must never fall as
-    ``order`` rises, cuts a group into consecutive slices that are summed in parallel, and only one
-    subtotal per slice meets the others. ``order`` must be unique within a group. Null keys form a group.
+    A window over ``keys`` would sort each group in one task. Here ``slices``, from coarse to fine, cut a
+    group into consecutive runs that are summed in parallel, and each run passes only its subtotal up to
+    the next level. None of them may fall as ``order`` rises, and ``order`` must be unique within a group.
+    Null keys form a group.
     """
-    sliced = df.withColumn("_slice", F.struct(*keys, part.alias("_part")))
+    levels = {f"_level_{depth}": column for depth, column in enumerate(slices)}
+    return _totals(df.withColumns(levels), keys, order, list(levels), amounts).drop(*levels)
+
 
-    group = Window.partitionBy(*[F.col("_slice")[key] for key in keys])
-    earlier_slices = group.orderBy("_slice._part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def numeric_slices(df: DataFrame, column: str) -> list[Column]:
+    """Slices for ordering by a numeric column, whatever its scale or distribution.
+
+    A doubling holds 2^52 doubles. Two levels divide them so that no run has over a few million members.
+    """
+    bits = (10,) if input_bytes(df) < FINE_SLICING_BYTES else (10, 31)
+    return [magnitude_slice(F.col(column), 2**n) for n in bits]
 
-    def sum_over(amount: str, window: Window) -> Column:
-        return F.coalesce(F.sum(amount).over(window), F.lit(0))
 
-    subtotals = sliced.groupBy("_slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    offsets = subtotals.select(
-        "_slice",
-        *[sum_over(amount, earlier_slices).alias(f"_{amount}_offset") for amount in amounts],
-        *[sum_over(amount, group).alias(f"{amount}_total") for amount in amounts],
+def _totals(
+    df: DataFrame, keys: Sequence[str], order: Column | str, levels: list[str], amounts: Sequence[str]
+) -> DataFrame:
+    def sums(window: WindowSpec, suffix: str) -> dict[str, Column]:
+        return {f"{name}_{suffix}": F.coalesce(F.sum(name).over(window), F.lit(0)) for name in amounts}
+
+    def earlier(*partition: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    if not levels:
+        return df.withColumns(sums(earlier(*keys), "before") | sums(Window.partitionBy(*keys), "total"))
+
+    # As one struct, null keys match in the join, and the join reuses the window's partitioning.
+    run = F.struct(*keys, *levels)
+    subtotals = df.groupBy(*keys, *levels).agg(*[F.sum(name).alias(name) for name in amounts])
+    offsets = _totals(subtotals, keys, levels[-1], levels[:-1], amounts).select(
+        run.alias("_run"),
+        *[F.col(f"{name}_before").alias(f"{name}_offset") for name in amounts],
+        *[f"{name}_total" for name in amounts],
     )
-    within = sliced.withColumns({f"_{amount}_within": sum_over(amount, earlier_rows) for amount in amounts})
-    return within.join(offsets, "_slice").select(
+    within = df.withColumn("_run", run).withColumns(sums(earlier("_run"), "within"))
+    return within.join(offsets, "_run").select(
         *df.columns,
-        *[
-            (F.col(f"_{amount}_offset") + F.col(f"_{amount}_within")).alias(f"{amount}_before")
-            for amount in amounts
-        ],
-        *[f"{amount}_total" for amount in amounts],
+        *[(F.col(f"{name}_offset") + F.col(f"{name}_within")).alias(f"{name}_before") for name in amounts],
+        *[f"{name}_total" for name in amounts],
     )

@@ -123,8 +123,8 @@ def _records_from_lines(lines: DataFrame, export: Export) -> DataFrame:
         F.lit(1).alias("lines"),
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
     )
-    part = F.struct(F.col("place.block"), F.floor(F.col("place.line") / _LINES_PER_SLICE))
-    counted = running_totals(placed, ["file"], "place", part, ["lines", "quotes"])
+    slices = [F.struct(F.col("place.block"), F.floor(F.col("place.line") / _LINES_PER_SLICE))]
+    counted = running_totals(placed, ["file"], "place", slices, ["lines", "quotes"])
 
     header_fits = F.replace(text, F.lit('"')) == ",".join(export.header)
     refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), F.col("file")))
@@ -135,7 +135,7 @@ def _records_from_lines(lines: DataFrame, export: Export) -> DataFrame:
     pieces = body.where(~F.col("alone")).select("file", "place", text, starts.cast("int").alias("starts"))
     in_order = F.sort_array(F.collect_list(F.struct("place", text)))
     joined = (
-        running_totals(pieces, ["file"], "place", part, ["starts"])
+        running_totals(pieces, ["file"], "place", slices, ["starts"])
         .groupBy("file", F.col("starts_before") + F.col("starts"))
         .agg(F.array_join(in_order["value"], export.line_end).alias("csv_text"))
     )

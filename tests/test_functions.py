@@ -81,11 +81,12 @@ def test_rounding_agrees_with_numpy_and_has_no_negative_zero(evaluate):
     assert str(evaluate(numbers.round_half_even, [-0.001], "double")) == "[0.0]"
 
 
-def test_magnitude_slices_never_fall(evaluate):
+@pytest.mark.parametrize("per_doubling", [2**10, 2**31])
+def test_magnitude_slices_never_fall(evaluate, per_doubling):
     rng = random.Random(0)
     values = [rng.choice([-1, 1]) * 10 ** rng.uniform(-300, 300) for _ in range(500)]
     values += [0.0, 5e-324, -5e-324, 1.7e308, 1.0, np.nextafter(1, 0), np.nextafter(1, 2)]
-    slices = evaluate(numbers.magnitude_slice, sorted(values), "double")
+    slices = evaluate(lambda value: numbers.magnitude_slice(value, per_doubling), sorted(values), "double")
     assert slices == sorted(slices)
 
 

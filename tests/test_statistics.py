@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starshelf.operators import running
 from starshelf.operators.correlation import correlation, correlation_matrix, joined_correlation
 from starshelf.operators.distribution import centers, describe, describe_columns
 from starshelf.operators.inference import with_inferred_types
 from starshelf.operators.integrity import dangling_summary
 from starshelf.operators.profiling import distinct_counts
 from starshelf.operators.ranking import value_counts
-from starshelf.operators.running import running_totals
 from starshelf.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.samples import NAN
@@ -25,7 +25,9 @@ def described(values):
     return len(values), np.mean(values).item(), spread, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
 
 
-def test_describe_matches_numpy_in_every_group(spark):
+@pytest.mark.parametrize("fine_slicing_bytes", [0, math.inf])
+def test_describe_matches_numpy_in_every_group(spark, monkeypatch, fine_slicing_bytes):
+    monkeypatch.setattr(running, "FINE_SLICING_BYTES", fine_slicing_bytes)
     rng = random.Random(0)
     groups = {
         "wide": [rng.choice([-1, 1]) * 10 ** rng.uniform(-9, 9) for _ in range(500)],
@@ -61,10 +63,11 @@ def test_every_measure_has_a_row_even_without_input(spark, approx):
     assert_rows(summary, [(name, 0, *[None] * 7) for name in "ab"])
 
 
-def test_running_totals_cross_slices(spark):
+@pytest.mark.parametrize("widths", [[10], [40, 10], [25, 7]])
+def test_running_totals_cross_slices(spark, widths):
     rows = [(key, step, step % 7) for key in ("a", "b", None) for step in range(-20, 80, 3)]
     df = small_table(spark, rows, "key string, step int, amount int").repartition(4)
-    result = running_totals(df, ["key"], "step", F.floor(F.col("step") / 10), ["amount"])
+    result = running.running_totals(df, ["key"], "step", [F.floor(F.col("step") / n) for n in widths], ["amount"])
 
     def total(key, before=math.inf):
         return sum(amount for other, step, amount in rows if other == key and step < before)
