@@ -67,7 +67,7 @@ def quality_report(
         (product_csv, product_export, output_dir, ["present", "asin", "price", "categories", "related"]),
     ]
     reviews, products = concurrently(spark, lambda arguments: _extract(spark, *arguments), wanted)
-    findings = quality_findings(products, reviews)
+    findings = _findings(products, reviews)
     rows = collect_summary(findings)
 
     def section(name: str) -> dict[str, float | None]:
@@ -89,7 +89,7 @@ def quality_report(
     return small_table(spark, rows, findings.schema.simpleString())
 
 
-def quality_findings(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def _findings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """All sections of the quality report as one plan. Product keys may repeat."""
 
     def section(rows: DataFrame, name: Column | str, item: Column, value: str) -> DataFrame:

@@ -17,7 +17,7 @@ from starshelf.operators.iteration import RepeatedJoins
 from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -60,7 +60,7 @@ def read_fields(spark: SparkSession, path: str, export: Export, max_file_bytes:
 
     Spark gives a CSV file with quoted line feeds to a single task. Files above ``max_file_bytes``, by
     default those that would hold up the job, are therefore read as plain lines, which it can split, and
-    their records are put together again. Blank lines are not records.
+    their records are put together again, which relies on well-formed quoting. Blank lines are not records.
     """
     whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path), lineSep=export.line_end)
     total_bytes = input_bytes(whole)

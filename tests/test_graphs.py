@@ -40,7 +40,7 @@ def test_components_of_a_chain_a_star_and_noise(spark, max_task_edges):
     assert all(root in nodes for root, nodes in members.items())
 
 
-@pytest.mark.parametrize(("iterations", "n_edges"), [(1, 60), (7, 60), (3, 0)])
+@pytest.mark.parametrize(("iterations", "n_edges"), [(1, 60), (7, 60), (13, 60), (3, 0)])
 def test_pagerank_equals_the_plain_iteration(spark, iterations, n_edges):
     n, rng = 30, random.Random(0)
     edges = rng.sample([(a, b) for a in range(20) for b in range(25) if a != b], n_edges)
