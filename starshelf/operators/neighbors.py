@@ -21,8 +21,7 @@ from starshelf.sources.tables import small_table
 TILE_ROWS = 20_000
 # Bounds the pivots and the cell sizes, which are all that is collected or broadcast.
 MAX_CELLS = 2**17
-# On title vectors this finds over 95% of the true neighbours, and near equals of the rest.
-DEFAULT_PROBES = 3
+DEFAULT_PROBES = 8
 
 
 def exact_neighbors(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
