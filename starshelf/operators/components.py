@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import kernels
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, supersede
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def component_roots(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> D
     while True:
         parents = materialize(_parents(edges, seed=len(levels)))
         levels.append(parents)
-        edges = materialize(_contract(edges, parents))
+        edges = supersede(edges, _contract(edges, parents))
         n_edges = edges.count()
         logger.info("%d edges remain after contraction %d", n_edges, len(levels))
         if n_edges <= max_task_edges:

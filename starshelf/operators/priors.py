@@ -22,7 +22,7 @@ def with_priors(df: DataFrame, time: str, value: str, **keys: str) -> DataFrame:
         salting = Salting.measure(df, [key])
         rows = salting.spread(result)
         count, total = _earlier_in_window(salting.salted_keys, time, value)
-        if salting.hot_hashes:
+        if salting.salts:
             history = materialize(_history(df.where(salting.is_hot()), key, time, value))
             rows = rows.withColumns({"_n": count, "_sum": total}).drop("_salt")
             rows = skew_join(rows, history, [key, time], "left", keys_from=df)

@@ -5,73 +5,81 @@ which an aggregated or cached side does not. These joins find the hot keys thems
 rows over many tasks, and copy just the matching rows of the other side. No row is dropped or added.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.concurrency import shuffle_partitions
 from starshelf.sources.sizes import input_bytes, will_be_broadcast
 
 # Below this input size, even a key that holds every row is little work for one task.
 SMALL_INPUT_BYTES = 8 * 2**20
-# A key with about this many rows is spread. Beyond the hottest keys, the rest are handled as usual.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1000
+# However many partitions there are, a key with fewer rows than this is not worth spreading.
+MIN_HOT_ROWS = 50_000
 SAMPLE_FRACTION = 0.001
+# A hot key is cut finer than a partition's share, because several of its salts may meet in one partition.
+SALTS_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of a table's hot keys, and the number of salts to spread each of them over."""
+    """The number of salts to spread each of a table's hot keys over, by the key's hash."""
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
-    ways: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hot keys in a sample. The sample decides only where rows go, never which are kept."""
+        """Find every key that holds a shuffle partition's fair share of the rows, or more.
+
+        There cannot be more such keys than partitions, and their salts grow with their rows, so the copies
+        of the other side are bounded too. The sample decides only where rows go, never which are kept.
+        """
         if input_bytes(facts) < SMALL_INPUT_BYTES:
             return cls(tuple(keys))
-        hottest = (
-            facts.select(F.xxhash64(*keys).alias("hash"))
-            .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy("hash")
-            .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        return cls(tuple(keys), tuple(row["hash"] for row in hottest), _shuffle_partitions(facts))
+        counts = facts.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
+        fair_share = counts.select(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
+        shares = F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION))
+        hot = counts.select("hash", shares.alias("shares")).where(F.col("shares") >= 1).collect()
+        return cls(tuple(keys), {key: 2 ** math.ceil(math.log2(n * SALTS_PER_SHARE)) for key, n in hot})
 
     @property
     def salted_keys(self) -> list[str]:
         """The columns to partition or join prepared rows on."""
-        return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
+        return [*self.keys, "_salt"] if self.salts else list(self.keys)
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        if not self.hot_hashes:
-            return F.lit(False)
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"xxhash64({keys}) IN ({hashes})")
+        return self._is_among(self.salts) if self.salts else F.lit(False)
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Salt hot rows by their input partition: that splits even exact copies, and a retry repeats it."""
-        if not self.hot_hashes:
+        if not self.salts:
             return facts
-        return facts.withColumn("_salt", F.spark_partition_id() % self._ways_of_key())
+        return facts.withColumn("_salt", F.spark_partition_id() % self._salts_of_key())
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        if not self.hot_hashes:
+        if not self.salts:
             return dimension
-        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways_of_key() - 1)))
+        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def _salts_of_key(self) -> Column:
+        """Salt counts are powers of two, so a few set lookups cover any number of hot keys."""
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in self.salts.items():
+            hashes_by_count[count].append(key_hash)
+        choices = [F.when(self._is_among(hashes), count) for count, hashes in sorted(hashes_by_count.items())]
+        return F.coalesce(*choices, F.lit(1))
 
-    def _ways_of_key(self) -> Column:
-        return F.when(self.is_hot(), self.ways).otherwise(1)
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        listed = ", ".join(f"{value}L" for value in sorted(hashes))
+        return F.expr(f"xxhash64({keys}) IN ({listed})")
 
 
 def skew_join(
@@ -98,13 +106,6 @@ def skew_join(
     return salting.spread(facts).join(salting.replicate(dimension), salting.salted_keys, how).drop("_salt")
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session starts a shuffle with."""
-    conf = df.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
 def _require_equal_types(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so a key would be hot on one side only."""
     for key in keys:

@@ -68,6 +68,10 @@ class TemporaryFolder:
         return self.location
 
     def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder now."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.sources import files
 
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a local one."""
@@ -38,7 +41,24 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     This cuts the lineage, so a lost executor costs one re-read, and it gives the optimizer the true
     size of the rows. Unlike an uncached ``checkpoint()``, it computes them only once.
     """
-    return _round_trip(df, scratch_folder(df.sparkSession, "stage"), reader or df.sparkSession)
+    folder = files.TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
+    stored = _round_trip(df, folder.location, reader or df.sparkSession)
+    _STAGE_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stages: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned and nothing will read again. Others are left alone."""
+    for stage in stages:
+        if folder := _STAGE_FOLDERS.pop(stage, None):
+            folder.remove()
+
+
+def supersede(stage: DataFrame, successor: DataFrame) -> DataFrame:
+    """One step of a loop: materialize the successor, then release the stage that it was made from."""
+    stored = materialize(successor)
+    release(stage)
+    return stored
 
 
 @contextmanager

@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory) -> dict[str, str]:
     """The provided data folders by scale, and three that the tests build."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     provided = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(provided / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
@@ -40,5 +42,6 @@ def every_repeated_key_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "will_be_broadcast", lambda _: False)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 10**6)
     monkeypatch.setattr(iteration, "MIN_ROWS_PER_PARTITION", 10)

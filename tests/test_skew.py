@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starshelf.operators import skew
 from starshelf.operators.iteration import RepeatedJoins
-from starshelf.operators.skew import skew_join
+from starshelf.operators.skew import Salting, skew_join
 from starshelf.sources.tables import small_table
 from tests.compare import assert_rows
 
@@ -39,6 +40,21 @@ def test_a_hot_key_is_spread_without_broadcasts_or_adaptive_execution(spark):
     assert largest_partition_share(skew_join(facts, dimension, "key")) < 0.1
 
 
+def test_every_hot_key_is_salted_in_proportion_to_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    # 1,500 keys of 100 rows, one of 10,000 rows and 20,000 of one row. A partition's share is 90 rows.
+    row = F.col("id")
+    key = F.when(row < 150_000, row % 1500).when(row < 160_000, -1).otherwise(row)
+    facts = session.range(0, 180_000, numPartitions=4).select(key.alias("key"))
+
+    copies = Salting.measure(facts, ["key"]).replicate(facts.distinct()).groupBy("key").agg(F.count("*").alias("n"))
+    assert_rows(copies.groupBy("n").count(), [(1, 20_000), (8, 1500), (512, 1)])
+
+
 def test_unsafe_joins_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(spark.range(1), spark.range(1), "id", "full")
