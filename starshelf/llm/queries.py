@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.llm.language import LanguageModel
+from starshelf.llm.packing.job import pack
+from starshelf.llm.packing.pieces import token_pieces
+from starshelf.llm.simhash import simhash_classes
 from starshelf.llm.suffix_dedup.job import remove_repeats
-from starshelf.llm.tables import load
+from starshelf.llm.tables import PACKING_TOKENIZER, load, tokenizer_file
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +20,24 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its 3-word shingles, and the smallest id reached by steps of up to two bits."""
+    return simhash_classes(load(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document: a checksum of its token ids, and its place in a sequence of 4,096 tokens."""
+    pieces = token_pieces(load(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).withColumnRenamed("id", "doc_id")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language and the margin, by a model that has not seen the ``held_out`` third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")

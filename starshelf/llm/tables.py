@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.sources.tables import table_path
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``embeddings``, ``pages`` or ``conversations``, with whatever further columns it has."""

@@ -33,3 +33,17 @@ def by_id(df, key="doc_id") -> dict:
     rows = df.collect()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def smallest_connected(nodes, linked) -> dict:
+    """For each node, the smallest one that a chain of ``linked(a, b)`` pairs leads to."""
+    smallest = {}
+    for start in sorted(nodes):
+        frontier = [] if start in smallest else [start]
+        smallest.setdefault(start, start)
+        while frontier:
+            node = frontier.pop()
+            reached = [other for other in nodes if other not in smallest and linked(node, other)]
+            smallest.update(dict.fromkeys(reached, start))
+            frontier += reached
+    return smallest
