@@ -74,6 +74,13 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers hashed by the output function of SplitMix64."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 def at_white_space(text: bytes, size: int = 2**20) -> Iterator[bytes]:
     """A text in parts of about ``size`` bytes, cut between words, so that a long one is not split all at once."""
     start = 0

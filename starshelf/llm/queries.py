@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.llm import subwords
+from starshelf.llm.batches import utf8
+from starshelf.llm.embeddings import embedding_classes
 from starshelf.llm.language import LanguageModel
 from starshelf.llm.packing.job import pack
 from starshelf.llm.packing.pieces import token_pieces
+from starshelf.llm.pages.job import extract_text
+from starshelf.llm.sharding import assign_shards, equal_text_links
 from starshelf.llm.simhash import simhash_classes
 from starshelf.llm.suffix_dedup.job import remove_repeats
-from starshelf.llm.tables import PACKING_TOKENIZER, load, tokenizer_file
+from starshelf.llm.tables import PACKING_TOKENIZER, SENTENCEPIECE_MODEL, load, tokenizer_file
+
+N_SHARDS = 24
+# What a stored document takes besides its text.
+RECORD_BYTES = 8
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +38,48 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
+    model_path = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
+    encoded = subwords.encode(load(spark, data_dir, "documents").select("doc_id", "text"), model_path)
+    return subwords.decode(encoded, model_path).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
+    """Per document: its shard and slot, with near equal bytes in all shards and equal texts together where they fit.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, as only sharding by key can foretell one more shard.
+    """
+    docs = load(spark, data_dir, "documents")
+    size = F.length(utf8("text")).cast("bigint") + RECORD_BYTES
+    records = docs.select("doc_id", size.alias("size"), F.crc32(utf8("text")).alias("text_crc32"))
+    sharded = assign_shards(records, equal_text_links(docs), n_shards)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select(*records.columns, law, "shard", "slot", grown_shard)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: a checksum of its token ids, and its place in a sequence of 4,096 tokens."""
     pieces = token_pieces(load(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).withColumnRenamed("id", "doc_id")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its number of links at a cosine of 0.9 or more, its class, and whether it is the one to keep."""
+    classes = embedding_classes(load(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+    return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its visible text, laid out."""
+    return extract_text(load(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language and the margin, by a model that has not seen the ``held_out`` third."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
