@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starshelf.concurrency import partition_count
 from starshelf.operators.skew import Salting
+from starshelf.session import session_like
 from starshelf.sources.scratch import materialize, persisted
 
 MIN_ROWS_PER_PARTITION = 10_000
@@ -31,7 +32,7 @@ class RepeatedJoins(ExitStack):
     def __init__(self, facts: DataFrame):
         super().__init__()
         self._caller = facts.sparkSession
-        session = _session_like(self._caller, _FIXED_PLANS)
+        session = session_like(self._caller, _FIXED_PLANS)
         self.facts = materialize(facts, session)
         cores = session.sparkContext.defaultParallelism
         partitions = partition_count(self.facts.count(), MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION, cores)
@@ -51,13 +52,3 @@ class RepeatedJoins(ExitStack):
     def result(self, df: DataFrame) -> DataFrame:
         """Store rows for use in the caller's session, also after the context has ended."""
         return materialize(df, self._caller)
-
-
-def _session_like(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
-    """A new session with the run-time settings of this one, file system options included."""
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **overrides}.items():
-        if defaults.get(name) != value and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
-            session.conf.set(name, value)
-    return session

@@ -25,3 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Create or reuse a session. Leave ``master`` out to take the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("starshelf").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session of its own with the run-time settings of this one, file system options included."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(overrides))

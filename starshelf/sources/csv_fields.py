@@ -1,14 +1,18 @@
-"""Split CSV records into text fields, from files, from a stream of files or from a table of records.
+"""Split CSV records into text fields, from files or from a table of records.
 
 Every reader returns the export's columns as text, with missing fields null, and two more columns:
 ``sound`` (the record has exactly the export's number of fields) and ``csv_text`` (the record as
 written; the file readers keep it for unsound records only).
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators.running import running_totals
+from starshelf.session import session_like
 from starshelf.sources.exports import Export
 from starshelf.sources.sizes import input_bytes
 
@@ -46,7 +50,12 @@ _DIALECT = {
     "columnNameOfCorruptRecord": "_unsound_text",
 }
 # Without pruning the parser sees every field, so it notices a wrong count whichever columns are used.
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false", "columnPruning": "false"}
+_FILE_OPTIONS = {**_DIALECT, "header": "true", "columnPruning": "false"}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 # Splitting a file takes several times the work of reading it whole. It pays only for a large file that
 # is also several times a core's fair share of the input.
@@ -55,21 +64,25 @@ _FAIR_SHARES = 4
 _LINES_PER_SLICE = 2**16
 
 
-def read_fields(spark: SparkSession, path: str, export: Export, max_file_bytes: int | None = None) -> DataFrame:
-    """Read a CSV file, folder or glob. A job on the result fails if a file's header is not the export's.
+def read_fields(
+    spark: SparkSession, path: str | list[str], export: Export, max_file_bytes: int | None = None
+) -> DataFrame:
+    """Read a CSV file, folder or glob, or a list of them. This fails at once if a header is not the export's.
 
     Spark gives a CSV file with quoted line feeds to a single task. Files above ``max_file_bytes``, by
     default those that would hold up the job, are therefore read as plain lines, which it can split, and
     their records are put together again, which relies on well-formed quoting. Blank lines are not records.
     """
-    whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(str(path), lineSep=export.line_end)
+    paths = path if isinstance(path, list) else [str(path)]
+    check_headers(spark, paths, export)
+    whole = spark.read.schema(_text_schema(export)).options(**_FILE_OPTIONS).csv(paths, lineSep=export.line_end)
     total_bytes = input_bytes(whole)
     if max_file_bytes is None:
         max_file_bytes = max(_LARGE_FILE_BYTES, _FAIR_SHARES * total_bytes // spark.sparkContext.defaultParallelism)
     if total_bytes <= max_file_bytes:
         return _from_file_reader(whole, export)
     is_large = F.col("_metadata.file_size") > max_file_bytes
-    lines = spark.read.text(str(path), lineSep=export.line_end).where(is_large)
+    lines = spark.read.text(paths, lineSep=export.line_end).where(is_large)
     large = split_fields(_records_from_lines(lines, export), export)
     large = large.withColumn("csv_text", F.when(~F.col("sound"), F.col("csv_text")))
     return _from_file_reader(whole.where(~is_large), export).unionByName(large)
@@ -80,11 +93,18 @@ def read_header(spark: SparkSession, path: str, line_end: str) -> list[str]:
     return spark.read.options(**_FILE_OPTIONS).csv(str(path), lineSep=line_end).columns
 
 
-def stream_fields(spark: SparkSession, folder: str, export: Export, files_per_batch: int) -> DataFrame:
-    """Read CSV files as they arrive in a folder."""
-    reader = spark.readStream.schema(_text_schema(export)).options(**_FILE_OPTIONS)
-    rows = reader.option("maxFilesPerTrigger", files_per_batch).csv(str(folder), lineSep=export.line_end)
-    return _from_file_reader(rows, export)
+def check_headers(spark: SparkSession, paths: Sequence[str], export: Export) -> None:
+    """Fail unless each file's first line that is not blank has exactly the export's names, bare or quoted.
+
+    Spark's own check ignores case, and does not reach files that are read as lines.
+    """
+    names = [re.escape(name.replace('"', '""')) for name in export.header]
+    header = "\\A" + ",".join(f'(?:{name}|"{name}")' for name in names) + "\\z"
+    lines = session_like(spark, _ONE_TASK_PER_FILE).read.text(list(paths), lineSep=export.line_end)
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), "_metadata.file_path"))
+    is_header = F.when(F.col("value") == "", False).when(F.col("value").rlike(header), True).otherwise(refusal)
+    # Below an aggregation, a limit applies to every task, so each stops reading right after its file's header.
+    lines.where(is_header).limit(1).count()
 
 
 def split_fields(records: DataFrame, export: Export) -> DataFrame:
@@ -120,17 +140,14 @@ def _records_from_lines(lines: DataFrame, export: Export) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.struct(block.alias("block"), number.alias("line")).alias("place"),
         text,
-        F.lit(1).alias("lines"),
+        (text != "").cast("int").alias("lines"),
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
     )
     slices = [F.struct(F.col("place.block"), F.floor(F.col("place.line") / _LINES_PER_SLICE))]
     counted = running_totals(placed, ["file"], "place", slices, ["lines", "quotes"])
 
-    header_fits = F.replace(text, F.lit('"')) == ",".join(export.header)
-    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), F.col("file")))
-    is_body = F.when(F.col("lines_before") > 0, True).when(header_fits, False).otherwise(refusal)
     starts = F.col("quotes_before") % 2 == 0
-    body = counted.where(is_body).withColumn("alone", starts & (F.col("quotes") % 2 == 0))
+    body = counted.where(F.col("lines_before") > 0).withColumn("alone", starts & (F.col("quotes") % 2 == 0))
 
     pieces = body.where(~F.col("alone")).select("file", "place", text, starts.cast("int").alias("starts"))
     in_order = F.sort_array(F.collect_list(F.struct("place", text)))

@@ -1,19 +1,23 @@
 """Ingest review CSV files as they arrive.
 
-Typed rows and quarantined records are two partitions of one file sink. Each file is therefore parsed
-once, and the sink's own log commits both exactly once.
+The stream carries only the names of new files. Each batch of them goes through the batch reader, so headers
+are checked and large files are split in the very same way.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
 
-from starshelf.sources import files
-from starshelf.sources.csv_fields import stream_fields
+from starshelf.sources.csv_fields import read_fields
 from starshelf.sources.exports import REVIEW_EXPORT, Export
-from starshelf.sources.schemas import REVIEWS
-from starshelf.streaming.runner import FILES_PER_BATCH, start
+from starshelf.sources.outputs import output_table
+from starshelf.sources.scratch import temporary_tables
+from starshelf.streaming.runner import FILES_PER_BATCH, start_per_batch
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def start_review_ingest(
@@ -24,27 +28,25 @@ def start_review_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     export: Export = REVIEW_EXPORT,
 ) -> StreamingQuery:
-    """Append each sound record to the typed table, and each unsound one to the quarantine."""
-    typed = export.decode(stream_fields(spark, csv_folder, export, files_per_batch))
-    routed = typed.withColumn("route", F.when(F.col("sound"), "accepted").otherwise("rejected")).drop("sound")
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", _location(output_dir))
-    return start(writer, output_dir, interval)
+    """Append each sound record to the table ``reviews``, and each unsound one to ``quarantine``."""
+
+    def handle(arrivals: DataFrame, number: int) -> None:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in arrivals.collect()]
+        with temporary_tables(spark) as materialize:
+            typed = materialize(export.decode(read_fields(spark, paths, export)))
+            sound = F.col("sound")
+            output_table(spark, output_dir, "quarantine").append(typed.where(~sound).select("csv_text"), number)
+            output_table(spark, output_dir, "reviews").append(typed.where(sound).select(*export.columns), number)
+
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return start_per_batch(reader.load(str(csv_folder)).select("path"), handle, output_dir, interval)
 
 
 def read_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
     """The reviews ingested so far."""
-    return _routed(spark, output_dir, "accepted").select(*REVIEWS.names)
+    return output_table(spark, output_dir, "reviews").read()
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The text of the unsound records seen so far."""
-    return _routed(spark, output_dir, "rejected").select("csv_text")
-
-
-def _location(output_dir: str) -> str:
-    return files.join(output_dir, "reviews")
-
-
-def _routed(spark: SparkSession, output_dir: str, route: str) -> DataFrame:
-    schema = StructType(list(REVIEWS)).add("csv_text", StringType()).add("route", StringType())
-    return spark.read.schema(schema).parquet(_location(output_dir)).where(F.col("route") == route)
+    return output_table(spark, output_dir, "quarantine").read()

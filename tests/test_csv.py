@@ -10,10 +10,12 @@ import pytest
 from starshelf.sources.csv_fields import MISSING_MARKERS, read_fields, split_fields
 from starshelf.sources.csv_tables import read_inferred, read_typed
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
+from starshelf.streaming import ingest
 from tests.compare import assert_rows
 from tests.samples import csv_record, delivered, product_record, review_record, table, write_csv
 
 WHOLE_FILES, BY_LINES = 2**40, 0
+HEADER = ",".join(REVIEW_EXPORT.header)
 
 
 def random_records(count, seed=0):
@@ -71,6 +73,35 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, header, max_file
         read_fields(spark, tmp_path, REVIEW_EXPORT, max_file_bytes).collect()
 
 
+@pytest.mark.parametrize("reader", [WHOLE_FILES, BY_LINES, "stream"])
+@pytest.mark.parametrize(
+    ("start", "accepted"),
+    [
+        (f"\n{HEADER}", True),
+        ("\ufeff" + HEADER.replace("asin", '"asin"'), True),
+        (HEADER.upper(), False),
+        (f'"{HEADER}"', False),
+    ],
+    ids=["after a blank line", "marked and quoted", "upper case", "one quoted field"],
+)
+def test_every_reader_judges_a_header_alike(spark, tmp_path, reader, start, accepted):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "day [1].csv").write_text(f"{start}\n{review_record(asin='A')}\n")
+
+    def read():
+        if reader != "stream":
+            return read_fields(spark, inbox, REVIEW_EXPORT, reader)
+        ingest.start_review_ingest(spark, inbox, tmp_path / "out").awaitTermination()
+        return ingest.read_reviews(spark, tmp_path / "out")
+
+    if accepted:
+        assert_rows(read().select("asin"), [("A",)])
+    else:
+        with pytest.raises(Exception, match="header does not conform"):
+            read()
+
+
 @pytest.mark.parametrize("max_file_bytes", [WHOLE_FILES, BY_LINES])
 def test_a_compressed_file_with_a_camel_case_header(spark, tmp_path, max_file_bytes):
     export = REVIEW_EXPORT.camel_cased()
