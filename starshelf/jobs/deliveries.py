@@ -1,12 +1,13 @@
 """Merge CSV deliveries into stored tables, one after another.
 
-A delivery is all records with the same ``delivered_on``, and is complete when it is first offered. A table
-notes each delivery in the step that publishes its rows, so a restart goes on with the first one that is
-not merged yet, and offering a delivery again changes nothing.
+A delivery is all records with the same ``delivered_on``. A table notes each delivery in the step that publishes
+its rows, so a restart goes on with the first one that is not merged yet, and offering a delivery again changes
+nothing. A delivery must be complete when it is first offered: one that comes back with other records is an error.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,20 @@ from pyspark.sql import functions as F
 from starshelf.analytics import reviewers
 from starshelf.functions.catalog import all_related, top_category
 from starshelf.functions.missing import without_nans
+from starshelf.sources import files
 from starshelf.sources.csv_fields import split_fields
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT, Export
 from starshelf.sources.outputs import StoredTable, output_table
-from starshelf.sources.scratch import materialize
+from starshelf.sources.reports import read_json, write_json
+from starshelf.sources.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
 
+class ChangedDeliveryError(ValueError):
+    """A delivery was offered again with other records. Late records need a delivery date of their own."""
+
+
 def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
     """Keep the table ``catalog`` current, starting from ``products``, and return it.
 
@@ -32,7 +39,7 @@ def upsert_catalog(products: DataFrame, records: DataFrame, output_dir: str) ->
     catalog = output_table(records.sparkSession, output_dir, "catalog")
     if not catalog.exists():
         never = {"record_id": F.lit(None).cast("bigint"), "delivered_on": F.lit(None).cast("date")}
-        catalog.replace(without_nans(products).withColumns({**never, "original": F.lit(True)}))
+        catalog.replace(without_nans(products).withColumns({**never, "original": F.lit(True)}), ["asin"])
 
     accepted = F.col("sound") & F.col("asin").isNotNull()
     for day, rows in _new_deliveries(catalog, records, PRODUCT_EXPORT, PRODUCT_EXPORT.columns, accepted):
@@ -68,7 +75,7 @@ def update_profiles(reviews: DataFrame, records: DataFrame, output_dir: str) ->
         return reviewers.merge_tallies(parts, F.max("last_delivery").alias("last_delivery"))
 
     if not stored.exists():
-        stored.replace(tallied(reviews, None))
+        stored.replace(tallied(reviews, None), ["reviewer_id"])
     for day, rows in _new_deliveries(stored, records, REVIEW_EXPORT, reviewers.INPUTS, F.col("sound")):
         stored.upsert(tallied(rows, day), ["reviewer_id"], day, combine)
     return reviewers.profiles_from_tallies(stored.read(), "last_delivery")
@@ -91,7 +98,7 @@ def _new_deliveries(
 
     The other records go to ``<table>_quarantine`` first. All new deliveries are parsed in one pass.
     """
-    offered = [day for (day,) in records.select("delivered_on").distinct().collect()]
+    offered = _checked_days(table, records)
     days = sorted(day for day in offered if not table.includes(day.isoformat()))
     logger.info("%d of %d deliveries are new to %s", len(days), len(offered), table.location)
     if not days:
@@ -107,3 +114,18 @@ def _new_deliveries(
         delivery = parsed.where(F.col("delivered_on") == day)
         quarantine.append(delivery.where(F.col("csv_text").isNotNull()).drop(*columns), day.isoformat())
         yield day.isoformat(), delivery.where(F.col("csv_text").isNull()).drop("csv_text")
+    release(parsed)
+
+
+def _checked_days(table: StoredTable, records: DataFrame) -> list[date]:
+    """The days of the offered deliveries, each compared with the receipt from when it was first offered."""
+    checksum = F.bit_xor(F.xxhash64("record_id"))
+    deliveries = records.groupBy("delivered_on").agg(F.count("*"), checksum).collect()
+    for day, n_records, id_checksum in deliveries:
+        location = files.join(table.location, "_deliveries", f"{day}.json")
+        receipt = {"n_records": n_records, "id_checksum": id_checksum}
+        if not files.exists(table.spark, location):
+            write_json(table.spark, location, receipt)
+        elif (earlier := read_json(table.spark, location)) != receipt:
+            raise ChangedDeliveryError(f"the delivery of {day} was {earlier} and is now {receipt}")
+    return [day for day, _, _ in deliveries]

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -16,11 +16,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Of the paths that match a glob pattern, the one that sorts last."""
-    file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+def parquet_columns(scan: DataFrame) -> list[str] | None:
+    """The columns in the first file of a Parquet scan, read from its footer without a job. None without files."""
+    spark, names = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(names):
+        return None
+    path = _hadoop_class(spark, "Path")(getattr(spark._jvm, "java.net.URI")(names[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(_hadoop_settings(spark), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -78,9 +82,13 @@ class TemporaryFolder:
 
 def _resolve(spark: SparkSession, location: str):
     path = _hadoop_class(spark, "Path")(str(location))
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system = path.getFileSystem(_hadoop_settings(spark))
     return file_system, file_system.makeQualified(path)
 
 
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

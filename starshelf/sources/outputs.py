@@ -8,16 +8,17 @@ leaves the former output intact, and a rerun replaces an output without deleting
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from itertools import count
 from typing import Protocol, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starshelf.sources import files
+from starshelf.sources import files, layers
 
 logger = logging.getLogger(__name__)
 
@@ -70,14 +71,23 @@ class _Output:
     def _path(self, name: str) -> str:
         return files.join(self.location, name)
 
+    def _version_file(self, number: int) -> str:
+        return self._path(f"_versions/{number:012}.json")
+
     def _write(self, save: Callable[[str], None]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         save(self._path(folder))
         return folder
 
     def _latest(self, required: bool = False) -> _Version:
-        if newest := files.last_match(self.spark, self._path("_versions/*.json")):
-            return _Version(**json.loads(files.read_text(self.spark, newest)))
+        """Numbers have no gaps, so a few probes find the highest without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        if number := bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1:
+            return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
         if required:
             raise FileNotFoundError(f"nothing has been saved at {self.location}")
         return _Version()
@@ -85,7 +95,7 @@ class _Output:
     def _publish(self, version: _Version) -> None:
         """Give the version the next number. This fails if another writer has taken that number."""
         version.number += 1
-        files.write_text(self.spark, self._path(f"_versions/{version.number:012}.json"), json.dumps(asdict(version)))
+        files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
         logger.info("published version %d of %s", version.number, self.location)
 
     def _start_over(self, folder: str, schema: StructType | None = None) -> None:
@@ -119,15 +129,21 @@ class StoredTable(_Output):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._rows(self._latest(required=True))
+        version = self._latest(required=True)
+        return layers.merged(self._layers(version), version.keys)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows with the keys of ``wanted``, which must be the keys that the table was written by."""
+        return layers.matching(self._layers(self._latest(required=True)), keys, wanted)
 
     def includes(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
         return self._latest().includes(batch)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        self._start_over(self._write(rows.write.parquet), rows.schema)
+    def replace(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table, and return them as stored. ``keys`` lays them out for lookups."""
+        arranged = layers.arranged(rows, keys, across_files=True) if keys else rows
+        self._start_over(self._write(arranged.write.parquet), rows.schema)
         return self.read()
 
     def replace_sifted(self, rows: DataFrame, accepted: Column, columns: Sequence[str]) -> DataFrame:
@@ -154,7 +170,7 @@ class StoredTable(_Output):
         # Folders are consolidated as digits carry, so a row is rewritten only a logarithmic number of times.
         carry = version.n_batches
         while carry % WRITES_PER_CONSOLIDATION == 0:
-            recent = self._scan(version, *version.folders[-WRITES_PER_CONSOLIDATION:])
+            recent = self._scan(version, *version.folders[-WRITES_PER_CONSOLIDATION:]).drop(layers.BUCKET)
             version.folders[-WRITES_PER_CONSOLIDATION:] = [self._write(recent.write.parquet)]
             carry //= WRITES_PER_CONSOLIDATION
         self._publish(version)
@@ -169,39 +185,38 @@ class StoredTable(_Output):
         """Put the rows of a batch in place of the stored rows with equal keys.
 
         ``combine`` receives both the new and those stored rows, and returns the one row per key to keep.
-        Without it, the batch must have one row per key. Only changed rows are written, until enough sets
-        of them warrant a rewrite of the table.
+        Without it, the batch must have one row per key. Only changed rows are written. Sets of changes are
+        merged with each other, and with the table's first rows only once they are as large as those.
         """
         version = self._latest()
         if version.includes(batch):
             return
         version.keys = list(keys)
         if combine:
-            rows = combine(self._matching(version, rows).unionByName(rows) if version.folders else rows)
-        if version.folders:
-            version.changes.append(self._write(rows.write.parquet))
-        else:
-            version.folders, version.schema = [self._write(rows.write.parquet)], rows.schema.jsonValue()
+            rows = combine(self.lookup(rows, keys).unionByName(rows) if version.folders else rows)
+        written = self._write(layers.arranged(rows, keys).write.parquet)
+        (version.changes if version.folders else version.folders).append(written)
+        version.schema = version.schema or rows.schema.jsonValue()
         if len(version.changes) >= WRITES_PER_CONSOLIDATION:
-            version.folders, version.changes = [self._write(self._rows(version).write.parquet)], []
+            self._consolidate_changes(version)
         version.note(batch)
         self._publish(version)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        base = self._scan(version, *version.folders)
-        if not version.changes:
-            return base
-        changes = _stack([self._scan(version, name) for name in version.changes])
-        unchanged = _filter_by_keys(base, changes, version.keys, "left_anti")
-        return unchanged.unionByName(_newest(changes, version.keys))
+    def _consolidate_changes(self, version: _Version) -> None:
+        stored = self._layers(version)
+        first = layers.first_worth_merging(stored)
+        rows = layers.arranged(layers.merged(stored[first:], version.keys), version.keys, across_files=True)
+        if first:
+            version.changes[first - 1 :] = [self._write(rows.write.parquet)]
+        else:
+            version.folders, version.changes = [self._write(rows.write.parquet)], []
 
-    def _matching(self, version: _Version, rows: DataFrame) -> DataFrame:
-        layers = [self._scan(version, name) for name in version.folders + version.changes]
-        touched = rows.select(*version.keys).distinct()
-        return _newest(_filter_by_keys(_stack(layers), touched, version.keys, "left_semi"), version.keys)
+    def _layers(self, version: _Version) -> list[DataFrame]:
+        return [self._scan(version, *version.folders), *[self._scan(version, name) for name in version.changes]]
 
     def _scan(self, version: _Version, *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._path, folders))
+        schema = StructType.fromJson(version.schema).add(layers.BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
 
 def output_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
@@ -212,20 +227,3 @@ def output_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable
 def output_model(spark: SparkSession, output_dir: str, name: str) -> StoredModel:
     """The model of this name in a job's output folder."""
     return StoredModel(spark, files.join(output_dir, name))
-
-
-def _stack(layers: Sequence[DataFrame]) -> DataFrame:
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    return reduce(DataFrame.unionByName, numbered)
-
-
-def _newest(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the last layer that has one. A key has at most one row in each layer."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-    return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_layer", "_age")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys match each other."""
-    wanted = others.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)

@@ -1,9 +1,11 @@
 """Running totals over a stream of reviews that is checked against a static catalogue.
 
 A stream-static join cannot be salted or re-planned, so it would send a bestseller's reviews to one task.
-These jobs sum each micro-batch per product first, join those sums, and add them to the stored totals.
+These jobs sum each micro-batch per product first, look those products up, and add the sums to the stored totals.
+The catalogue's keys and categories are stored once when a job starts, and a batch reads only those that it names.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from starshelf.functions.catalog import top_category
 from starshelf.functions.missing import nan_to_null
 from starshelf.functions.reviews import is_vote_pair, utc_date
 from starshelf.operators.skew import skew_join
-from starshelf.sources.outputs import output_table
-from starshelf.sources.scratch import temporary_tables
+from starshelf.sources.outputs import StoredTable, output_table
+from starshelf.sources.scratch import scratch_folder, temporary_tables
 from starshelf.streaming.runner import start_per_batch
 
 
@@ -34,10 +36,6 @@ class _Totals:
     def add_sums(self, per_key: DataFrame, output_dir: str, batch: int) -> None:
         output_table(per_key.sparkSession, output_dir, self.name).upsert(per_key, self.keys, batch, self.summed)
 
-    def add_rows(self, rows: DataFrame, output_dir: str, batch: int) -> None:
-        with temporary_tables(rows.sparkSession) as materialize:
-            self.add_sums(materialize(self.summed(rows)), output_dir, batch)
-
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return output_table(spark, output_dir, self.name).read()
 
@@ -55,11 +53,12 @@ def start_product_ratings(
     reviews: DataFrame, products: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``product_ratings`` current. Reviews of no known product go to ``quarantine``."""
+    catalog = _stored_catalog(products)
 
     def handle(batch: DataFrame, number: int) -> None:
         quarantine = output_table(batch.sparkSession, output_dir, "quarantine")
         with temporary_tables(batch.sparkSession) as materialize:
-            tallies = materialize(_with_catalog(rating_tallies(batch), products))
+            tallies = materialize(_with_catalog(rating_tallies(batch), catalog, materialize))
             # Stored on their own, few unknown keys are broadcast, and the review texts need no shuffle.
             unknown = materialize(tallies.where(~F.col("known")).select("asin", "known"))
             dangling = skew_join(batch, unknown, "asin", "left").where(F.col("asin").isNull() | ~F.col("known"))
@@ -81,10 +80,13 @@ def start_monthly_ratings(
     month = F.trunc(utc_date("unix_review_time"), "month").alias("month_start")
     dated = reviews.select("asin", month, "overall").dropna(subset=["asin", "month_start"])
     aggregates = [F.count("*").alias("n_reviews"), *rating_aggregates()]
+    catalog = _stored_catalog(products)
 
     def handle(batch: DataFrame, number: int) -> None:
-        per_product = _with_catalog(batch.groupBy("asin", "month_start").agg(*aggregates), products)
-        _PER_MONTH.add_rows(per_product.dropna(subset="category"), output_dir, number)
+        with temporary_tables(batch.sparkSession) as materialize:
+            per_product = _with_catalog(batch.groupBy("asin", "month_start").agg(*aggregates), catalog, materialize)
+            per_month = materialize(_PER_MONTH.summed(per_product.dropna(subset="category")))
+            _PER_MONTH.add_sums(per_month, output_dir, number)
 
     return start_per_batch(dated, handle, output_dir, interval)
 
@@ -107,10 +109,13 @@ def start_review_quality(
     marked = reviews.withColumns(flaws).select("asin", utc_date("unix_review_time").alias("review_day"), *flaws)
     aggregates = [F.count("*").alias("n_reviews"), *[F.count_if(name).alias(name) for name in flaws]]
     dangling = F.when(F.col("known"), 0).otherwise(F.col("n_reviews") - F.col("n_no_asin"))
+    catalog = _stored_catalog(products)
 
     def handle(batch: DataFrame, number: int) -> None:
-        per_product = _with_catalog(batch.groupBy("asin", "review_day").agg(*aggregates), products)
-        _PER_DAY.add_rows(per_product.withColumn("n_dangling", dangling), output_dir, number)
+        with temporary_tables(batch.sparkSession) as materialize:
+            per_product = _with_catalog(batch.groupBy("asin", "review_day").agg(*aggregates), catalog, materialize)
+            per_day = materialize(_PER_DAY.summed(per_product.withColumn("n_dangling", dangling)))
+            _PER_DAY.add_sums(per_day, output_dir, number)
 
     return start_per_batch(marked, handle, output_dir, interval)
 
@@ -120,7 +125,13 @@ def read_review_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return _PER_DAY.read(spark, output_dir)
 
 
-def _with_catalog(sums: DataFrame, products: DataFrame) -> DataFrame:
+def _stored_catalog(products: DataFrame) -> StoredTable:
+    catalog = StoredTable(products.sparkSession, scratch_folder(products.sparkSession, "catalog"))
+    catalog.replace(products.select("asin", top_category().alias("category"), F.lit(True).alias("known")), ["asin"])
+    return catalog
+
+
+def _with_catalog(sums: DataFrame, catalog: StoredTable, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add whether the key is ``known`` and, if so, its ``category``."""
-    catalog = products.select("asin", top_category().alias("category"), F.lit(True).alias("known"))
-    return sums.join(catalog, "asin", "left").fillna({"known": False})
+    stored = materialize(sums)
+    return stored.join(catalog.lookup(stored, ["asin"]), "asin", "left").fillna({"known": False})

@@ -159,6 +159,13 @@ def test_a_late_delivery_does_not_undo_a_newer_one(out, catalog_inputs):
     assert_fully_merged(deliveries.upsert_catalog(products, records, out))
 
 
+def test_late_records_under_a_merged_date_are_refused(out, catalog_inputs):
+    products, records = catalog_inputs
+    deliveries.upsert_catalog(products, records.where(records.record_id != 1), out)
+    with pytest.raises(deliveries.ChangedDeliveryError, match=str(DELIVERY_DAYS[0])):
+        deliveries.upsert_catalog(products, records, out)
+
+
 def test_profiles_resume_without_rereading_or_recounting(spark, out, stop_before_second_delivery):
     history = table(spark, "reviews", [{"reviewer_id": name, "overall": 2.0} for name in ("u0", "u1")])
     with pytest.raises(Stop):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from starshelf.sources import files, outputs, reports
+from starshelf.sources import files, layers, outputs, reports
 from starshelf.sources.outputs import StoredTable
-from starshelf.sources.scratch import materialize, persisted, shared_folder, temporary_tables
+from starshelf.sources.scratch import materialize, persisted, release, shared_folder, supersede, temporary_tables
 from starshelf.sources.tables import load_checked, small_table
 from tests.compare import assert_rows
 
@@ -90,7 +90,32 @@ def test_combining_writes_only_changed_rows_and_survives_rewrites(spark, stored,
         stored.upsert(counts(spark, ("a", 1), (None, 2)), ["key"], number, summed)
     assert_rows(stored.read(), [("untouched", 7), ("a", 14), (None, 8)])
     _, changes = stored.current_folders()
-    assert_rows(spark.read.parquet(changes), [("a", 14), (None, 8)])
+    assert_rows(spark.read.parquet(changes).select("key", "n"), [("a", 14), (None, 8)])
+
+
+def many_counts(spark):
+    return spark.range(200_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("n"))
+
+
+def test_tiny_batches_are_merged_with_each_other_and_leave_the_base_alone(spark, stored):
+    stored.replace(many_counts(spark), ["key"])
+    (base,) = stored.current_folders()
+    for number in range(outputs.WRITES_PER_CONSOLIDATION):
+        stored.upsert(counts(spark, ("7", number), (f"new {number}", 1)), ["key"], number)
+    assert stored.current_folders()[:-1] == [base]
+    assert stored.read().count() == 200_016
+    assert_rows(stored.read().where("key = '7'"), [("7", 15)])
+
+
+@pytest.mark.parametrize("written_by", [["key"], []])
+def test_a_lookup_names_its_buckets_to_the_scan(spark, stored, monkeypatch, written_by):
+    monkeypatch.setattr(layers, "SMALL_TABLE_BYTES", 0)
+    stored.replace(many_counts(spark), written_by)
+    stored.upsert(counts(spark, ("7", 1), (None, 2)), ["key"], 0, summed)
+    found = stored.lookup(counts(spark, *[(key, 0) for key in [None, "absent", *map(str, range(40))]]), ["key"])
+    assert_rows(found, [(None, 2), *[(str(n), n + (n == 7)) for n in range(40)]])
+    assert "PushedFilters: [Or(IsNull(_bucket),In(_bucket" in found._jdf.queryExecution().executedPlan().toString()
+    assert stored.lookup(counts(spark), ["key"]).isEmpty()
 
 
 @pytest.mark.parametrize("limit", [0, 2, 4])
@@ -121,6 +146,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_only_superseded_stages_are_deleted(spark, stored):
+    kept, stage = stored.replace(spark.range(3)), materialize(spark.range(3))
+    names = stage.inputFiles()
+    successor = supersede(stage, stage.where("id > 0"))
+    release(kept, successor.select("id"))
+    assert not any(files.exists(spark, name) for name in names)
+    assert (kept.count(), successor.count()) == (3, 2)
+
+
 def test_temporary_tables_go_with_their_block(spark):
     with temporary_tables(spark) as store:
         names = store(spark.range(3)).inputFiles()

@@ -4,6 +4,7 @@ The CSV records, the broken ones too, are made up for the tests.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -19,6 +20,7 @@ from starshelf.models.forest import score
 from starshelf.sources.exports import REVIEW_EXPORT
 from starshelf.sources.outputs import output_table
 from starshelf.sources.schemas import REVIEWS
+from starshelf.sources.scratch import materialize
 from starshelf.streaming import catalog, ingest, reviewers, scoring
 from starshelf.streaming.runner import stream_table
 from tests import samples
@@ -100,6 +102,19 @@ def test_product_ratings_and_their_quarantine(spark, feed, products, reviews):
     assert_rows(output_table(spark, feed.out, "quarantine").read().select("asin", "review_text"), dangling)
 
 
+def test_a_small_batch_does_not_shuffle_a_large_catalogue(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    products = session.range(200_000).selectExpr("CAST(id AS string) AS asin", "array(array('Toys')) AS categories")
+    batch = session.range(7, 8).selectExpr("CAST(id AS string) AS asin")
+    checked = catalog._with_catalog(batch, catalog._stored_catalog(products), materialize)
+    assert_rows(checked, [("7", "Toys", True)])
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    above_the_scan = plan[: re.search(r"FileScan parquet \[asin#\d+,category", plan).start()]
+    assert "Exchange" not in above_the_scan[above_the_scan.rindex("BroadcastHashJoin") :]
+
+
 def test_monthly_ratings(spark, feed, products):
     feed.run("reviews", TABLES["reviews"], lambda stream: catalog.start_monthly_ratings(stream, products, feed.out))
     categories, months = dict(price_and_category(products).drop("price").collect()), defaultdict(list)
