@@ -11,17 +11,6 @@ from starshelf.functions.numbers import NUMBER_PATTERN, parse_number
 from starshelf.functions.reviews import is_vote_pair
 from starshelf.sources import schemas
 
-# The header names of exports that spell their columns in camel case.
-CAMEL_CASE_NAMES = {
-    "reviewer_id": "reviewerID",
-    "reviewer_name": "reviewerName",
-    "review_text": "reviewText",
-    "unix_review_time": "unixReviewTime",
-    "review_time": "reviewTime",
-    "sales_rank": "salesRank",
-    "im_url": "imUrl",
-}
-
 
 @dataclass(frozen=True)
 class Export:
@@ -51,7 +40,7 @@ class Export:
 
     def camel_cased(self) -> "Export":
         """The same export under a camel-case header line. Column names stay as they are."""
-        return replace(self, header=tuple(CAMEL_CASE_NAMES.get(name, name) for name in self.columns))
+        return replace(self, header=tuple(schemas.CAMEL_CASE_NAMES.get(name, name) for name in self.columns))
 
     def value(self, name: str) -> Column:
         """The typed value of a text field; null if the field is missing or malformed."""

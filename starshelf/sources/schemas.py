@@ -37,6 +37,17 @@ PRODUCTS = (
     .add("brand", StringType())
 )
 
+# The names that exports and tables in camel case give to these columns.
+CAMEL_CASE_NAMES = {
+    "reviewer_id": "reviewerID",
+    "reviewer_name": "reviewerName",
+    "review_text": "reviewText",
+    "unix_review_time": "unixReviewTime",
+    "review_time": "reviewTime",
+    "sales_rank": "salesRank",
+    "im_url": "imUrl",
+}
+
 # Raw CSV records as they landed: one row per record, numbered and stamped with its delivery.
 DELIVERED_RECORDS = (
     StructType().add("record_id", LongType()).add("delivered_on", DateType()).add("csv_text", StringType())

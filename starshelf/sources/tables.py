@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starshelf.sources import files
 from starshelf.sources.outputs import StoredTable
-from starshelf.sources.schemas import TABLE_SCHEMAS
+from starshelf.sources.schemas import CAMEL_CASE_NAMES, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,8 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` under its declared schema. No file is opened until a job runs."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """``<data_dir>/<name>.parquet`` under its declared schema. Other column names go to :func:`load_checked`."""
+    location, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(location)
+    stored = files.parquet_columns(rows)
+    return rows if stored is None or set(schema.names) <= set(stored) else load_checked(spark, location, name)
 
 
 def load_products_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +36,12 @@ def load_products_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataF
 def load_checked(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Parquet files or another job's output, checked against the named schema and converted to it.
 
-    A missing column is an error rather than a column of nulls. MLlib vectors become arrays.
+    Columns may have camel-case names such as ``salesRank``. A missing one is an error rather than a column
+    of nulls. MLlib vectors become arrays.
     """
     stored = StoredTable(spark, location)
     rows = stored.read() if stored.exists() else spark.read.parquet(location)
+    rows = rows.withColumnsRenamed({camel: own for own, camel in CAMEL_CASE_NAMES.items() if own not in rows.columns})
     schema = TABLE_SCHEMAS[name]
     absent = [column for column in schema.names if column not in rows.columns]
     if absent:

@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from starshelf.sources import files
 from starshelf.sources.outputs import output_table
-from starshelf.sources.schemas import TABLE_SCHEMAS
+from starshelf.sources.schemas import CAMEL_CASE_NAMES, TABLE_SCHEMAS
 
 FILES_PER_BATCH = 1000
 
@@ -22,9 +24,12 @@ _STATE_ON_DISK = {
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Parquet files with the named table's schema, as they arrive in a folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """Parquet files with the named table's columns, under either naming, as they arrive in a folder."""
+    schema = TABLE_SCHEMAS[name]
+    camel = {own: other for own, other in CAMEL_CASE_NAMES.items() if own in schema.names}
+    either = StructType([*schema, *[StructField(other, schema[own].dataType) for own, other in camel.items()]])
+    rows = spark.readStream.schema(either).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    return rows.select(*[F.coalesce(own, camel[own]).alias(own) if own in camel else own for own in schema.names])
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
