@@ -7,6 +7,7 @@ like any other table.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from starshelf.concurrency import partition_count
 from starshelf.functions.text import tokens
 from starshelf.functions.vectors import cosine
 from starshelf.models import SEED
+from starshelf.operators.kernels import WordTable
 from starshelf.operators.neighbors import approximate_neighbors, exact_neighbors
 from starshelf.operators.ranking import top_k
 from starshelf.operators.skew import skew_join
@@ -31,18 +33,33 @@ TITLE_PROBES = 3
 _MIN_PARTITIONS = 4
 _MIN_TOKENS_PER_PARTITION = 500_000
 _MAX_TOKENS_PER_PARTITION = 50_000_000
+# Fixed, so that the cluster's size does not change the model.
+_NOMINAL_CORES = 32
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """The settings of a word model. ``n_partitions`` follows the number of tokens unless it is given."""
+    """The settings of a word model. If ``n_partitions`` is 0, it follows from the number of tokens."""
 
     size: int = 16
     min_count: int = MIN_COUNT
     window: int = 5
     passes: int = 1
     seed: int = SEED
-    n_partitions: int | None = None
+    n_partitions: int = 0
+
+    def estimator(self, n_tokens: int) -> Word2Vec:
+        """MLlib's learner. Its partitions shape the model, so nothing about the cluster has a say in them."""
+        by_size = partition_count(n_tokens, _MIN_TOKENS_PER_PARTITION, _MAX_TOKENS_PER_PARTITION, _NOMINAL_CORES)
+        return Word2Vec(
+            inputCol="tokens",
+            vectorSize=self.size,
+            minCount=self.min_count,
+            windowSize=self.window,
+            maxIter=self.passes,
+            seed=self.seed,
+            numPartitions=self.n_partitions or max(by_size, _MIN_PARTITIONS),
+        )
 
 
 def title_tokens(products: DataFrame) -> DataFrame:
@@ -79,35 +96,35 @@ def fit_word_vectors(
     if n_words * settings.size > MAX_WEIGHTS:
         raise ValueError(f"a vocabulary of {n_words} words is too large to train; raise min_count")
 
-    cores = products.sparkSession.sparkContext.defaultParallelism
-    partitions = partition_count(n_tokens, _MIN_TOKENS_PER_PARTITION, _MAX_TOKENS_PER_PARTITION, cores)
-    model = Word2Vec(
-        inputCol="tokens",
-        vectorSize=settings.size,
-        minCount=settings.min_count,
-        windowSize=settings.window,
-        maxIter=settings.passes,
-        seed=settings.seed,
-        numPartitions=settings.n_partitions or max(partitions, _MIN_PARTITIONS),
-    ).fit(products.where(F.col("title").isNotNull()).select(tokens("title").alias("tokens")))
+    titles = products.where(F.col("title").isNotNull()).select(tokens("title").alias("tokens"))
+    model = settings.estimator(n_tokens).fit(titles)
     learned = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return store(words.join(learned, "word").hint("rebalance"))
 
 
 def embed_titles(products: DataFrame, word_vectors: DataFrame, size: int = SkipGram.size) -> DataFrame:
-    """Per product: ``n_tokens``, ``n_known`` and ``title_vector``, the mean of its tokens' vectors.
+    """Per product only its key and the columns of :func:`with_title_vectors`."""
+    return with_title_vectors(products.select("asin", "title"), word_vectors, size).drop("title")
 
-    Unknown tokens count as zeros, and a null title has no vector.
+
+def with_title_vectors(products: DataFrame, word_vectors: DataFrame, size: int = SkipGram.size) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` and ``title_vector``, the mean of the tokens' vectors, without a shuffle.
+
+    Unknown tokens count as zeros, and a null title has no vector. The model is broadcast, within the same
+    bound as for training it.
     """
+    model = word_vectors.select("word", F.col("vector").cast("array<float>")).limit(MAX_WEIGHTS // size + 1).toArrow()
+    if model.num_rows * size > MAX_WEIGHTS:
+        raise ValueError(f"a word model of over {MAX_WEIGHTS} weights is too large to broadcast")
+    shared = products.sparkSession.sparkContext.broadcast(WordTable(model["word"], model["vector"], size))
+
+    @F.arrow_udf("n_tokens int, n_known int, title_vector array<double>")
+    def embedded(titles: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(shared.value.average(titles), ["n_tokens", "n_known", "title_vector"])
+
     # Sorted tokens are summed in the same order however the title arranges them.
-    occurrences = products.select("asin", F.explode_outer(F.sort_array(tokens("title"))).alias("word"))
-    looked_up = skew_join(occurrences, word_vectors.select("word", "vector"), "word", "left")
-    means = ", ".join(f"coalesce(sum(vector[{i}]), 0) / count(word)" for i in range(size))
-    return looked_up.groupBy("asin").agg(
-        F.count("word").cast("int").alias("n_tokens"),
-        F.count("vector").cast("int").alias("n_known"),
-        F.when(F.count("word") > 0, F.expr(f"array({means})")).alias("title_vector"),
-    )
+    rows = products.withColumn("_embedded", embedded(F.sort_array(tokens("title"))))
+    return rows.select(*products.columns, "_embedded.*")
 
 
 def synonyms(word_vectors: DataFrame, probe_words: Sequence[str], k: int = 10) -> DataFrame:

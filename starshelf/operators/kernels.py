@@ -1,9 +1,10 @@
 """The few steps that run in Python inside a task, each on a piece of data whose size Spark has bounded."""
 
+import math
 import sys
-from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -12,6 +13,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The number of similarities held at once.
 _BLOCK_CELLS = 2**20
+# The groups of pivots in which a vector looks for its nearest ones.
+_GROUP_PROBES = 6
 
 
 def label_components(edges: pa.Table) -> pa.Table:
@@ -27,29 +30,24 @@ def label_components(edges: pa.Table) -> pa.Table:
     return pa.table({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})
 
 
-def spread_values(links: pa.Table) -> pa.Table:
-    """``node``, ``value`` and ``wave`` for each source that the links connect to a target with a value."""
-    sources_of, frontier = defaultdict(list), {}
-    columns = (links[name].to_pylist() for name in ("source", "target", "weight", "value"))
-    for source, target, weight, value in zip(*columns):
-        sources_of[target].append((source, weight))
-        if value is not None:
-            frontier[target] = value
-
-    values, waves, wave = {}, [], 0
-    while frontier:
-        sums, weights = defaultdict(float), defaultdict(int)
-        for target, value in frontier.items():
-            for source, weight in sources_of[target]:
-                if source not in values:
-                    sums[source] += weight * value
-                    weights[source] += weight
-        frontier = {source: total / weights[source] for source, total in sums.items()}
-        wave += 1
-        values.update(frontier)
-        waves += [wave] * len(frontier)
-    schema = pa.schema({"node": links["source"].type, "value": pa.float64(), "wave": pa.int32()})
-    return pa.table([list(values), list(values.values()), waves], schema=schema)
+class WordTable:
+    """Word vectors for lookup, in single precision as they were learned."""
+
+    def __init__(self, words: pa.ChunkedArray, vectors: pa.ChunkedArray, size: int):
+        self._words = pd.Index(words.to_numpy(), dtype=object)
+        # An unknown word has the position -1, and so finds the column of zeros at the end.
+        self._weights = np.pad(vectors.combine_chunks().flatten().to_numpy().reshape(-1, size).T, ((0, 0), (0, 1)))
+
+    def average(self, texts: pa.ListArray) -> list[pa.Array]:
+        """For each list of words: their number, the number of known ones, and their mean vector, if there are any."""
+        positions = self._words.get_indexer(texts.flatten().to_numpy(zero_copy_only=False))
+        n_words = texts.value_lengths().fill_null(0).to_numpy()
+        owner = np.repeat(np.arange(len(texts)), n_words)
+        sums = np.column_stack([np.bincount(owner, weights[positions], len(texts)) for weights in self._weights])
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(self._weights)
+        values = (sums / n_words.clip(1)[:, None]).ravel()
+        means = pa.ListArray.from_arrays(offsets, values, mask=pa.array(n_words == 0))
+        return [pa.array(n_words), pa.array(np.bincount(owner[positions >= 0], None, len(texts)), pa.int32()), means]
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -76,13 +74,36 @@ def most_similar(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[n
     return positions, cosines.clip(-1, 1)
 
 
-def nearest_cells(vectors: pa.Array, pivots: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> pa.Array:
-    """For each vector, its ``probes`` nearest occupied cells, and further ones until they hold ``k`` points."""
-    occupied = np.flatnonzero(sizes)
-    positions, _ = most_similar(unit_rows(vectors), pivots[occupied], max(probes, k))
-    cells = occupied[positions]
+class PivotIndex:
+    """Unit-length pivots in random order, each the centre of a numbered cell.
+
+    They are grouped in turn around the first few of them, so that a vector is compared with a multiple of the
+    square root of their number instead of with all.
+    """
+
+    def __init__(self, pivots: np.ndarray, cells: np.ndarray):
+        leaders = pivots[: math.isqrt(_GROUP_PROBES * len(pivots))]
+        groups = _members(most_similar(pivots, leaders, 1)[0][:, 0])
+        self._leaders = leaders[list(groups)]
+        self._groups = [(pivots[rows], cells[rows]) for rows in groups.values()]
+
+    def nearest(self, points: np.ndarray, k: int) -> np.ndarray:
+        """For each point, ``k`` near cells, best first, and -1 where there are no more."""
+        probed, _ = most_similar(points, self._leaders, max(_GROUP_PROBES, k))
+        cells, cosines = np.full((probed.size, k), -1), np.full((probed.size, k), -np.inf)
+        for group, slots in _members(probed.ravel()).items():
+            pivots, numbers = self._groups[group]
+            positions, found = most_similar(points[slots // probed.shape[1]], pivots, k)
+            cells[slots, : found.shape[1]], cosines[slots, : found.shape[1]] = numbers[positions], found
+        best = np.argsort(-cosines.reshape(len(points), -1), kind="stable")[:, :k]
+        return np.take_along_axis(cells.reshape(len(points), -1), best, axis=1)
+
+
+def nearest_cells(vectors: pa.Array, index: PivotIndex, sizes: np.ndarray, probes: int, k: int) -> pa.Array:
+    """For each vector, its ``probes`` nearest cells, and further ones until they hold ``k`` points."""
+    cells = index.nearest(unit_rows(vectors), max(probes, k))
     held_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
-    needed = (np.arange(cells.shape[1]) < probes) | (held_before < k)
+    needed = (cells >= 0) & ((np.arange(cells.shape[1]) < probes) | (held_before < k))
     return _as_lists(pa.array(cells[needed], pa.int32()), needed.sum(axis=1))
 
 
@@ -96,5 +117,12 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": queries["id"], "matches": _as_lists(matches, np.full(*positions.shape))})
 
 
+def _members(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """The positions at which each label occurs."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def _as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

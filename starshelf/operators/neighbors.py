@@ -13,14 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starshelf.operators.kernels import nearest_cells, search_tile, unit_rows
+from starshelf.operators.kernels import PivotIndex, nearest_cells, search_tile, unit_rows
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import small_table
 
 # The most queries, and the most candidates, that one task is meant to hold.
 TILE_ROWS = 20_000
-# Bounds the pivots and the cell sizes, which are all that is collected or broadcast.
-MAX_CELLS = 2**17
+# The mean number of candidates in a cell, once there are enough of them.
+CELL_ROWS = 512
+# Bounds the pivots and the cell sizes, which are all that is collected or broadcast. Beyond it, cells grow.
+MAX_CELLS = 2**20
 DEFAULT_PROBES = 8
 
 
@@ -35,12 +37,13 @@ def approximate_neighbors(
 ) -> DataFrame:
     """``k`` near candidates from an inverted file; all of them if there are fewer.
 
-    About the square root of the candidates serve as pivots. Drawn at random, they are dense where the
-    data is, which keeps their cells similar in size. A candidate lies in the cell of its nearest pivot,
-    and a query searches the ``probes`` nearest cells, or more if those hold too few candidates.
+    One candidate in ``CELL_ROWS`` serves as a pivot, so the work per query hardly grows with the table. Drawn
+    at random, pivots are dense where the data is, which keeps their cells similar in size. A candidate lies in
+    the cell of its nearest pivot, and a query searches the ``probes`` nearest cells, or more if those hold too
+    few candidates.
     """
     total = candidates.count()
-    n_cells = min(MAX_CELLS, math.isqrt(total))
+    n_cells = min(MAX_CELLS, max(math.isqrt(total), total // CELL_ROWS))
     if n_cells <= probes:
         return exact_neighbors(queries, candidates, k, tile_rows)
     # Thinned first, or else every partition would send a full set of pivots to the one task that picks them.
@@ -56,8 +59,9 @@ def approximate_neighbors(
 def _assign(
     points: DataFrame, pivots: np.ndarray, sizes: np.ndarray, probes: int, k: int
 ) -> tuple[DataFrame, dict[int, int]]:
-    """Each point once for each ``cell`` among its nearest, and the number of points per cell."""
-    shared = points.sparkSession.sparkContext.broadcast((pivots, sizes))
+    """Each point once for each occupied ``cell`` among its nearest, and the number of points per cell."""
+    occupied = np.flatnonzero(sizes)
+    shared = points.sparkSession.sparkContext.broadcast((PivotIndex(pivots[occupied], occupied), sizes))
 
     @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array) -> pa.Array:

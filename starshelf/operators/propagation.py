@@ -2,78 +2,82 @@
 
 import logging
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators import kernels
-from starshelf.operators.components import component_roots
+from starshelf.operators.chains import chain_ends
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, release, supersede
 
 logger = logging.getLogger(__name__)
 
-# A self-contained piece of the graph with no more open links than this is finished by one task.
-MAX_TASK_LINKS = 500_000
-WAVES_BETWEEN_SPLITS = 8
+# The results of this many waves are stored as one, which keeps later plans short.
+WAVES_PER_TABLE = 8
 
 
-def propagate_means(seeds: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+def propagate_means(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``node``, ``value`` and ``wave`` (from 1) for every node that receives a value.
 
     ``seeds`` holds a ``node`` and its ``value``. ``links`` leads from a ``source`` that is not a seed to
     a ``target``. In each wave, an open source takes the mean of its targets that got a value in an
     earlier one; a repeated link weighs each time. There is no limit on the number of waves.
 
-    A wave joins only the open links with the newest values. So that long chains do not cost a Spark job
-    per step, pieces of the graph that no longer touch each other are finished within tasks.
+    The first wave settles most sources. Of the others, one with a single target that may ever get a value just
+    repeats that value a wave later. Chains of such *followers* are collapsed by pointer jumping, so only a wave
+    that fills a source with several targets costs a join.
     """
-    open_links = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    weighted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    first = materialize(_means(skew_join(weighted, seeds.withColumnRenamed("node", "target"), "target"), wave=1))
+    still_open = supersede(weighted, _unsettled(weighted.where(F.col("source") != F.col("target")), [first]))
+    may_get_value = still_open.select("source").union(first.select("node")).distinct().toDF("target")
+    live = supersede(still_open, skew_join(still_open, may_get_value, "target", "left_semi"))
+
+    degrees = live.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("n"), F.min("target").alias("next"))
+    followers = chain_ends(degrees.where(F.col("n") == 1))
+    branching = skew_join(live, degrees.where(F.col("n") > 1).select(F.col("node").alias("source")), "source")
+    shortcuts = skew_join(branching, followers.withColumnRenamed("node", "target"), "target", "left", live).select(
+        "source",
+        F.coalesce("end", "target").alias("target"),
+        (F.coalesce("steps", F.lit(0)) + 1).alias("delay"),
+        "weight",
+    )
+    settled = _stacked(_settle(supersede(live, shortcuts), first))
+    followed = skew_join(followers, settled.withColumnRenamed("node", "end"), "end")
+    return settled.union(followed.select("node", "value", (F.col("wave") + F.col("steps")).cast("int")))
+
+
+def _settle(links: DataFrame, first: DataFrame) -> list[DataFrame]:
+    """Tables of all values that reach a source over links with a ``delay``, the earliest offers winning.
+
+    The links are stored once. A wave joins them with the newest values only, and rewrites only pending offers.
+    """
+
+    def offers_from(frontier: DataFrame) -> DataFrame:
+        reached = skew_join(links, frontier.withColumnRenamed("node", "target"), "target")
+        return reached.select("source", "weight", "value", (F.col("wave") + F.col("delay")).alias("wave"))
+
+    offers, settled = materialize(offers_from(first)), []
+    while (wave := offers.agg(F.min("wave")).first()[0]) is not None:
+        logger.info("settling wave %d", wave)
+        if len(settled) >= WAVES_PER_TABLE:
+            parts, settled = settled, [materialize(_stacked(settled))]
+            release(*parts)
+        settled.append(materialize(_means(offers.where(F.col("wave") == wave), wave)))
+        pending = offers.where(F.col("wave") > wave).union(offers_from(settled[-1]))
+        offers = supersede(offers, _unsettled(pending, settled))
+    release(offers, links)
+    return [first, *settled]
+
+
+def _means(offers: DataFrame, wave: int) -> DataFrame:
     mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
-    frontier, results = seeds, []
-    for wave in count(1):
-        reached = skew_join(open_links, _as_targets(frontier), "target")
-        frontier = materialize(reached.groupBy(F.col("source").alias("node")).agg(mean.alias("value")))
-        results.append(frontier.withColumn("wave", F.lit(wave)))
-
-        done = frontier.select(F.col("node").alias("source"))
-        open_links = materialize(skew_join(open_links, done, "source", "left_anti"))
-        n_open = open_links.count()
-        logger.info("%d links are open after wave %d", n_open, wave)
-        if n_open <= max_task_links:
-            results.append(_finish(open_links.withColumn("piece", F.lit(0)), frontier, wave))
-            break
-        if frontier.isEmpty():
-            break
-        if wave % WAVES_BETWEEN_SPLITS == 0:
-            pieces = _split(_live(open_links, frontier), max_task_links)
-            results.append(_finish(pieces.where(F.col("piece").isNotNull()), frontier, wave))
-            open_links = pieces.where(F.col("piece").isNull()).drop("piece")
-    return reduce(DataFrame.unionByName, results)
-
-
-def _as_targets(frontier: DataFrame) -> DataFrame:
-    return frontier.select(F.col("node").alias("target"), "value")
-
-
-def _live(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links whose target has a new value or may still get one. Dead ends would only tie pieces together."""
-    targets = links.select("source").union(frontier.select("node")).distinct().toDF("target")
-    return materialize(skew_join(links, targets, "target", "left_semi"))
-
-
-def _split(links: DataFrame, max_task_links: int) -> DataFrame:
-    """Pack the small connected components into numbered pieces; links of large ones get a null ``piece``."""
-    roots = component_roots(links, max_task_links).withColumnRenamed("node", "source")
-    rooted = materialize(skew_join(links, roots, "source"))
-    piece = F.pmod(F.xxhash64("root"), F.lit(rooted.count() // max(max_task_links, 1) + 1))
-    pieces = rooted.groupBy("root").agg(F.when(F.count("*") <= max_task_links, piece).alias("piece"))
-    return materialize(skew_join(rooted, pieces, "root").drop("root"))
-
-
-def _finish(links: DataFrame, frontier: DataFrame, waves_done: int) -> DataFrame:
-    """Run all remaining waves of each ``piece`` within one task."""
-    schema = f"node {links.schema['source'].dataType.simpleString()}, value double, wave int"
-    pieces = skew_join(links, _as_targets(frontier), "target", "left").groupBy("piece")
-    return pieces.applyInArrow(kernels.spread_values, schema).withColumn("wave", F.col("wave") + waves_done)
+    return offers.groupBy(F.col("source").alias("node")).agg(mean.alias("value"), F.lit(wave).alias("wave"))
+
+
+def _unsettled(rows: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    return rows.join(_stacked(settled).select(F.col("node").alias("source")), "source", "left_anti")
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

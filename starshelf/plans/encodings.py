@@ -1,4 +1,7 @@
-"""Queries that turn the titles and categories of ``product_processed`` into vectors."""
+"""Queries that turn the titles and categories of ``product_processed`` into vectors.
+
+``word_partitions`` is a training parameter of the word model. At 0 it follows from the number of tokens.
+"""
 
 from collections.abc import Sequence
 
@@ -21,14 +24,19 @@ def title_vocabulary(spark: SparkSession, data_dir: str, min_count: int = words.
     return words.vocabulary(_products(spark, data_dir), min_count)
 
 
-def title_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def title_word_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, word_partitions: int = 0
+) -> DataFrame:
     """Learn and store a vector for each vocabulary word."""
-    return features.store_word_vectors(_products(spark, data_dir), output_or_scratch(spark, output_dir))
+    settings = words.SkipGram(n_partitions=word_partitions)
+    return features.store_word_vectors(_products(spark, data_dir), output_or_scratch(spark, output_dir), settings)
 
 
-def title_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def title_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, word_partitions: int = 0
+) -> DataFrame:
     """Every title as the mean of its word vectors, which are learned anew or loaded from ``model_dir``."""
-    return words.embed_titles(_products(spark, data_dir), _word_vectors(spark, data_dir, model_dir))
+    return words.embed_titles(_products(spark, data_dir), _word_vectors(spark, data_dir, model_dir, word_partitions))
 
 
 def title_synonyms(
@@ -36,19 +44,25 @@ def title_synonyms(
     data_dir: str,
     output_dir: str | None = None,
     probe_words: Sequence[str] = summaries.PROBE_WORDS,
+    word_partitions: int = 0,
 ) -> DataFrame:
     """Learn word vectors, embed the titles, and save the nearest words to a few probe words."""
-    return summaries.title_synonyms(_products(spark, data_dir), output_or_scratch(spark, output_dir), probe_words)
+    output_dir, settings = output_or_scratch(spark, output_dir), words.SkipGram(n_partitions=word_partitions)
+    return summaries.title_synonyms(_products(spark, data_dir), output_dir, probe_words, settings)
 
 
-def word_neighbors(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
+def word_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None, word_partitions: int = 0
+) -> DataFrame:
     """The exact nearest words to every vocabulary word."""
-    return words.word_neighbors(_word_vectors(spark, data_dir, model_dir), k)
+    return words.word_neighbors(_word_vectors(spark, data_dir, model_dir, word_partitions), k)
 
 
-def similar_titles(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
+def similar_titles(
+    spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None, word_partitions: int = 0
+) -> DataFrame:
     """For every product, others with the most similar titles, from an approximate search."""
-    return words.similar_titles(title_vectors(spark, data_dir, model_dir), k)
+    return words.similar_titles(title_vectors(spark, data_dir, model_dir, word_partitions), k)
 
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +89,10 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "product_processed")
 
 
-def _word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+def _word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None, n_partitions: int) -> DataFrame:
     if model_dir:
         return features.load_word_vectors(spark, model_dir)
-    return words.fit_word_vectors(_products(spark, data_dir))
+    return words.fit_word_vectors(_products(spark, data_dir), words.SkipGram(n_partitions=n_partitions))
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:

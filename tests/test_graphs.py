@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from starshelf.operators import propagation
+from starshelf.operators.chains import chain_ends
 from starshelf.operators.components import component_roots
 from starshelf.operators.pagerank import pagerank
 from starshelf.sources.tables import small_table
@@ -68,21 +69,32 @@ def spread(seeds, links):
     return rows
 
 
-@pytest.mark.parametrize("max_task_links", [0, 15, 10_000])
-def test_values_spread_the_same_by_waves_and_within_tasks(spark, monkeypatch, max_task_links):
-    monkeypatch.setattr(propagation, "WAVES_BETWEEN_SPLITS", 2 if max_task_links else 99)
-    rng = random.Random(0)
+@pytest.mark.parametrize("seed", range(3))
+def test_values_spread_as_they_would_wave_by_wave(spark, monkeypatch, seed):
+    monkeypatch.setattr(propagation, "WAVES_PER_TABLE", 2)
+    rng = random.Random(seed)
     seeds = [(0, 0.0), (100, 8.0), (200, 1.0), (201, 2.0), (202, 6.0)]
     chains = [(start + n + 1, start + n) for start in (0, 100) for n in range(10)]
     tangle = [(rng.randrange(203, 240), rng.randrange(200, 245)) for _ in range(70)]
     unreachable = [(300, 301), (301, 300), (302, 302), (303, 999)]
-    links = [*chains, *tangle, *tangle[:20], *unreachable]
+    # Chains that meet in the same wave and in different ones, and a chain that goes on from there.
+    junctions = [(400, 5), (400, 105), (400, 105), (401, 9), (401, 103), (402, 400), (402, 999), (403, 402)]
+    links = [*chains, *junctions, *tangle, *tangle[:20], *unreachable]
     seed_table = small_table(spark, seeds, "node bigint, value double")
-    result = propagation.propagate_means(seed_table, edge_table(spark, links), max_task_links)
+    result = propagation.propagate_means(seed_table, edge_table(spark, links))
     assert_rows(result, spread(seeds, links))
 
 
-def test_a_very_long_chain_is_followed_to_its_end(spark):
+def test_a_very_long_chain_takes_logarithmically_many_joins(spark, caplog):
+    caplog.set_level("INFO", "starshelf")
     seed = small_table(spark, [(0, 4.0)], "node bigint, value double")
     result = propagation.propagate_means(seed, edge_table(spark, [(n + 1, n) for n in range(5000)]))
     assert_rows(result, [(n, 4.0, n) for n in range(1, 5001)])
+    assert 1 <= len(caplog.records) <= 14
+    assert "Arrow" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chains_may_merge_and_cycles_have_no_end(spark):
+    links = [(1, 0), (2, 1), (3, 1), (4, 3), (10, 11), (11, 10), (12, 10), (20, 20)]
+    ends = chain_ends(edge_table(spark, links).toDF("node", "next"))
+    assert_rows(ends, [(1, 0, 1), (2, 0, 2), (3, 0, 2), (4, 0, 3)])

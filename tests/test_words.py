@@ -93,6 +93,25 @@ def test_titles_of_one_category_are_closer(spark, data_folders, trained):
     assert cosines[same].mean() > cosines[~same].mean() + 0.05
 
 
+def test_titles_are_embedded_without_a_shuffle(spark, data_folders, trained):
+    plan = encodings.title_vectors(spark, data_folders["sf0.1"], trained)._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
+
+
+def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(words, "MAX_WEIGHTS", 3)
+    model = small_table(spark, [("a", [1.0, 0.0]), ("b", [0.0, 1.0])], WORD_VECTORS)
+    with pytest.raises(ValueError, match="too large"):
+        words.embed_titles(titled(spark, ["a"]), model, size=2)
+
+
+@pytest.mark.parametrize("cores", [2, 200])
+def test_training_partitions_follow_the_tokens_and_not_the_cluster(spark, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    assert [words.SkipGram().estimator(n).getNumPartitions() for n in (10**3, 10**7, 10**10)] == [4, 20, 201]
+    assert words.SkipGram(n_partitions=7).estimator(10**10).getNumPartitions() == 7
+
+
 def test_unknown_tokens_count_as_zeros(spark):
     model = small_table(spark, [("red", [1.0, 0.0]), ("piano", [0.0, 4.0]), ("", [8.0, 8.0])], WORD_VECTORS)
     embedded = words.embed_titles(titled(spark, ["Red PIANO red old", "old", "", None]), model, size=2)
