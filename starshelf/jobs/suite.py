@@ -1,13 +1,14 @@
 """Run the six feature jobs and the two forest jobs as one resumable batch."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.concurrency import concurrently
 from starshelf.jobs import summaries, training
+from starshelf.models.examples import N_FEATURES
 from starshelf.sources import files
 from starshelf.sources.reports import read_json, result_path, write_json
 from starshelf.sources.tables import load_checked, small_table
@@ -19,19 +20,20 @@ INPUTS = ("reviews", "products", "product_processed", "ml_features_train", "ml_f
 
 @dataclass(frozen=True)
 class Task:
-    """A job, the inputs that it takes before its output folder, and where its result counts its rows."""
+    """A job, the inputs that it takes before its output folder, its options, and where its result counts rows."""
 
     run: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    options: tuple[str, ...] = ()
     count_field: str = "count_total"
 
 
 _EXAMPLES = ("ml_features_train", "ml_features_test")
 # Longest first, so that the short jobs fill the gaps.
 TASKS = {
-    "rating_forest_tuned": Task(training.rating_forest_tuned, _EXAMPLES, "test_rows"),
-    "title_synonyms": Task(summaries.title_synonyms, ("product_processed",)),
-    "rating_forest": Task(training.rating_forest, _EXAMPLES, "test_rows"),
+    "rating_forest_tuned": Task(training.rating_forest_tuned, _EXAMPLES, ("n_features",), "test_rows"),
+    "title_synonyms": Task(summaries.title_synonyms, ("product_processed",), ("probe_words",)),
+    "rating_forest": Task(training.rating_forest, _EXAMPLES, ("n_features",), "test_rows"),
     "product_rating_stats": Task(summaries.product_rating_stats, ("products", "reviews")),
     "also_viewed_stats": Task(summaries.also_viewed_stats, ("products",)),
     "imputation_stats": Task(summaries.imputation_stats, ("products",)),
@@ -40,7 +42,14 @@ TASKS = {
 }
 
 
-def run_all(spark: SparkSession, locations: Mapping[str, str], output_dir: str, parallelism: int = 4) -> DataFrame:
+def run_all(
+    spark: SparkSession,
+    locations: Mapping[str, str],
+    output_dir: str,
+    probe_words: Sequence[str] = summaries.PROBE_WORDS,
+    n_features: int = N_FEATURES,
+    parallelism: int = 4,
+) -> DataFrame:
     """Run every job that has no saved result yet; return each ``task``, ``count_total`` and ``result_json``.
 
     ``locations`` maps the five input names to their paths. A job's result appears in one step, as its last
@@ -50,11 +59,12 @@ def run_all(spark: SparkSession, locations: Mapping[str, str], output_dir: str,
     pending = [task for name, task in TASKS.items() if not files.exists(spark, result_path(output_dir, name))]
     needed = {name for task in pending for name in task.inputs}
     tables = {name: load_checked(spark, locations[name], name) for name in needed}
-    _claim(spark, output_dir, locations)
+    options = {"probe_words": list(probe_words), "n_features": n_features}
+    _claim(spark, output_dir, locations | options)
     logger.info("%d of %d jobs are still to run", len(pending), len(TASKS))
 
     def run(task: Task) -> None:
-        task.run(*[tables[name] for name in task.inputs], output_dir)
+        task.run(*[tables[name] for name in task.inputs], output_dir, **{name: options[name] for name in task.options})
 
     concurrently(spark, run, pending, parallelism)
     rows = []
@@ -65,10 +75,10 @@ def run_all(spark: SparkSession, locations: Mapping[str, str], output_dir: str,
     return small_table(spark, rows, "task string, count_total bigint, result_json string")
 
 
-def _claim(spark: SparkSession, output_dir: str, locations: dict[str, str]) -> None:
-    """Tie the folder to these inputs, so that results from other inputs cannot pass for finished jobs."""
+def _claim(spark: SparkSession, output_dir: str, inputs: dict) -> None:
+    """Tie the folder to these inputs and options, so that other results cannot pass for finished jobs."""
     path = files.join(output_dir, "_inputs.json")
     if not files.exists(spark, path):
-        write_json(spark, path, locations)
-    elif read_json(spark, path) != locations:
-        raise ValueError(f"{output_dir} holds results from other inputs; choose a new folder")
+        write_json(spark, path, inputs)
+    elif read_json(spark, path) != inputs:
+        raise ValueError(f"{output_dir} holds results from other inputs or options; choose a new folder")

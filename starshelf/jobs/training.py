@@ -2,37 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.analytics.history import TEST_PERIOD_START, ratings_in_context, timed_ratings, with_prior_ratings
+from starshelf.concurrency import concurrently
 from starshelf.functions.missing import without_nans
 from starshelf.models import forest, review_forest
-from starshelf.models.examples import LABEL, both_sets, training_set, usable
-from starshelf.models.fills import Fills
+from starshelf.models.categories import N_COMPONENTS
+from starshelf.models.examples import LABEL, N_FEATURES, both_sets, training_set, usable
+from starshelf.models.fills import UNKNOWN_TITLE, Fills
+from starshelf.models.words import SkipGram
+from starshelf.operators.priors import with_priors
+from starshelf.operators.ranking import numbered
 from starshelf.operators.skew import skew_join
 from starshelf.sources.outputs import output_model, output_table
 from starshelf.sources.reports import save_result
 from starshelf.sources.schemas import EXAMPLES
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, supersede
+from starshelf.sources.tables import small_table
 
 
-def rating_forest(train: DataFrame, test: DataFrame, output_dir: str) -> DataFrame:
+def rating_forest(train: DataFrame, test: DataFrame, output_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Fit a forest, and save its test error next to that of predicting the mean training label."""
-    with training_set(train) as training:
-        fitted = forest.fit_forest(training)
-    errors = forest.evaluate(forest.score(usable(test), fitted), training.mean_label)
-    return save_result(errors.select(_count(training.count, "train_rows"), "*"), output_dir, "rating_forest")
+    return save_result(_forest_errors(train, test, n_features), output_dir, "rating_forest")
 
 
 def rating_forest_tuned(
-    train: DataFrame, test: DataFrame, output_dir: str, depths: Sequence[int] = forest.CANDIDATE_DEPTHS
+    train: DataFrame,
+    test: DataFrame,
+    output_dir: str,
+    depths: Sequence[int] = forest.CANDIDATE_DEPTHS,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Choose a depth on a validation split, test that very forest, and save all errors."""
-    with training_set(train) as training:
+    with training_set(train, n_features) as training:
         choice = forest.choose_depth(training, depths)
-    errors = forest.evaluate(forest.score(usable(test), choice.forest), training.mean_label).select(
+    errors = forest.evaluate(forest.score(usable(test, n_features), choice.forest), training.mean_label).select(
         _count(training.count, "usable_rows"),
         _count(choice.validation_rows, "valid_rows"),
         "test_rows",
@@ -44,9 +51,9 @@ def rating_forest_tuned(
     return save_result(errors, output_dir, "rating_forest_tuned")
 
 
-def train_and_save_forest(train: DataFrame, output_dir: str) -> forest.Forest:
+def train_and_save_forest(train: DataFrame, output_dir: str, n_features: int = N_FEATURES) -> forest.Forest:
     """Fit a forest, save it as the model ``forest``, and return the saved copy; None without usable examples."""
-    with training_set(train) as training:
+    with training_set(train, n_features) as training:
         fitted = forest.fit_forest(training)
     if fitted is None:
         return None
@@ -57,12 +64,14 @@ def train_and_save_forest(train: DataFrame, output_dir: str) -> forest.Forest:
 def load_forest(spark: SparkSession, output_dir: str) -> forest.Forest:
     """The forest that was saved last, or None."""
     stored = output_model(spark, output_dir, "forest")
-    return stored.load(RandomForestRegressionModel.load) if stored.exists() else None
+    return stored.load(PipelineModel.load) if stored.exists() else None
 
 
-def store_predictions(examples: DataFrame, model: forest.Forest, output_dir: str) -> DataFrame:
+def store_predictions(
+    examples: DataFrame, model: forest.Forest, output_dir: str, n_features: int = N_FEATURES
+) -> DataFrame:
     """Score every example, replace the table ``predictions``, and return it."""
-    scored = forest.score(without_nans(examples), model).drop("features")
+    scored = forest.score(without_nans(examples), model, n_features).drop("features")
     return output_table(examples.sparkSession, output_dir, "predictions").replace(scored)
 
 
@@ -74,12 +83,12 @@ def rating_model_from_reviews(
     Stores the tables ``train_features`` and ``test_features``, and the whole pipeline as ``rating_model``.
     """
     spark = reviews.sparkSession
-    rows = ratings_in_context(reviews, review_forest.product_facts(products))
+    rows = ratings_in_context(reviews, review_forest.product_facts(products).drop("title"))
     train, test = _store_by_period(rows, rows.columns, test_from, output_dir, "train_features", "test_features")
     n_train, mean_rating = train.agg(F.count("*"), F.avg(LABEL)).first()
     predictions = test.withColumn("prediction", F.lit(None))
     if n_train:
-        model = review_forest.fit_review_forest(train, n_train, mean_rating, Fills.fit(products, approx=True))
+        model = review_forest.fit_review_forest(train, mean_rating, Fills.fit(products, approx=True))
         output_model(spark, output_dir, "rating_model").save(model)
         predictions = model.transform(test)
     errors = forest.evaluate(predictions, mean_rating).select(_count(n_train, "train_rows"), "*")
@@ -94,19 +103,60 @@ def assemble_examples(
     An example is a rated review. Its 20 features are the earlier ratings of its product and reviewer (4),
     the product's price, rank and also-viewed list (4), its title vector (8) and its category components (4).
     """
-    ratings = materialize(timed_ratings(reviews, products.select("asin")))
-    mean_rating = ratings.where(F.col("unix_review_time") < test_from).agg(F.avg(LABEL)).first()[0]
+    ratings, mean_rating = _numbered_ratings(products, reviews, test_from)
+    facts = materialize(review_forest.product_facts(products))
+    described = review_forest.with_descriptors(facts, review_forest.N_TITLE_FEATURES, review_forest.N_CATEGORY_FEATURES)
     # The wide product columns join last, so that they are shuffled once per product and not per review.
-    described = review_forest.with_descriptors(review_forest.product_facts(products), products)
     rows = skew_join(with_prior_ratings(ratings), described, "asin", keys_from=ratings)
-    features = review_forest.feature_array(mean_rating, Fills.fit(products, approx=True))
-    examples = rows.withColumns({"row_id": F.monotonically_increasing_id(), "features": features})
+    examples = rows.withColumn("features", review_forest.feature_array(mean_rating, Fills.fit(products, approx=True)))
     train, test = _store_by_period(
         examples, EXAMPLES.names, test_from, output_dir, "ml_features_train", "ml_features_test"
     )
     return both_sets(train, test)
 
 
+def compare_feature_sets(
+    products: DataFrame, reviews: DataFrame, output_dir: str, test_from: float = TEST_PERIOD_START
+) -> DataFrame:
+    """Save the test error of a forest on each group of features, and on all of them.
+
+    The groups are the product's earlier ``ratings``, its ``catalog`` facts, its ``title`` vector and its
+    ``category`` components. Forests learn from the reviews before ``test_from`` and are tested on the others.
+    """
+    ratings, mean_rating = _numbered_ratings(products, reviews, test_from)
+    facts = materialize(review_forest.product_facts(products).fillna({"title": UNKNOWN_TITLE}))
+    described = review_forest.with_descriptors(facts, SkipGram.size, N_COMPONENTS)
+    with_history = with_priors(ratings, "unix_review_time", LABEL, product="asin")
+    rows = supersede(ratings, skew_join(with_history, described, "asin", keys_from=ratings))
+    sets = review_forest.feature_sets(mean_rating, Fills.fit(products))
+    is_early = F.col("unix_review_time") < test_from
+
+    def trial(name: str) -> tuple:
+        features, width = sets[name]
+        examples = rows.withColumn("features", features)
+        train, test = (examples.where(period).select(*EXAMPLES.names) for period in (is_early, ~is_early))
+        return name, width, *_forest_errors(train, test, width).first()
+
+    errors = "train_rows bigint, test_rows bigint, baseline_rmse double, test_rmse double"
+    columns = f"feature_set string, n_features int, {errors}"
+    results = small_table(rows.sparkSession, concurrently(rows.sparkSession, trial, sets, len(sets)), columns)
+    return save_result(results, output_dir, "feature_set_comparison")
+
+
+def _forest_errors(train: DataFrame, test: DataFrame, n_features: int) -> DataFrame:
+    with training_set(train, n_features) as training:
+        fitted = forest.fit_forest(training)
+    errors = forest.evaluate(forest.score(usable(test, n_features), fitted), training.mean_label)
+    return errors.select(_count(training.count, "train_rows"), "*")
+
+
+def _numbered_ratings(products: DataFrame, reviews: DataFrame, test_from: float) -> tuple[DataFrame, float | None]:
+    """The timed ratings, stored with a ``row_id`` that no partitioning changes, and their mean before the test."""
+    timed = materialize(timed_ratings(reviews, products.select("asin")))
+    ratings = supersede(timed, numbered(timed, "row_id"))
+    return ratings, ratings.where(F.col("unix_review_time") < test_from).agg(F.avg(LABEL)).first()[0]
+
+
 def _store_by_period(
     rows: DataFrame, columns: Sequence[str], test_from: float, output_dir: str, train_name: str, test_name: str
 ) -> tuple[DataFrame, DataFrame]:

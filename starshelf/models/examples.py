@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -55,11 +55,18 @@ def both_sets(train: DataFrame, test: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached usable examples, their number and their mean label."""
+    """Usable examples, their number, and the mean and range of their labels."""
 
     rows: DataFrame
     count: int
     mean_label: float | None
+    min_label: float | None
+    max_label: float | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TrainingSet":
+        """Measure the labels of usable examples."""
+        return cls(rows, *rows.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first())
 
 
 @contextmanager
@@ -69,9 +76,8 @@ def training_set(examples: DataFrame, n_features: int = N_FEATURES) -> Iterator[
     MLlib seeds its sampling per partition, so this is what makes a seed give the same model however the
     input is stored. It also spreads a small, single file over several cores.
     """
-    rows = usable(examples, n_features)
-    count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
-    partitions = partition_count(count, _MIN_ROWS_PER_PARTITION, _MAX_ROWS_PER_PARTITION, _NOMINAL_CORES)
-    arranged = rows.drop("features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    measured = TrainingSet.of(usable(examples, n_features))
+    partitions = partition_count(measured.count, _MIN_ROWS_PER_PARTITION, _MAX_ROWS_PER_PARTITION, _NOMINAL_CORES)
+    arranged = measured.rows.drop("features").repartition(partitions, "row_id").sortWithinPartitions("row_id")
     with persisted(arranged) as cached:
-        yield TrainingSet(cached, count, mean_label)
+        yield replace(measured, rows=cached)

@@ -1,11 +1,15 @@
 """Random regression forests that predict a rating: fit, choose a depth, score and explain.
 
+A forest is a standard MLlib pipeline of the trees and one SQL step, so plain Spark can load a saved one.
 With no usable example there is no model. Functions then return or accept None, and errors are null.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -21,34 +25,44 @@ from starshelf.sources.tables import small_table
 N_TREES = 20
 DEPTH = 5
 CANDIDATE_DEPTHS = (5, 7, 9, 12)
-# With fewer, a tree's bootstrap sample could be empty, and that tree would predict 0.
-_MIN_EXAMPLES_TO_RESAMPLE = 30
 
-Forest = RandomForestRegressionModel | None
+Forest = PipelineModel | None
 
 
-def regressor(n_examples: int, depth: int = DEPTH, seed: int = SEED) -> RandomForestRegressor:
-    """An unfitted forest for this many examples."""
-    return RandomForestRegressor(
+def fit_forest(training: TrainingSet, depth: int = DEPTH, seed: int = SEED) -> Forest:
+    """A forest of trees on bootstrap samples, whose predictions lie within the training labels.
+
+    MLlib's tree predicts 0 if its sample happens to be empty. The trees therefore learn the deviation from the
+    mean label, which the last step adds back.
+    """
+    if not training.count:
+        return None
+    regressor = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
+        predictionCol="deviation",
         numTrees=N_TREES,
         maxDepth=depth,
         seed=seed,
-        bootstrap=n_examples >= _MIN_EXAMPLES_TO_RESAMPLE,
         # Deep trees are costly to send out for every level, so each example remembers its node instead.
         cacheNodeIds=depth > DEPTH,
     )
+    fitted = regressor.fit(training.rows.withColumn(LABEL, F.col(LABEL) - training.mean_label))
+    rating = f"least(greatest(deviation + {training.mean_label!r}D, {training.min_label!r}D), {training.max_label!r}D)"
+    return PipelineModel([fitted, SQLTransformer(statement=f"SELECT *, {rating} AS prediction FROM __THIS__")])
 
 
-def fit_forest(training: TrainingSet, depth: int = DEPTH, seed: int = SEED) -> Forest:
-    """A forest fitted on the whole training set."""
-    return regressor(training.count, depth, seed).fit(training.rows) if training.count else None
+def trees_of(forest: PipelineModel) -> RandomForestRegressionModel:
+    """The trees of a forest, or of a longer pipeline that ends in one."""
+    return forest.stages[-2]
+
 
+def score(examples: DataFrame, forest: Forest, n_features: int = N_FEATURES) -> DataFrame:
+    """Add ``scored`` (the features are complete) and ``prediction``. Works on streams, and needs no label.
 
-def score(examples: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``scored`` (the features are complete) and ``prediction``. Works on streams, and needs no label."""
-    n_features = forest.numFeatures if forest else N_FEATURES
+    A forest knows its number of features, so ``n_features`` matters only without one.
+    """
+    n_features = trees_of(forest).numFeatures if forest else n_features
     marked = examples.withColumn("scored", is_complete("features", n_features))
     if forest is None:
         return marked.withColumn("prediction", F.lit(None).cast("double"))
@@ -89,13 +103,13 @@ def choose_depth(training: TrainingSet, depths: Sequence[int] = CANDIDATE_DEPTHS
     The winner, the shallower one on a tie, is returned as it was validated and is not refitted.
     """
     held_out = in_validation(seed=seed)
-    fitting, validation = training.rows.where(~held_out), training.rows.where(held_out)
-    validation_rows = validation.count()
-    if validation_rows in (0, training.count):
+    fitting, validation = TrainingSet.of(training.rows.where(~held_out)), training.rows.where(held_out)
+    validation_rows = training.count - fitting.count
+    if not validation_rows or not fitting.count:
         return DepthChoice(validation_rows, dict.fromkeys(depths), None, None)
 
     def trial(depth: int) -> tuple[float, int, Forest]:
-        forest = regressor(training.count - validation_rows, depth, seed).fit(fitting)
+        forest = fit_forest(fitting, depth, seed)
         return forest.transform(validation).agg(rmse(F.col("prediction"))).first()[0], depth, forest
 
     trials = concurrently(training.rows.sparkSession, trial, depths)
@@ -103,12 +117,29 @@ def choose_depth(training: TrainingSet, depths: Sequence[int] = CANDIDATE_DEPTHS
     return DepthChoice(validation_rows, {depth: error for error, depth, _ in trials}, depth, forest)
 
 
-def feature_importance(examples: DataFrame, forest: Forest) -> DataFrame:
+def feature_importance(examples: DataFrame, forest: Forest, n_features: int = N_FEATURES) -> DataFrame:
     """Per feature ``position``: its correlation with the label, and its share of the forest's error reduction."""
-    shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * N_FEATURES
+    reductions = _error_reductions(trees_of(forest)) if forest else np.zeros(n_features)
+    shares = (reductions / (reductions.sum() or 1)).tolist()
     values = usable(examples, len(shares)).select(LABEL, F.posexplode("features").alias("position", "value"))
     correlations = correlation(values, "value", LABEL, ["position"])
     importances = small_table(examples.sparkSession, enumerate(shares), "position int, importance double")
     return importances.join(correlations, "position", "left").select(
         "position", F.col("correlation").alias("label_correlation"), "importance"
     )
+
+
+def _error_reductions(trees: RandomForestRegressionModel) -> np.ndarray:
+    """Per feature, the squared error that its splits remove in all trees together.
+
+    MLlib's own importances give every tree the same weight, however little it explains.
+    """
+    reductions = np.zeros(trees.numFeatures)
+    # The Python model does not expose its nodes.
+    nodes = [tree.rootNode() for tree in trees._java_obj.trees()]
+    while nodes:
+        node = nodes.pop()
+        if node.numDescendants():
+            reductions[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            nodes += [node.leftChild(), node.rightChild()]
+    return reductions

@@ -1,7 +1,8 @@
 """Turn raw reviews and products into examples, and fit a rating forest together with its feature steps."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +10,16 @@ from starshelf.analytics.categories import with_first_rank
 from starshelf.analytics.links import with_also_viewed
 from starshelf.functions.catalog import top_category
 from starshelf.functions.missing import nan_to_null
-from starshelf.models.categories import CategoryEncoder
-from starshelf.models.examples import VECTOR
+from starshelf.models.categories import N_COMPONENTS, CategoryEncoder
+from starshelf.models.examples import LABEL, VECTOR, training_set
 from starshelf.models.fills import Fills
-from starshelf.models.forest import regressor
-from starshelf.models.words import SkipGram, embed_titles, fit_word_vectors
+from starshelf.models.forest import fit_forest
+from starshelf.models.words import SkipGram, fit_word_vectors, with_title_vectors
 
 # A mean of few ratings is pulled toward the overall mean, as if this many average ratings came first.
 SHRINKAGE = 3
 # Stands for a missing rank, count or price. Real ones are never negative, so a tree can split it off.
 ABSENT = -1
-# The forest tells this many categories apart; rarer and unseen ones share one more level.
-N_CATEGORY_LEVELS = 63
 
 N_TITLE_FEATURES = 8
 N_CATEGORY_FEATURES = 4
@@ -32,6 +31,7 @@ def product_facts(products: DataFrame) -> DataFrame:
         "asin",
         nan_to_null("price").alias("price"),
         top_category().alias("category"),
+        "title",
         "best_sales_rank",
         "count_also_viewed",
         "mean_price_also_viewed",
@@ -60,37 +60,56 @@ def numeric_features(mean_rating: float | None, fills: Fills) -> dict[str, str]:
     }
 
 
-def fit_review_forest(train: DataFrame, n_rows: int, mean_rating: float, fills: Fills) -> PipelineModel:
-    """A standard MLlib pipeline from unfilled example rows to a ``prediction``. Plain Spark can load it."""
-    numbers = numeric_features(mean_rating, fills)
+def fit_review_forest(train: DataFrame, mean_rating: float, fills: Fills) -> PipelineModel:
+    """A standard MLlib pipeline from unfilled example rows to a ``prediction``. Plain Spark can load it.
+
+    Every training category has a number of its own, its rank by frequency. Null and unseen ones share the next.
+    """
+    # Adding 0 makes a plain number of the level. As a nominal feature, it would need a bin for every value.
+    numbers = numeric_features(mean_rating, fills) | {"category_rank": "category_level + 0"}
     selected = ", ".join(f"{sql} AS {name}" for name, sql in numbers.items())
-    counted = train.dropna(subset="category").groupBy("category").count()
-    commonest = counted.orderBy(F.desc("count"), "category").take(N_CATEGORY_LEVELS)
-    levels = [row["category"] for row in commonest] or [""]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+    levels = CategoryEncoder.fit(train, n_components=0).categories or [""]
+    steps = [
         StringIndexerModel.from_labels(levels, "category", "category_level", handleInvalid="keep"),
-        VectorAssembler(inputCols=[*numbers, "category_level"], outputCol=VECTOR),
-        regressor(n_rows).setMaxBins(N_CATEGORY_LEVELS + 1),
+        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+        VectorAssembler(inputCols=list(numbers), outputCol=VECTOR),
     ]
-    return Pipeline(stages=stages).fit(train)
+    # Reviews that agree in these columns are the same example, so their order does not matter.
+    row_id = F.xxhash64("reviewer_id", "asin", "unix_review_time", LABEL).alias("row_id")
+    examples = PipelineModel(steps).transform(train).select(row_id, vector_to_array(VECTOR).alias("features"), LABEL)
+    with training_set(examples, len(numbers)) as training:
+        return PipelineModel([*steps, *fit_forest(training).stages])
 
 
-def with_descriptors(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``descriptor``: the product's title vector followed by its category's principal components."""
-    word_vectors = fit_word_vectors(products, SkipGram(size=N_TITLE_FEATURES))
-    titles = embed_titles(products, word_vectors, N_TITLE_FEATURES)
-    encoder = CategoryEncoder.fit(facts, n_components=N_CATEGORY_FEATURES)
+def with_descriptors(facts: DataFrame, title_size: int, category_size: int) -> DataFrame:
+    """Turn ``title`` and ``category`` into ``title_vector`` and ``category_pca``, padded with zeros to these sizes."""
+    encoder = CategoryEncoder.fit(facts, n_components=category_size)
+    word_vectors = fit_word_vectors(facts, SkipGram(size=title_size))
+    described = encoder.transform(with_title_vectors(facts, word_vectors, title_size))
 
     def padded(name: str, size: int) -> Column:
         zeros = F.lit([0.0] * size)
-        return F.coalesce(F.slice(F.concat(name, zeros), 1, size), zeros)
+        return F.coalesce(F.slice(F.concat(name, zeros), 1, size), zeros).alias(name)
 
-    descriptor = F.concat(padded("title_vector", N_TITLE_FEATURES), padded("category_pca", N_CATEGORY_FEATURES))
-    return encoder.transform(facts).join(titles, "asin").select(*facts.columns, descriptor.alias("descriptor"))
+    vectors = padded("title_vector", title_size), padded("category_pca", category_size)
+    return described.select(*facts.drop("title", "category").columns, *vectors)
 
 
 def feature_array(mean_rating: float | None, fills: Fills) -> Column:
-    """The 20 features of a row with product facts, prior ratings and a descriptor."""
+    """The 20 features of a row with product facts, prior ratings and descriptors."""
     numbers = [F.expr(sql).cast("double") for sql in numeric_features(mean_rating, fills).values()]
-    return F.concat(F.array(*numbers), "descriptor")
+    return F.concat(F.array(*numbers), "title_vector", "category_pca")
+
+
+def feature_sets(mean_rating: float | None, fills: Fills) -> dict[str, tuple[Column, int]]:
+    """Groups of features to compare, and all of them together, each as an array with its width."""
+    numbers = {name: F.expr(sql).cast("double") for name, sql in numeric_features(mean_rating, fills).items()}
+    from_catalog = [number for name, number in numbers.items() if name.startswith("filled_")]
+    sets = {
+        "ratings": (F.array(numbers["product_ratings"], F.coalesce("product_prior_mean", F.lit(mean_rating or 0))), 2),
+        "catalog": (F.array(*from_catalog), len(from_catalog)),
+        "title": (F.col("title_vector"), SkipGram.size),
+        "category": (F.col("category_pca"), N_COMPONENTS),
+    }
+    arrays, widths = zip(*sets.values())
+    return sets | {"all": (F.concat(*arrays), sum(widths))}

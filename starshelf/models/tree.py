@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.models import SEED
-from starshelf.models.examples import LABEL, VECTOR, training_set, usable
+from starshelf.models.examples import LABEL, N_FEATURES, VECTOR, training_set, usable
 from starshelf.models.forest import DEPTH
 from starshelf.sources.tables import small_table
 
 _LEAF_SCHEMA = "leaf int, rule string, train_rows bigint, prediction double"
 
 
-def tree_leaves(train: DataFrame, test: DataFrame, depth: int = DEPTH, seed: int = SEED) -> DataFrame:
+def tree_leaves(
+    train: DataFrame, test: DataFrame, depth: int = DEPTH, seed: int = SEED, n_features: int = N_FEATURES
+) -> DataFrame:
     """Fit a tree and list its leaves, each with its rule, its training mean and its error on the test set."""
     spark = train.sparkSession
-    with training_set(train) as training:
+    with training_set(train, n_features) as training:
         if not training.count:
             return small_table(spark, [], f"{_LEAF_SCHEMA}, test_rows bigint, test_squared_error double")
         learner = DecisionTreeRegressor(featuresCol=VECTOR, labelCol=LABEL, maxDepth=depth, seed=seed)
@@ -27,7 +29,7 @@ def tree_leaves(train: DataFrame, test: DataFrame, depth: int = DEPTH, seed: int
     leaves = small_table(spark, [(number, *leaf) for number, leaf in enumerate(leaf_rules(tree))], _LEAF_SCHEMA)
     error = F.col("prediction") - F.col(LABEL)
     errors = (
-        tree.transform(usable(test))
+        tree.transform(usable(test, n_features))
         .groupBy(F.col("leaf").cast("int").alias("leaf"))
         .agg(F.count("*").alias("test_rows"), F.sum(error * error).alias("test_squared_error"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starshelf.operators.running import running_totals
 
 _TIE_SLICE_CHARACTERS = 3
+_NUMBERING_SLICES = 2**16
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -23,6 +24,14 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked.select(column, "count", (F.col("_values_before") + 1).alias("rank"))
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Add a unique number from 0 that follows from the rows alone. Equal rows get consecutive ones."""
+    row = F.struct(*df.columns)
+    slices = [F.pmod(F.xxhash64(row), F.lit(_NUMBERING_SLICES))]
+    counted = running_totals(df.withColumn("_rows", F.lit(1)), [], row, slices, ["_rows"])
+    return counted.select(*df.columns, F.col("_rows_before").alias(name))
+
+
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 

@@ -1,10 +1,13 @@
 """Queries that train, test and explain rating models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.jobs import suite, training
+from starshelf.jobs.summaries import PROBE_WORDS
 from starshelf.models import forest
-from starshelf.models.examples import both_sets, split_sides, training_set
+from starshelf.models.examples import N_FEATURES, both_sets, split_sides, training_set
 from starshelf.models.tree import tree_leaves
 from starshelf.operators.profiling import vector_summary
 from starshelf.sources.scratch import output_or_scratch
@@ -16,33 +19,41 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_sides(load(spark, data_dir, "ml_features_train"))
 
 
-def rating_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rating_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """Fit a forest on ready-made features, and save its test error."""
-    return training.rating_forest(*_examples(spark, data_dir), output_or_scratch(spark, output_dir))
+    return training.rating_forest(*_examples(spark, data_dir), output_or_scratch(spark, output_dir), n_features)
 
 
-def rating_forest_tuned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rating_forest_tuned(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """Choose the forest's depth on a validation split, and save the validation and test errors."""
-    return training.rating_forest_tuned(*_examples(spark, data_dir), output_or_scratch(spark, output_dir))
+    output_dir = output_or_scratch(spark, output_dir)
+    return training.rating_forest_tuned(*_examples(spark, data_dir), output_dir, n_features=n_features)
 
 
-def rating_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rating_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """Save a forest, and store what the saved copy predicts for every test example."""
     train, test = _examples(spark, data_dir)
     output_dir = output_or_scratch(spark, output_dir)
-    return training.store_predictions(test, training.train_and_save_forest(train, output_dir), output_dir)
+    model = training.train_and_save_forest(train, output_dir, n_features)
+    return training.store_predictions(test, model, output_dir, n_features)
 
 
-def rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_tree(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """The rules of a single regression tree, with each leaf's prediction and test error."""
-    return tree_leaves(*_examples(spark, data_dir))
+    return tree_leaves(*_examples(spark, data_dir), n_features=n_features)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """How much the forest relies on each feature, beside the feature's correlation with the label."""
     train = load(spark, data_dir, "ml_features_train")
-    with training_set(train) as examples:
-        return forest.feature_importance(train, forest.fit_forest(examples))
+    with training_set(train, n_features) as examples:
+        return forest.feature_importance(train, forest.fit_forest(examples), n_features)
 
 
 def feature_vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +73,22 @@ def rating_model_from_reviews(spark: SparkSession, data_dir: str, output_dir: st
     return training.rating_model_from_reviews(products, reviews, output_or_scratch(spark, output_dir))
 
 
-def run_all_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_set_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which engineered features predict ratings: the test error of a forest on each group, and on all."""
+    products, reviews = load_products_and_reviews(spark, data_dir)
+    return training.compare_feature_sets(products, reviews, output_or_scratch(spark, output_dir))
+
+
+def run_all_tasks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    probe_words: Sequence[str] = PROBE_WORDS,
+    n_features: int = N_FEATURES,
+) -> DataFrame:
     """Run, or resume, the six feature jobs and the two forest jobs."""
     locations = {name: table_path(data_dir, name) for name in suite.INPUTS}
-    return suite.run_all(spark, locations, output_or_scratch(spark, output_dir))
+    return suite.run_all(spark, locations, output_or_scratch(spark, output_dir), probe_words, n_features)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starshelf.jobs.training import load_forest, train_and_save_forest
+from starshelf.models.examples import N_FEATURES
 from starshelf.models.forest import score
 from starshelf.sources import files
 from starshelf.streaming.runner import start
 
 
 def start_scoring(
-    examples: DataFrame, train: DataFrame, output_dir: str, interval: str | None = None
+    examples: DataFrame, train: DataFrame, output_dir: str, interval: str | None = None, n_features: int = N_FEATURES
 ) -> StreamingQuery:
     """Append a prediction per example to the table ``predictions``, exactly once.
 
     ``train`` is read only while no forest has been saved, so a restart goes on with the same model.
     """
-    forest = load_forest(examples.sparkSession, output_dir) or train_and_save_forest(train, output_dir)
-    predictions = score(examples, forest).select("row_id", "scored", "prediction")
+    forest = load_forest(examples.sparkSession, output_dir) or train_and_save_forest(train, output_dir, n_features)
+    predictions = score(examples, forest, n_features).select("row_id", "scored", "prediction")
     return start(predictions.writeStream.format("parquet").option("path", _location(output_dir)), output_dir, interval)
 
 

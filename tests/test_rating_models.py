@@ -10,13 +10,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from starshelf.analytics.history import ratings_in_context
 from starshelf.jobs import suite, training
-from starshelf.models import forest
-from starshelf.models.examples import split_sides, usable
+from starshelf.models import forest, review_forest
+from starshelf.models.examples import VECTOR, split_sides, training_set, usable
+from starshelf.models.fills import Fills
 from starshelf.models.tree import tree_leaves
 from starshelf.plans import models, ratings
 from starshelf.sources.outputs import output_model, output_table
-from starshelf.sources.tables import load, load_checked
+from starshelf.sources.tables import load, load_checked, load_products_and_reviews
 from tests.compare import assert_rows
 from tests.samples import UNUSABLE_EXAMPLES, examples, table
 
@@ -124,6 +126,36 @@ def test_predictions_from_very_few_examples_stay_within_their_labels(spark, tmp_
     assert training.rating_forest(rows, rows, tmp_path).first()["test_rmse"] == 0.0
 
 
+@pytest.mark.parametrize("n_examples", [2, 29, 30])
+def test_every_size_is_bootstrapped_and_predicts_within_the_labels(spark, n_examples):
+    labelled = [{**row, "overall": 4.0 + row["row_id"] % 2} for row in examples(n_examples, seed=0)]
+    with training_set(example_table(spark, labelled)) as rows:
+        fitted = forest.fit_forest(rows)
+    assert forest.trees_of(fitted).getBootstrap()
+    assert all(4 < row.prediction < 5 for row in forest.score(example_table(spark, examples(50, 1)), fitted).collect())
+
+
+def test_feature_vectors_of_another_width(spark, tmp_path):
+    wider = F.concat("features", F.slice("features", 1, 10))
+    train, test = (example_table(spark, examples(300, seed)).withColumn("features", wider) for seed in (0, 1))
+    result = training.rating_forest(train, test, tmp_path, n_features=30).first()
+    assert result[:2] == (300, 300) and result["test_rmse"] < result["baseline_rmse"]
+    assert training.rating_forest_tuned(train, test, tmp_path, [3], n_features=30).first()["usable_rows"] == 300
+
+
+def test_importance_pools_the_gains_of_all_trees(spark, tmp_path):
+    rows = example_table(spark, examples(300, seed=0))
+    with training_set(rows) as arranged:
+        fitted = forest.fit_forest(arranged)
+    forest.trees_of(fitted).save(str(tmp_path / "trees"))
+    splits = spark.read.parquet(str(tmp_path / "trees" / "data")).select("nodeData.*").where("leftChild >= 0")
+    gains = np.zeros(20)
+    for node in splits.collect():
+        gains[node["split"].featureIndex] += node.gain * node.impurityStats[0]
+    found = [row.importance for row in sorted(forest.feature_importance(rows, fitted).collect())]
+    assert found == pytest.approx(gains / gains.sum())
+
+
 def test_importance_follows_the_strongest_feature(spark, data_dir):
     features, labels = arrays(spark, data_dir, "ml_features_train")
     rows = sorted(models.forest_feature_importance(spark, data_dir).collect())
@@ -176,15 +208,50 @@ def test_assembled_examples_feed_the_forest(spark, data_folders, tmp_path, folde
     assert result["test_rmse"] <= max_ratio * result["baseline_rmse"]
 
 
+def test_each_of_many_categories_has_a_feature_value_of_its_own(spark):
+    products = table(spark, "products", [{"asin": f"P{n}", "categories": [[f"C{n}"]]} for n in range(100)])
+    reviews = [{"asin": f"P{n}", "overall": 1.0 + n % 5, "unix_review_time": 0.0} for n in range(100)]
+    train = ratings_in_context(table(spark, "reviews", reviews), review_forest.product_facts(products))
+    model = review_forest.fit_review_forest(train, 3.0, Fills(None, None))
+    assert len({row[VECTOR][-1] for row in model.transform(train).collect()}) == 100
+
+
+def test_ids_and_models_from_reviews_do_not_depend_on_the_layout(spark, data_dir, tmp_path):
+    def outcome(n_partitions):
+        session, out = spark.newSession(), tmp_path / str(n_partitions)
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        products, reviews = load_products_and_reviews(session, data_dir)
+        reviews = reviews.repartition(n_partitions)
+        assembled = training.assemble_examples(products, reviews, out)
+        ids = assembled.select("row_id", "overall", F.slice("features", 1, 4)).collect()
+        return sorted(ids), training.rating_model_from_reviews(products, reviews, out).first()["test_rmse"]
+
+    (ids, error), (other_ids, other_error) = outcome(2), outcome(5)
+    assert ids == other_ids and [row.row_id for row in ids] == list(range(len(ids)))
+    assert error == pytest.approx(other_error, rel=1e-9)
+
+
+def test_feature_sets_are_compared_on_the_same_reviews(spark, data_folders, data_dir, tmp_path):
+    rows = models.feature_set_comparison(spark, data_dir, tmp_path).collect()
+    assert [row[:2] for row in rows] == [("ratings", 2), ("catalog", 4), ("title", 16), ("category", 15), ("all", 37)]
+    assert {row.train_rows + row.test_rows for row in rows} == {ratings.review_feature_table(spark, data_dir).count()}
+    assert all(row.test_rmse <= 0.97 * row.baseline_rmse for row in (rows[0], rows[-1]))
+    assert json.loads((tmp_path / "feature_set_comparison.json").read_text()) == [row.asDict() for row in rows]
+    for folder, test_rows in (("empty", 0), ("bare", 1)):
+        results = models.feature_set_comparison(spark, data_folders[folder]).collect()
+        assert [row[2:] for row in results] == [(0, test_rows, None, None)] * 5
+
+
 def test_the_suite_resumes_with_only_the_unfinished_job(spark, data_folders, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*_, **options):
         raise RuntimeError("stopped")
 
     def run_with_failing(names):
         with monkeypatch.context() as patch:
             for name in names:
                 patch.setitem(suite.TASKS, name, replace(suite.TASKS[name], run=fail))
-            return models.run_all_tasks(spark, data_folders["sf0.001"], tmp_path).collect()
+            return models.run_all_tasks(spark, data_folders["sf0.001"], tmp_path, ["kettle"]).collect()
 
     with pytest.raises(RuntimeError, match="stopped"):
         run_with_failing(["title_synonyms"])
@@ -193,5 +260,7 @@ def test_the_suite_resumes_with_only_the_unfinished_job(spark, data_folders, tmp
     totals = {row["task"]: row["count_total"] for row in rows}
     assert totals.keys() == suite.TASKS.keys() and all(json.loads(row["result_json"]) for row in rows)
     assert (totals["imputation_stats"], totals["title_synonyms"]) == (120, 400)
-    with pytest.raises(ValueError, match="other inputs"):
-        models.run_all_tasks(spark, data_folders["sf0.01"], tmp_path)
+    assert {row["word"] for row in json.loads((tmp_path / "title_synonyms.json").read_text())} == {"kettle"}
+    for folder, probe_words in (("sf0.01", ["kettle"]), ("sf0.001", ["rice"])):
+        with pytest.raises(ValueError, match="other inputs"):
+            models.run_all_tasks(spark, data_folders[folder], tmp_path, probe_words)
