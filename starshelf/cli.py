@@ -19,6 +19,8 @@ from starshelf.streaming import catalog, reviewers, scoring
 from starshelf.streaming.ingest import start_review_ingest
 from starshelf.streaming.runner import FILES_PER_BATCH, stream_table
 
+_CRLF_HELP = "records end in a carriage return and a line feed"
+
 # Each job with the exports that it reads.
 _CSV_JOBS = {
     "ingest-reviews": (ingest.ingest_reviews, [REVIEW_EXPORT]),
@@ -59,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, exports) in _CSV_JOBS.items():
         _add_csv_job(_batch_command(commands, name, job), job, exports)
+    _add_inferred_ingest(_batch_command(commands, "ingest-csv", ingest.ingest_inferred))
     _add_suite(_batch_command(commands, "run-all", suite.run_all))
     _add_table_reader(_batch_command(commands, "table", StoredTable.read))
 
@@ -113,7 +116,20 @@ def _add_csv_job(command: argparse.ArgumentParser, job: Callable, exports: Seque
 def _add_suite(command: argparse.ArgumentParser) -> None:
     _add_table_options(command, suite.INPUTS)
     command.add_argument("output_dir")
-    command.set_defaults(run=lambda spark, args: suite.run_all(spark, vars(args), args.output_dir))
+    options = _add_keyword_options(command, suite.run_all)
+    command.set_defaults(run=lambda spark, args: suite.run_all(spark, vars(args), args.output_dir, **options(args)))
+
+
+def _add_inferred_ingest(command: argparse.ArgumentParser) -> None:
+    command.add_argument("csv_path", help="a file, folder or glob")
+    command.add_argument("output_dir")
+    command.add_argument("--name", default="records", help="of the stored table")
+    command.add_argument("--crlf", action="store_true", help=_CRLF_HELP)
+
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return ingest.ingest_inferred(spark, args.csv_path, args.output_dir, args.name, "\r\n" if args.crlf else "\n")
+
+    command.set_defaults(run=run)
 
 
 def _add_table_reader(command: argparse.ArgumentParser) -> None:
@@ -122,9 +138,15 @@ def _add_table_reader(command: argparse.ArgumentParser) -> None:
 
 
 def _add_query(command: argparse.ArgumentParser, query: Callable) -> None:
-    """Offer each parameter after ``(spark, data_dir)`` as an option, typed like its default."""
     command.add_argument("data_dir", help="a folder with one <table>.parquet per input")
-    options = {name: value.default for name, value in list(inspect.signature(query).parameters.items())[2:]}
+    options = _add_keyword_options(command, query)
+    command.set_defaults(run=lambda spark, args: query(spark, args.data_dir, **options(args)))
+
+
+def _add_keyword_options(command: argparse.ArgumentParser, function: Callable) -> Callable[[argparse.Namespace], dict]:
+    """Offer each parameter that has a default as an option of that type. Returns a reader of their values."""
+    parameters = inspect.signature(function).parameters.items()
+    options = {name: value.default for name, value in parameters if value.default is not value.empty}
     for name, default in options.items():
         if isinstance(default, bool):
             command.add_argument(_flag(name), action="store_true")
@@ -132,11 +154,7 @@ def _add_query(command: argparse.ArgumentParser, query: Callable) -> None:
             command.add_argument(_flag(name), nargs="+", type=type(default[0]), default=default)
         else:
             command.add_argument(_flag(name), type=str if default is None else type(default), default=default)
-
-    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        return query(spark, args.data_dir, **{name: getattr(args, name) for name in options})
-
-    command.set_defaults(run=run)
+    return lambda args: {name: getattr(args, name) for name in options}
 
 
 def _add_csv_stream(command: argparse.ArgumentParser) -> None:
@@ -167,7 +185,7 @@ def _add_table_options(command: argparse.ArgumentParser, names: Sequence[str]) -
 
 def _add_layout_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--camel-case", action="store_true", help="the header has names like salesRank")
-    command.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
+    command.add_argument("--crlf", action="store_true", help=_CRLF_HELP)
 
 
 def _as_laid_out(export: Export, args: argparse.Namespace) -> Export:

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from starshelf.analytics.records import faulty_records
 from starshelf.functions.numbers import parse_whole_number
 from starshelf.functions.reviews import helpful_votes, review_year, total_votes
+from starshelf.operators.inference import with_inferred_types
+from starshelf.operators.profiling import column_profile
 from starshelf.sources.csv_fields import read_fields
+from starshelf.sources.csv_tables import export_from_header
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT, Export
 from starshelf.sources.outputs import output_table
+from starshelf.sources.scratch import temporary_tables
 
 
 class ValidationError(ValueError):
@@ -51,6 +55,21 @@ def ingest_products(
     return _store(export.decode(read_fields(spark, csv_path, export)), "products", export, output_dir)
 
 
+def ingest_inferred(spark: SparkSession, csv_path: str, output_dir: str, name: str, line_end: str = "\n") -> DataFrame:
+    """Store CSV files that come without a schema as the table ``name``, and describe its columns.
+
+    Names come from the header. Each column is ``bigint``, ``double`` or ``string``, the narrowest type that holds
+    all of its values. Unsound records go to ``<name>_quarantine``. The files are parsed only once.
+    """
+    export = export_from_header(spark, csv_path, name, line_end)
+    with temporary_tables(spark) as materialize:
+        fields = materialize(read_fields(spark, csv_path, export))
+        quarantine_unsound(fields, export, output_dir)
+        typed = with_inferred_types(fields.where("sound").select(*export.columns))
+        stored = output_table(spark, output_dir, name).replace(typed.toDF(*export.header))
+    return column_profile(stored).select(F.lit(name).alias("source"), "*")
+
+
 def quarantine_unsound(fields: DataFrame, export: Export, output_dir: str) -> None:
     """Replace the export's quarantine table by the text of the unsound records."""
     table = output_table(fields.sparkSession, output_dir, f"{export.name}_quarantine")

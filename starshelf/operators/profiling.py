@@ -54,6 +54,34 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return columns.join(counts, "position", "left").drop("position").fillna(0)
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column of a table of texts and numbers: its place, type and counts, and its range and mean or its length."""
+    plain = without_nans(df.toDF(*[f"column_{position}" for position in range(len(df.columns))]))
+
+    def measures(position: int, name: str, stored_type: str) -> Column:
+        column, is_text = F.col(plain.columns[position]), stored_type == "string"
+        number = (F.lit(None) if is_text else column).cast("double")
+        chars = F.coalesce(F.sum(F.length(column)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
+        values = {
+            "column_name": F.lit(name),
+            "position": F.lit(position),
+            "stored_type": F.lit(stored_type),
+            "n_rows": F.count("*"),
+            "n_present": F.count(column),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
+            "mean_value": F.avg(number),
+            "text_chars": chars,
+        }
+        return F.struct(*[value.alias(label) for label, value in values.items()])
+
+    per_column = [measures(position, *described) for position, described in enumerate(df.dtypes)]
+    measured = plain.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    position = F.substring_index("column_name", "_", -1).cast("int").alias("position")
+    counted = measured.join(distinct_counts(plain).select(position, "n_distinct"), "position")
+    return counted.select(*measured.columns[:5], "n_distinct", *measured.columns[5:])
+
+
 def moments(name: str) -> list[Column]:
     """The aggregates ``mean_<name>`` and the sample ``variance_<name>``."""
     return [F.avg(name).alias(f"mean_{name}"), F.var_samp(name).alias(f"variance_{name}")]

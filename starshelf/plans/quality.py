@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.analytics import quality
+from starshelf.jobs import cleaning
 from starshelf.operators.profiling import distinct_counts, missing_counts
+from starshelf.sources.scratch import output_or_scratch
 from starshelf.sources.tables import load, load_products_and_reviews
 
 
@@ -41,6 +43,17 @@ def review_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_membership(reviews.select("reviewer_id", "asin", "review_time"), products)
 
 
+def review_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean reviews, set keyless, dangling, unrated and copied ones aside, and tell each one's outcome."""
+    judged = cleaning.clean_reviews(*load_products_and_reviews(spark, data_dir), output_or_scratch(spark, output_dir))
+    return judged.select("reviewer_id", "asin", "unix_review_time", "overall", "outcome")
+
+
+def catalog_link_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a catalogue whose related lists name only known products, and a record of the removed entries."""
+    return cleaning.repair_links(load(spark, data_dir, "products"), output_or_scratch(spark, output_dir))
+
+
 def _per_table(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     reviews, products = (
         profile(load(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")

@@ -49,3 +49,26 @@ WITH {LINK}
 SELECT reviewer_id, asin, review_time, coalesce(asin IN (SELECT asin FROM products), false) AS in_catalog,
        coalesce(asin IN (SELECT target FROM link), false) AS in_related
 FROM reviews"""
+
+REVIEW_CLEANING = f"""
+WITH {REVIEW}
+SELECT reviewer_id, asin, unix_review_time, overall,
+       CASE WHEN reviewer_id IS NULL OR asin IS NULL THEN 'missing_key'
+            WHEN asin NOT IN (SELECT asin FROM products) THEN 'unknown_product'
+            WHEN overall IS NULL THEN 'missing_rating'
+            WHEN row_number() OVER (PARTITION BY {", ".join(REVIEWS.names)}) = 1 THEN 'kept'
+            ELSE 'copy' END AS outcome
+FROM review"""
+
+CATALOG_LINK_REPAIR = """
+WITH listing AS (
+    SELECT asin, unnest(map_keys(related)) AS relation, unnest(map_values(related)) AS listed FROM products
+),
+entry AS (SELECT asin, relation, unnest(listed) AS target, generate_subscripts(listed, 1) AS place FROM listing),
+known AS (
+    SELECT asin, relation, list(target ORDER BY place) AS kept
+    FROM entry WHERE target IN (SELECT asin FROM products) GROUP BY asin, relation
+)
+SELECT asin, relation, CASE WHEN listed IS NOT NULL THEN coalesce(kept, []) END AS targets,
+       (coalesce(len(listed), 0) - coalesce(len(kept), 0))::INT AS n_removed
+FROM products LEFT JOIN listing USING (asin) LEFT JOIN known USING (asin, relation)"""

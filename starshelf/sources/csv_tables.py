@@ -15,8 +15,13 @@ def read_typed(spark: SparkSession, path: str, export: Export) -> DataFrame:
 
 def read_inferred(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The sound records of any CSV files with a header, each column typed by all of its values."""
+    export = export_from_header(spark, path, "csv", line_end)
+    return with_inferred_types(read_typed(spark, path, export)).toDF(*export.header)
+
+
+def export_from_header(spark: SparkSession, path: str, name: str, line_end: str = "\n") -> Export:
+    """The layout of CSV files that come without a schema: the first file's header, and text in every column."""
     header = read_header(spark, path, line_end)
-    # Numbered until the end, because a header's names may hold dots or clash with the reader's own columns.
+    # Columns are numbered, because a header's names may hold dots or clash with the reader's own columns.
     as_text = StructType([StructField(f"field_{n}", StringType()) for n in range(len(header))])
-    fields = read_typed(spark, path, Export("csv", as_text, tuple(header), line_end=line_end))
-    return with_inferred_types(fields).toDF(*header)
+    return Export(name, as_text, tuple(header), line_end=line_end)

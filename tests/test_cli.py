@@ -9,6 +9,7 @@ from starshelf.cli import main
 from starshelf.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
 from starshelf.sources.tables import table_path
 from tests import samples
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -49,3 +50,20 @@ def test_a_stream_and_its_table(run, data_folders, tmp_path):
     products = table_path(data_folders["awkward"], "products")
     run("stream", "product-ratings", tmp_path / "inbox", tmp_path / "out", "--products", products)
     assert " P7|" in run("table", tmp_path / "out" / "product_ratings")
+
+
+def test_files_without_a_schema_are_typed_stored_and_described(run, spark, tmp_path):
+    # The short record is made up to be unsound.
+    records = ["007,5,é,", "-7,5.0,5,N/A", "too,few", ",2e0,5.0,"]
+    path = samples.write_csv(tmp_path / "any.csv", ["n", "net.weight", "sound", "blank"], records)
+    run("ingest-csv", path, tmp_path / "out", "--name", "parts", "--export", tmp_path / "profile")
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "profile")),
+        [
+            ("parts", "n", 0, "bigint", 3, 2, 2, -7.0, 7.0, 0.0, None),
+            ("parts", "net.weight", 1, "double", 3, 3, 2, 2.0, 5.0, 4.0, None),
+            ("parts", "sound", 2, "string", 3, 3, 3, None, None, None, 5),
+            ("parts", "blank", 3, "string", 3, 0, 0, None, None, None, 0),
+        ],
+    )
+    assert "too,few" in run("table", tmp_path / "out" / "parts_quarantine")

@@ -18,6 +18,7 @@ SALTED = [
     "also_viewed_prices",
     "apply_fitted_features",
     "bias_adjusted_ratings",
+    "catalog_link_repair",
     "category_imputed_prices",
     "correlation_matrix",
     "csv_validation",
@@ -30,6 +31,7 @@ SALTED = [
     "related_edges",
     "related_neighbor_features",
     "related_pagerank",
+    "review_cleaning",
     "review_feature_table",
     "review_membership",
 ]
