@@ -5,18 +5,17 @@ and text are lower-cased first, and ASCII digits and signs become spaces.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from statistics import median
 
 import pyarrow as pa
 import regex
-import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.llm.batches import Kernel, bounded_pieces, utf8, with_computed
+from starshelf.llm.batches import Kernel, utf8, with_computed
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 512
@@ -32,6 +31,8 @@ _CHUNK_BYTES = 2048
 _PARAMETERS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5}
 # zstandard gives up on a block that gains little, and skips its last bytes. A tail that shrinks prevents both.
 _TAIL = bytes(32)
+# A text that repeats itself shrinks under any dictionary. Below this margin, its distinct words pick the language.
+_SECOND_LOOK_MARGIN = 0.05
 _SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _LETTER = regex.compile(r"\p{L}")
 
@@ -53,30 +54,20 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn each language from one excerpt each of at most ``sample_documents`` different texts.
 
-        Texts and excerpts are drawn by the hash of the text, so neither copies, ids nor the order of rows
-        matter. Rows with a null label or without a letter are passed over, and so are excerpts that read
-        like another language.
+        Each text draws a place in its language's sample by its hash, and the lowest hash takes the place. So
+        neither copies, ids nor the order of rows matter. Rows with a null label or without a letter are passed
+        over, and so are excerpts that read like another language.
         """
-
-        def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            drawn: dict[str, dict[int, bytes]] = defaultdict(dict)
-            for piece in (piece for batch in batches for piece in bounded_pieces(batch)):
-                for label, text in zip(piece["label"].to_pylist(), piece["text"].to_pylist()):
-                    if _has_letter(text):
-                        ticket = xxhash.xxh3_64_intdigest(text) >> 1
-                        start = ticket % max(1, len(text) - excerpt_bytes)
-                        drawn[label][ticket] = text[start : start + excerpt_bytes]
-                for label, excerpts in drawn.items():
-                    drawn[label] = dict(sorted(excerpts.items())[:sample_documents])
-            for label, excerpts in drawn.items():
-                columns = [[label] * len(excerpts), list(excerpts), list(excerpts.values())]
-                yield pa.record_batch(columns, ["label", "ticket", "excerpt"])
-
-        rows = labelled.select(F.col(label_column).cast("string").alias("label"), utf8(text_column).alias("text"))
-        candidates = rows.dropna().mapInArrow(draw, "label string, ticket bigint, excerpt binary").distinct()
-        place = F.row_number().over(Window.partitionBy("label").orderBy("ticket"))
+        text = utf8(text_column)
+        ticket = F.xxhash64(text)
+        start = F.pmod(F.xxhash64(ticket), F.greatest(F.length(text) - excerpt_bytes, F.lit(1))).cast("int")
+        label = F.col(label_column).cast("string")
+        candidates = labelled.where(label.isNotNull() & F.col(text_column).rlike(_LETTER.pattern)).select(
+            label.alias("label"), ticket.alias("ticket"), F.substring(text, start + 1, excerpt_bytes).alias("excerpt")
+        )
+        places = candidates.groupBy("label", F.pmod("ticket", F.lit(sample_documents)))
         most = MAX_MODEL_BYTES // excerpt_bytes
-        sample = candidates.withColumn("place", place).where(F.col("place") <= sample_documents).take(most + 1)
+        sample = places.agg(F.min_by("excerpt", "ticket").alias("excerpt")).take(most + 1)
         if len(sample) > most:
             raise ValueError(f"the dictionaries would exceed {MAX_MODEL_BYTES} bytes; draw a smaller sample")
         excerpts = defaultdict(list)
@@ -100,7 +91,9 @@ class LanguageModel:
             def verdict(text: bytes) -> tuple[str, float, bool]:
                 if not compressors or not _has_letter(text):
                     return UNDETERMINED, 0.0, True
-                language, margin = _smallest(_simplified(text), compressors)
+                language, margin = _smallest(words := _simplified(text), compressors)
+                if margin < _SECOND_LOOK_MARGIN:
+                    language, _ = _smallest(b" ".join(dict.fromkeys(words.split())), compressors)
                 return language, margin, margin < min_margin
 
             def classify(texts: pa.Array) -> tuple:
