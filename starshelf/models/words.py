@@ -17,7 +17,7 @@ from starshelf.concurrency import partition_count
 from starshelf.functions.text import tokens
 from starshelf.functions.vectors import cosine
 from starshelf.models import SEED
-from starshelf.operators.kernels import WordTable
+from starshelf.operators.kernels import WordTable, broadcast
 from starshelf.operators.neighbors import approximate_neighbors, exact_neighbors
 from starshelf.operators.ranking import top_k
 from starshelf.operators.skew import skew_join
@@ -116,7 +116,7 @@ def with_title_vectors(products: DataFrame, word_vectors: DataFrame, size: int =
     model = word_vectors.select("word", F.col("vector").cast("array<float>")).limit(MAX_WEIGHTS // size + 1).toArrow()
     if model.num_rows * size > MAX_WEIGHTS:
         raise ValueError(f"a word model of over {MAX_WEIGHTS} weights is too large to broadcast")
-    shared = products.sparkSession.sparkContext.broadcast(WordTable(model["word"], model["vector"], size))
+    shared = broadcast(products.sparkSession, WordTable(model["word"], model["vector"], size))
 
     @F.arrow_udf("n_tokens int, n_known int, title_vector array<double>")
     def embedded(titles: pa.Array) -> pa.Array:

@@ -1,12 +1,14 @@
 """The few steps that run in Python inside a task, each on a piece of data whose size Spark has bounded."""
 
 import math
+import pickle
 import sys
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +19,16 @@ _BLOCK_CELLS = 2**20
 _GROUP_PROBES = 6
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast objects of this module together with their classes, which a plain broadcast would import."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def label_components(edges: pa.Table) -> pa.Table:
     """``node`` and ``root`` for the ends of the edges, by hooking trees together and flattening them."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starshelf.operators.kernels import PivotIndex, nearest_cells, search_tile, unit_rows
+from starshelf.operators.kernels import PivotIndex, broadcast, nearest_cells, search_tile, unit_rows
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import small_table
 
@@ -61,7 +61,7 @@ def _assign(
 ) -> tuple[DataFrame, dict[int, int]]:
     """Each point once for each occupied ``cell`` among its nearest, and the number of points per cell."""
     occupied = np.flatnonzero(sizes)
-    shared = points.sparkSession.sparkContext.broadcast((PivotIndex(pivots[occupied], occupied), sizes))
+    shared = broadcast(points.sparkSession, (PivotIndex(pivots[occupied], occupied), sizes))
 
     @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array) -> pa.Array:

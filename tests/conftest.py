@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -17,7 +18,9 @@ def spark():
         # Far from UTC, so that any result that depends on the time zone shows up.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the library, as on a cluster that does not have it installed.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

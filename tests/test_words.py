@@ -4,6 +4,8 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starshelf.models import words
 from starshelf.operators.neighbors import approximate_neighbors, exact_neighbors
@@ -79,6 +81,25 @@ def test_similar_titles_are_nearly_the_nearest(spark, trained):
     assert (similarities >= fifth[:, None] - 0.02).mean() >= 0.98
 
 
+def test_recall_holds_among_400_000_titles(spark, data_folders, trained):
+    # Made-up longer titles: each one joined with each of the ten that follow it in its category.
+    in_category = Window.partitionBy("category").orderBy("asin")
+    partners = F.array(*[F.lead("title", n, "unknown").over(in_category) for n in range(1, 11)])
+    products = load(spark, data_folders["sf0.1"], "product_processed").withColumn("partners", partners)
+    longer = products.repartition(8).select("*", F.posexplode("partners")).select(
+        F.concat("asin", "pos").alias("asin"), F.concat_ws(" ", "title", "col").alias("title")
+    )
+    model = output_table(spark, trained, "word_vectors").read()
+    found = words.similar_titles(words.embed_titles(longer, model)).toArrow()
+    assert found.num_rows > 390_000
+
+    vectors, similarities = (np.stack(found[name].to_numpy()) for name in ("title_vector", "similarities"))
+    vectors = unit(vectors).astype(np.float32)
+    asked = np.random.default_rng(0).choice(len(vectors), 1000)
+    fifth = np.array([np.partition(vectors @ vectors[own], -6)[-6] for own in asked])
+    assert (similarities[asked] >= fifth[:, None] - 0.02).mean() >= 0.98
+
+
 def test_a_later_job_embeds_with_the_saved_model(spark, data_folders, trained):
     saved = output_table(spark, trained, "title_vectors").read()
     again = encodings.title_vectors(spark, data_folders["sf0.1"], model_dir=trained)
