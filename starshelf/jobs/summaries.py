@@ -69,12 +69,15 @@ def title_synonyms(
 def category_encoding_means(products: DataFrame, output_dir: str) -> DataFrame:
     """The mean one-hot and PCA vector, by position. Also stores every row's vectors as ``category_vectors``.
 
-    An axis may point either way, so PCA means are given without their sign.
+    There a one-hot vector is sparse: its ``size`` and the ``index`` of its 1. An axis may point either way, so
+    PCA means are given without their sign.
     """
     spark = products.sparkSession
     categorized = products.select("asin", "category").dropna(subset="category")
     encoder = CategoryEncoder.fit(categorized)
-    output_table(spark, output_dir, "category_vectors").replace(encoder.transform(categorized))
+    sparse = F.struct(F.lit(len(encoder.categories)).alias("size"), F.col("category_index").alias("index"))
+    encoded = encoder.transform(categorized).withColumn("one_hot", sparse)
+    output_table(spark, output_dir, "category_vectors").replace(encoded)
 
     vectors = {"one_hot": encoder.shares, "pca": abs(encoder.shares @ encoder.axes)}
     rows = [

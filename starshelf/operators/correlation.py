@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.missing import nan_to_null
@@ -12,22 +12,9 @@ from starshelf.sources.tables import small_table
 
 
 def correlation(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group with a complete row: ``n_pairs`` and ``correlation``, null if either column is constant.
-
-    Spark's ``corr`` raises on a constant column, and rounding can leave such a column a tiny variance, so
-    constancy is judged by the extremes.
-    """
-    x, y = F.col("_x"), F.col("_y")
-    pairs = df.select(
-        *by,
-        nan_to_null(F.col(first).cast("double")).alias("_x"),
-        nan_to_null(F.col(second).cast("double")).alias("_y"),
-    ).where(x.isNotNull() & y.isNotNull())
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return pairs.groupBy(*by).agg(
-        F.count("*").alias("n_pairs"), F.when(both_vary, within_unit_range(r)).alias("correlation")
-    )
+    """Per group with a complete row: ``n_pairs`` and ``correlation``, null if either column is constant."""
+    pairs = df.select(*by, _number(first).alias("_x"), _number(second).alias("_y")).dropna(subset=["_x", "_y"])
+    return pairs.groupBy(*by).agg(F.count("*").alias("n_pairs"), _pearson("_x", "_y").alias("correlation"))
 
 
 def joined_correlation(left: DataFrame, first: str, right: DataFrame, second: str, key: str) -> DataFrame:
@@ -62,22 +49,38 @@ def joined_correlation(left: DataFrame, first: str, right: DataFrame, second: st
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_pairs`` and ``correlation`` for every ordered pair ``column_a``, ``column_b``, from one scan.
+    """``n_pairs`` and ``correlation`` for every ordered pair ``column_a``, ``column_b``, from one aggregation.
 
     Each unordered pair is computed once, so the matrix is exactly symmetric.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    numbers = df.select(*[F.col(name).cast("double") for name in columns])
-    measured = correlation(
-        numbers.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, x, y)"), "x", "y", ["pair"]
-    )
-    both_ways = {(number, *names) for number, pair in enumerate(pairs) for names in (pair, pair[::-1])}
-    grid = small_table(df.sparkSession, sorted(both_ways), "pair int, column_a string, column_b string")
-    r = F.col("correlation")
-    return grid.join(measured, "pair", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-        F.when(F.col("column_a") == F.col("column_b"), F.rint(r)).otherwise(r).alias("correlation"),
-    )
+    # Each pair gets two columns of its own, which are null unless the row has both values.
+    sides = [
+        F.expr(f"IF(`{other}` IS NULL, NULL, `{own}`) AS {side}{number}")
+        for number, pair in enumerate(pairs)
+        for side, (own, other) in (("x", pair), ("y", pair[::-1]))
+    ]
+    cells = [
+        F.struct(F.lit(a), F.lit(b), F.count(f"x{number}"), _pearson(f"x{number}", f"y{number}"))
+        for number, (a, b) in enumerate(pairs)
+    ]
+    numbers = df.select(*[_number(name).alias(name) for name in columns]).select(*sides)
+    measured = numbers.agg(F.array(*cells).alias("cells")).select(F.inline("cells").alias("a", "b", "n_pairs", "r"))
+    both_ways = F.expr("array_distinct(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))")
+    r = F.when(F.col("a") == F.col("b"), F.rint("r")).otherwise(F.col("r"))
+    return measured.select(F.inline(both_ways).alias("column_a", "column_b"), "n_pairs", r.alias("correlation"))
+
+
+def _number(name: str) -> Column:
+    return nan_to_null(F.col(name).cast("double"))
+
+
+def _pearson(x: str, y: str) -> Column:
+    """An aggregate over two columns that are null together.
+
+    Spark's ``corr`` raises on a constant column, and rounding can leave such a column a tiny variance, so
+    constancy is judged by the extremes.
+    """
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return within_unit_range(F.expr(f"IF({both_vary}, {r}, NULL)"))

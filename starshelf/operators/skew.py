@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ SAMPLE_FRACTION = 0.001
 # A hot key is cut finer than a partition's share, because several of its salts may meet in one partition.
 SALTS_PER_SHARE = 4
 
+# A loop that joins the same table again and again samples it once per set of keys.
+_MEASURED: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -39,13 +43,10 @@ class Salting:
         There cannot be more such keys than partitions, and their salts grow with their rows, so the copies
         of the other side are bounded too. The sample decides only where rows go, never which are kept.
         """
-        if input_bytes(facts) < SMALL_INPUT_BYTES:
-            return cls(tuple(keys))
-        counts = facts.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
-        fair_share = counts.select(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
-        shares = F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION))
-        hot = counts.select("hash", shares.alias("shares")).where(F.col("shares") >= 1).collect()
-        return cls(tuple(keys), {key: 2 ** math.ceil(math.log2(n * SALTS_PER_SHARE)) for key, n in hot})
+        keys, measured = tuple(keys), _MEASURED.setdefault(facts, {})
+        if keys not in measured:
+            measured[keys] = _salt_counts(facts, keys) if input_bytes(facts) >= SMALL_INPUT_BYTES else {}
+        return cls(keys, measured[keys])
 
     @property
     def salted_keys(self) -> list[str]:
@@ -106,6 +107,14 @@ def skew_join(
     return salting.spread(facts).join(salting.replicate(dimension), salting.salted_keys, how).drop("_salt")
 
 
+def _salt_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    counts = facts.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
+    fair_share = counts.select(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
+    shares = F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION))
+    hot = counts.select("hash", shares.alias("shares")).where(F.col("shares") >= 1).collect()
+    return {key_hash: 2 ** math.ceil(math.log2(n_shares * SALTS_PER_SHARE)) for key_hash, n_shares in hot}
+
+
 def _require_equal_types(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so a key would be hot on one side only."""
     for key in keys:
