@@ -41,13 +41,8 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
     model_path = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
-    encoded = subwords.encode(load(spark, data_dir, "documents").select("doc_id", "text"), model_path)
-    return subwords.decode(encoded, model_path).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = subwords.encode(load(spark, data_dir, "documents"), model_path, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:

@@ -9,9 +9,10 @@ passes that test, and it is BPE's own result (Berglund and van der Merwe, 2023).
 """
 
 import math
+import operator
 import re
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starshelf.llm.batches import as_lists, utf8, with_computed
+from starshelf.llm.batches import Kernel, as_lists, utf8, with_computed
 
 MARK = "▁"
 
@@ -33,18 +34,26 @@ _LONGEST_REMEMBERED_WORD = 64
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10.0, " ⁇ "
 
 
-def encode(docs: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text_column: str = "text", verify: bool = False) -> DataFrame:
     """Add ``ids``, as the ``sentencepiece`` library gives them, without start and end ids. Null and '' give none.
 
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` tells whether that gave the text back.
     User-defined symbols of a model get no special treatment.
     """
-    model = _share(docs, model_path)
+    shared = _share(docs, model_path)
 
-    def start():
-        encoder = Encoder(SentencePieceProcessor(model_proto=model.value))
-        return lambda texts: [encoder.encode([text.decode(errors="replace") for text in texts.to_pylist()])]
+    def start() -> Kernel:
+        model = SentencePieceProcessor(model_proto=shared.value)
+        encoder, decoder = Encoder(model), Decoder(model)
 
-    return with_computed(docs, [utf8(text_column)], "ids array<int>", start)
+        def code(column: pa.Array) -> list:
+            texts = [text.decode(errors="replace") for text in column.to_pylist()]
+            ids = encoder.encode(texts)
+            return [ids, list(map(operator.eq, decoder.decode(ids), texts))] if verify else [ids]
+
+        return code
+
+    return with_computed(docs, [utf8(text_column)], "ids array<int>" + ", round_trip boolean" * verify, start)
 
 
 def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids") -> DataFrame:
@@ -54,7 +63,7 @@ def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids") -> Data
     """
     model = _share(encoded, model_path)
 
-    def start():
+    def start() -> Kernel:
         decoder = Decoder(SentencePieceProcessor(model_proto=model.value))
         return lambda ids: [decoder.decode(ids)]
 
@@ -66,14 +75,14 @@ class Lattice:
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
         self._scores, self._merges = scores, merges
-        self._longest = max(map(len, scores))
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
-        self._allowed: dict[tuple[str, str], bool] = {}
+        self._beginnings = {piece[:length] for piece in scores for length in range(len(piece))}
+        self._endings, self._histories = _Memo(self._pieces_ending), _Memo(self._merge_history)
+        self._may_follow = _Memo(self._stay_apart)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces, in sorted order."""
-        # For each node on the way down the trie: the best score of its prefix, and the last piece of that path.
-        forward, before = [(0.0, "")], ""
+        forward, before = [(0.0, "", "")], ""
         for word in sorted(words):
             shared = 0
             for mine, theirs in zip(word, before):
@@ -81,47 +90,80 @@ class Lattice:
                     break
                 shared += 1
             del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(self.best_step(word, end, forward))
+            self.descend(forward, word[shared:])
             pieces, end, before = [], len(word), word
             while end:
-                pieces.append(forward[end][1])
-                end -= len(pieces[-1])
+                pieces.append(piece := forward[end][1])
+                end -= len(piece)
             yield word, pieces[::-1]
 
-    def best_step(self, word: str, end: int, forward: list[tuple[float, str]]) -> tuple[float, str]:
-        """The forward score and last piece of ``word[:end]``, from those of all shorter prefixes."""
-        best, scores = (-math.inf, word[end - 1]), self._scores
-        for start in range(max(0, end - self._longest), end):
-            piece = word[start:end]
-            if piece in scores or start == end - 1:
-                score, last = forward[start]
-                score += scores.get(piece, self._unknown)
-                if not self._merges:
-                    best = (score, piece) if score > best[0] else best
-                elif self._may_follow(last, piece):
-                    return score, piece
-        return best
-
-    def _may_follow(self, last: str, piece: str) -> bool:
-        allowed = self._allowed.get((last, piece))
-        if allowed is None:
-            if len(self._allowed) >= _REMEMBERED:
-                self._allowed.clear()
-            allowed = self._allowed[last, piece] = self._merged(last + piece) == ([last, piece] if last else [piece])
-        return allowed
-
-    def _merged(self, text: str) -> list[str]:
-        """BPE on a short text: join the best-scored neighbours, the leftmost among equals, while there are any."""
-        parts, score = list(text), self._scores.get
-        gains = [score(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-        while gains and (best := max(gains)) > -math.inf:
+    def descend(self, forward: list[tuple[float, str, str]], characters: str) -> None:
+        """Extend a way down the trie.
+
+        For each node it lists the best score of the prefix, the last piece of that path, and the longest end of
+        the prefix with which a piece begins.
+        """
+        endings, may_follow, begun = self._endings, self._may_follow, forward[-1][2]
+        for character in characters:
+            begun, candidates = endings[begun + character]
+            best_score, best_piece = -math.inf, character
+            for piece, length, piece_score in candidates:
+                score, last, _ = forward[-length]
+                if self._merges:
+                    if may_follow[last, piece]:
+                        best_score, best_piece = score + piece_score, piece
+                        break
+                elif score + piece_score > best_score:
+                    best_score, best_piece = score + piece_score, piece
+            forward.append((best_score, best_piece, begun))
+
+    def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
+        """The longest end of a text that begins a piece, and the pieces that end it. Any character counts as one."""
+        ends = [text[start:] for start in range(len(text) + 1)]
+        pieces = [end for end in ends if end in self._scores or len(end) == 1]
+        begun = next(end for end in ends if end in self._beginnings)
+        return begun, [(piece, len(piece), self._scores.get(piece, self._unknown)) for piece in pieces]
+
+    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
+        """BPE on one piece's text: at each stage the score of the next merge, and the first and the last part."""
+        parts, history = list(piece), []
+        while True:
+            gains = [self._scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
+            history.append((best := max(gains, default=-math.inf), parts[0], parts[-1]))
+            if best == -math.inf:
+                return history
             at = gains.index(best)
             parts[at] += parts.pop(at + 1)
-            del gains[at]
-            for place in range(max(0, at - 1), min(at + 1, len(gains))):
-                gains[place] = score(parts[place] + parts[place + 1], -math.inf)
-        return parts
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether BPE, which takes the best merge and the leftmost among equals, builds both pieces and joins none."""
+        last, piece = pair
+        right = self._histories[piece]
+        if right[-1][1] != piece or not last:
+            return right[-1][1] == piece
+        left, i, j = self._histories[last], 0, 0
+        while True:
+            (left_gain, _, tail), (right_gain, head, _) = left[i], right[j]
+            across = self._scores.get(tail + head, -math.inf)
+            if across > left_gain and across >= right_gain:
+                return False
+            if left_gain == right_gain == -math.inf:
+                return True
+            i, j = (i + 1, j) if left_gain >= right_gain else (i, j + 1)
+
+
+class _Memo(dict):
+    """The recent results of a function."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
 
 
 class Encoder:
@@ -157,6 +199,12 @@ class Encoder:
         return as_lists(np.frombuffer(b"".join(encoded), "<i4"), [len(ids) // 4 for ids in encoded])
 
     def _ids(self, pieces: list[str]) -> bytes:
+        try:
+            return b"".join(map(self._piece_ids.__getitem__, pieces))
+        except KeyError:
+            return self._ids_with_unknowns(pieces)
+
+    def _ids_with_unknowns(self, pieces: list[str]) -> bytes:
         ids = []
         for piece in pieces:
             if piece in self._piece_ids:

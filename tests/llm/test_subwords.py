@@ -40,8 +40,8 @@ def test_any_text_is_coded_as_the_library_does(library, coders, texts):
 @given(st.sets(st.text("ab", min_size=1, max_size=9)))
 def test_unigram_paths_have_the_highest_score(words):
     def best(word):
-        paths = [score + best(word[len(piece) :]) for piece, score in LOG_PROBABILITIES.items() if word.startswith(piece)]
-        return max(paths, default=0.0)
+        firsts = filter(word.startswith, LOG_PROBABILITIES)
+        return max((LOG_PROBABILITIES[piece] + best(word[len(piece) :]) for piece in firsts), default=0.0)
 
     for word, pieces in Lattice(LOG_PROBABILITIES, merges=False).segment(words):
         assert "".join(pieces) == word
@@ -50,10 +50,10 @@ def test_unigram_paths_have_the_highest_score(words):
 
 def test_each_node_of_the_trie_is_scored_once(monkeypatch):
     lattice, scored = Lattice(LOG_PROBABILITIES, merges=False), []
-    step = lattice.best_step
-    monkeypatch.setattr(lattice, "best_step", lambda word, end, path: scored.append(word[:end]) or step(word, end, path))
+    descend = lattice.descend
+    monkeypatch.setattr(lattice, "descend", lambda path, new: scored.append(new) or descend(path, new))
     list(lattice.segment(["abba", "b", "abab", "ab"]))
-    assert scored == ["a", "ab", "aba", "abab", "abb", "abba", "b"]
+    assert scored == ["ab", "ab", "ba", "b"]
 
 
 def test_every_provided_document_gets_the_librarys_ids(spark, data_folders, library):
