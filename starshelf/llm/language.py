@@ -88,7 +88,7 @@ class LanguageModel:
         def start() -> Kernel:
             compressors = {language: _compressor(content) for language, content in shared.value.items()}
 
-            def verdict(text: bytes) -> tuple[str, float, bool]:
+            def decide(text: bytes) -> tuple[str, float, bool]:
                 if not compressors or not _has_letter(text):
                     return UNDETERMINED, 0.0, True
                 language, margin = _smallest(words := _simplified(text), compressors)
@@ -97,7 +97,7 @@ class LanguageModel:
                 return language, margin, margin < min_margin
 
             def classify(texts: pa.Array) -> tuple:
-                return tuple(zip(*map(verdict, texts.to_pylist())))
+                return tuple(zip(*map(decide, texts.to_pylist())))
 
             return classify
 

@@ -34,11 +34,16 @@ def test_whole_texts_decide_and_unclear_ones_are_rejected(spark, labelled):
     texts = [prose(rng, 8, "cc").upper(), mostly_later, "ξένη γλώσσα χωρίς λεξικό", None, "", "12 + 34 …"]
     docs = documents(spark, texts).withColumns({"score": F.lit("old"), "_computed": F.lit(1)})
     rows = by_id(LanguageModel.fit(labelled).identify(docs))
-    verdicts = [(rows[place].lang_pred, rows[place].rejected) for place in range(len(texts))]
-    assert verdicts == [("cc", False), ("bb", False), ("aa", True)] + [("und", True)] * 3
+    decisions = [(rows[place].lang_pred, rows[place].rejected) for place in range(len(texts))]
+    assert decisions == [("cc", False), ("bb", False), ("aa", True)] + [("und", True)] * 3
     assert all(0 <= row.score <= 1 and row["_computed"] == 1 for row in rows.values())
 
 
+def test_a_text_that_repeats_itself_is_judged_by_its_distinct_words(spark, labelled):
+    stutter = "".join(f"{word} " * 300 for word in prose(random.Random(3), 20, "cc").split())
+    assert LanguageModel.fit(labelled).identify(documents(spark, [stutter])).first().lang_pred == "cc"
+
+
 def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(labelled, monkeypatch):
     model = LanguageModel.fit(labelled, sample_documents=10, excerpt_bytes=100)
     assert model.dictionaries.keys() == SYLLABLES.keys()
