@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: language filter, near copies, repeated passages, packing.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, whatever
+those are called, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,29 @@ from starshelf.sources.scratch import supersede
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop what is not clearly in one of them."""
+    """Learn the languages from the documents' own labels, and drop what is not clearly in one of them.
+
+    Null texts and texts without a letter go. A document without a label is judged like any other, but if no
+    document has one, nothing is learned and all go.
+    """
     identified = LanguageModel.fit(docs).identify(_nested(docs), "document.text")
     return identified.where(~F.col("rejected")).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents that SimHash links, keep the one with the smallest id."""
+    """Of the documents that SimHash links, keep the one with the smallest id.
+
+    Null and wordless texts are copies of each other. A repeated row stays once, and a row without an id stays.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each 100-byte string that occurred before. A document goes only if all of its text was cut."""
+    """Cut each 100-byte string that occurred before. A document goes only if all of its text was cut.
+
+    ``n_chars`` follows the new text. Null and empty texts and rows without an id pass unchanged, and a repeated
+    row is one document.
+    """
     cut = remove_repeats(_nested(docs), "document.doc_id", "document.text")
     untouched = F.size("removed") == 0
     rewritten = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
@@ -39,7 +51,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4,096."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4,096.
+
+    A null or empty text is one end token. Every row is packed, also a repeated one or one without an id.
+    """
     packed = pack(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
     return packed.withColumnRenamed("id", "doc_id").withColumn("ids_crc32", F.crc32("ids"))
 
