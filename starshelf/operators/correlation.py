@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.missing import nan_to_null
 from starshelf.functions.numbers import within_unit_range
-from starshelf.sources.tables import small_table
 
 
 def correlation(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
