@@ -3,6 +3,9 @@
 Every tree node splits its vectors by a random hyperplane of its own, and sends those close to the plane both ways.
 The planes follow from the nodes' numbers, so nothing is fitted, stored or broadcast. The chance that a pair stays
 together then depends only on its cosine, and the number of trees is calculated from the recall that is asked for.
+
+Each vector is shuffled once for every leaf that it reaches. With the defaults that is about 25 times for a million
+vectors and 230 times for a billion; larger leaves or a lower recall take fewer.
 """
 
 import math
@@ -100,12 +103,11 @@ def embedding_classes(
     nodes = materialize(rows.where(takes_part).groupBy("digest").agg(*one_of_equals))
 
     forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_rows, seed)
-    placed = with_computed(
-        nodes.drop("digest"), [F.col("vector")], "leaves array<bigint>", lambda: lambda lists: [forest.leaves(lists)]
-    )
-    blocks = bounded_blocks(placed.withColumn("leaf", F.explode("leaves")), "leaf", "node", 2 * leaf_rows)
+    placed = with_computed(nodes, [F.col("vector")], "leaves array<bigint>", lambda: lambda of: [forest.leaves(of)])
+    dealt = placed.select("node", "copies", "vector", F.explode("leaves").alias("leaf"))
+    blocks = bounded_blocks(dealt, "leaf", "node", 2 * leaf_rows)
     columns = "source bigint, target bigint, n_links bigint"
-    found = materialize(blocks.applyInArrow(lambda block: _compare(block, threshold), columns))
+    found = materialize(blocks.applyInArrow(lambda block: _compare(block, forest, threshold), columns))
 
     counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(counts, "node", "left").join(smallest_reachable(found), "node", "left")
@@ -134,7 +136,7 @@ def _scaled_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _compare(block: pa.Table, threshold: float) -> pa.Table:
+def _compare(block: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """A block's links, reduced to spanning ones, and as links from a node to itself the nodes' numbers of links."""
     leaf = block["leaf"][0].as_py()
     left, right = block_sides(block)
@@ -146,7 +148,9 @@ def _compare(block: pa.Table, threshold: float) -> pa.Table:
         (rows, row_norms), (columns, column_norms) = (_scaled_rows(tile["vector"].combine_chunks()) for tile in tiles)
         close = rows @ columns.T / np.outer(row_norms, column_norms) >= threshold
         pairs = np.argwhere(np.triu(close, 1) if left is right and i == j else close).T
-        pairs = pairs[:, ~_meet_in_a_lower_leaf(tiles, pairs, leaf)]
+        if not pairs.size:
+            continue
+        pairs = pairs[:, ~_meet_in_a_lower_leaf(tiles, pairs, forest, leaf)]
         ends, copies = (
             np.stack([tile[name].to_numpy()[side] for tile, side in zip(tiles, pairs)]) for name in ("node", "copies")
         )
@@ -157,12 +161,15 @@ def _compare(block: pa.Table, threshold: float) -> pa.Table:
     return pa.table(list(np.hstack([spanning, *tallies])), ["source", "target", "n_links"])
 
 
-def _meet_in_a_lower_leaf(tiles: tuple[pa.Table, pa.Table], pairs: np.ndarray, leaf: int) -> np.ndarray:
-    """A pair counts only in the lowest-numbered leaf that it shares, so no list of pairs needs deduplicating."""
+def _meet_in_a_lower_leaf(tiles: tuple[pa.Table, pa.Table], pairs: np.ndarray, forest: Forest, leaf: int) -> np.ndarray:
+    """A pair counts only in the lowest-numbered leaf that it shares, so no list of pairs needs deduplicating.
+
+    The leaves of the few vectors with links are worked out again, which is cheaper than shuffling everyone's.
+    """
     sides = []
     for tile, rows in zip(tiles, pairs):
         members, place = np.unique(rows, return_inverse=True)
-        lists = tile["leaves"].combine_chunks().take(members)
+        lists = forest.leaves(tile["vector"].combine_chunks().take(members))
         sides.append((place, lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(members)))
     shared = np.intersect1d(*(leaves[leaves < leaf] for _, _, leaves, _ in sides))
     memberships = []
