@@ -3,6 +3,8 @@
 Operators take a DataFrame and the names of the columns to read. Unless they say otherwise, they return every
 input row with all its columns, and an output column replaces an input column of the same name. They do their
 own work under names that no input can clash with. Nothing else in the library imports this package.
+
+Operators that run Python lower the session's ``spark.sql.execution.arrow.maxBytesPerBatch`` if it is not set.
 """
 
 import sys

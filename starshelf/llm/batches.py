@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,9 +16,20 @@ PIECE_BYTES = 4 * 2**20
 # Maps one Arrow array per input to one equally long array or list per output.
 Kernel = Callable[..., Sequence]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one piece at a time, unless it has a limit of its own.
+
+    Spark's default batch of texts is held several times over outside the heap, some 150 MB for every task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # A batch ends with the row that crosses the limit, so this leaves room for it.
+        spark.conf.set(_BATCH_BYTES, PIECE_BYTES * 15 // 16)
+
+
 def bounded_pieces(batch: pa.RecordBatch, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch, each within ``max_bytes`` or else a single row."""
     n_pieces = min(batch.num_rows, -(-batch.nbytes // max_bytes))
@@ -32,6 +43,7 @@ def bounded_pieces(batch: pa.RecordBatch, max_bytes: int = PIECE_BYTES) -> Itera
 
 def with_computed(df: DataFrame, inputs: Sequence[Column], outputs: str, start: Callable[[], Kernel]) -> DataFrame:
     """Add the columns that ``outputs`` declares. Each task calls ``start`` once to get the kernel for them."""
+    use_small_batches(df.sparkSession)
     struct = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(struct))
 

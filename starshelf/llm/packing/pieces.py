@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from starshelf.llm.batches import at_white_space, bounded_pieces, utf8
+from starshelf.llm.batches import at_white_space, bounded_pieces, use_small_batches, utf8
 
 CAPACITY = 4096
 END_ID = 1
@@ -19,7 +19,7 @@ END_ID = 1
 ID_BYTES = 4
 
 _PIECES = pa.schema({"id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 64
 _LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
@@ -40,6 +40,7 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. Only a document above ``capacity`` is cut, into full pieces and a
     rest. Every row counts, also one that repeats another or has no id.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     piece_bytes = capacity * ID_BYTES
 

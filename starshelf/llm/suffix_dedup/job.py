@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.concurrency import shuffle_partitions
-from starshelf.llm.batches import as_lists, bounded_pieces, unused_name, utf8, with_computed
+from starshelf.llm.batches import as_lists, bounded_pieces, unused_name, use_small_batches, utf8, with_computed
 from starshelf.llm.suffix_dedup.suffixes import (
     Suffixes,
     anchored_suffixes,
@@ -91,6 +91,7 @@ def find_repeats(
         raise ValueError("min_length must be between 1 and 255 bytes")
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), utf8(text_column).alias("text"))
     texts = texts.where(F.col("id").isNotNull() & (F.length("text") >= min_length))
     n_buckets = (texts.select(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 2
@@ -157,7 +158,7 @@ class _MergeSort:
     def _with_hot_anchors_scattered(self, found: Suffixes, route: np.ndarray) -> Iterator[tuple[Suffixes, np.ndarray]]:
         hot_routes = self.hot_routes.value
         hot = np.searchsorted(hot_routes, route, "left") != np.searchsorted(hot_routes, route, "right")
-        yield found.take(~hot), route[~hot]
+        yield (found.take(~hot), route[~hot]) if hot.any() else (found, route)
         yield from single_windows(found.take(hot), _SORTED_AT_ONCE)
 
     def _run_parcels(

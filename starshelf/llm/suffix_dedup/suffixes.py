@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -99,12 +98,16 @@ def single_windows(suffixes: Suffixes, limit: int) -> Iterator[tuple[Suffixes, n
 
 def later_copies(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     """Of suffixes that are equal with their contexts: the rows of the earliest ones, and the spans of later ones."""
-    content = np.column_stack([suffixes.left_length, suffixes.right_length, suffixes.left, suffixes.right])
-    strings = pa.Array.from_buffers(pa.binary(content.shape[1]), len(content), [None, pa.py_buffer(content)])
     by_place = np.lexsort((suffixes.position, suffixes.doc))
-    earliest = by_place[_first_of_equals(strings.dictionary_encode().indices.to_numpy()[by_place])]
+    hashes = _hash_rows(suffixes.left) * 3 + _hash_rows(suffixes.right)
+    earliest = by_place[_first_of_equals(hashes[by_place])]
+    # The hash only proposes copies. Their bytes decide.
+    copies, originals = by_place[earliest != by_place], earliest[earliest != by_place]
+    for column in (suffixes.left_length[:, None], suffixes.right_length[:, None], suffixes.left, suffixes.right):
+        equal = (column[copies] == column[originals]).all(axis=1)
+        copies, originals = copies[equal], originals[equal]
     spans = suffixes.whole_spans()
-    return np.sort(by_place[earliest == by_place]), spans[by_place][(spans[by_place] != spans[earliest]).any(axis=1)]
+    return np.delete(np.arange(len(spans)), copies), spans[copies][(spans[copies] != spans[originals]).any(axis=1)]
 
 
 def string_order(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -140,14 +143,15 @@ def merge_encoded(runs: Sequence[bytes], window: int) -> tuple[Suffixes, np.ndar
         contexts.append(body[ends[-1] :][::-1])
         total += len(ends)
 
-    common, strings, order = zip(*merge_runs(streams))
-    order, planes = np.array(order), np.hstack(headers)
+    items = np.fromiter(merge_runs(streams), [("common", "u1"), ("string", f"S{window}"), ("row", "i8")], total)
+    streams.clear()
+    order, planes = items["row"], np.hstack(headers)
     left = np.zeros((total, window), np.uint8)
     left[_first(planes[-3], window)] = np.frombuffer(b"".join(contexts), np.uint8)
-    right = np.array(strings, f"S{window}").view(np.uint8).reshape(total, window)
+    right = items["string"].copy().view(np.uint8).reshape(total, window)
     doc, position, destination = np.ascontiguousarray(planes[:-3].T[order]).view("<i8").T
     merged = Suffixes(doc, position, planes[-3][order], planes[-2][order], left[order], right)
-    return merged, destination, np.array(common, np.uint8)
+    return merged, destination, items["common"].copy()
 
 
 def repeated_spans(suffixes: Suffixes, common: np.ndarray) -> np.ndarray:
