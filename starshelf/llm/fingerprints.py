@@ -17,6 +17,7 @@ from starshelf.llm.batches import scrambled, with_computed
 N_SAMPLES = 64
 
 _DIGITS_PER_SAMPLE = 8
+_HALF, _LOWER_HALF = np.uint64(32), np.uint64(2**32 - 1)
 
 
 def with_fingerprints(docs: DataFrame, n_samples: int = N_SAMPLES, **text_columns: str) -> DataFrame:
@@ -27,11 +28,12 @@ def with_fingerprints(docs: DataFrame, n_samples: int = N_SAMPLES, **text_column
     """
 
     def fingerprints(*columns: pa.Array) -> list[list[str]]:
-        labels = signatures(pa.concat_arrays(columns), n_samples).astype(">u4")
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        labels = signatures(texts.dictionary, n_samples).astype(">u4")[texts.indices.to_numpy()]
         return [[row.tobytes().hex() for row in rows] for rows in np.split(labels, len(columns))]
 
-    texts = [F.make_valid_utf8(F.coalesce(column, F.lit(""))) for column in text_columns.values()]
-    return with_computed(docs, texts, ", ".join(f"`{name}` string" for name in text_columns), lambda: fingerprints)
+    inputs = [F.make_valid_utf8(F.coalesce(column, F.lit(""))) for column in text_columns.values()]
+    return with_computed(docs, inputs, ", ".join(f"`{name}` string" for name in text_columns), lambda: fingerprints)
 
 
 def likeness(left: Column, right: Column, n_samples: int = N_SAMPLES) -> Column:
@@ -57,31 +59,38 @@ def signatures(texts: pa.Array, n_samples: int = N_SAMPLES) -> np.ndarray:
     # Draws depend only on the term and its weight, so texts that have both in common share them.
     kinds, kind_of_entry = np.unique(entries << 32 | weights, return_inverse=True)
     term_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, terms.dictionary.to_numpy(False)), np.uint64)
-    hashes, log_weights = term_hashes[kinds >> 32], np.log(kinds & 0xFFFFFFFF)
+    repeated = np.flatnonzero(kinds & 0xFFFFFFFF > 1)
+    hashes, log_weights = term_hashes[kinds >> 32], np.log(kinds[repeated] & 0xFFFFFFFF)
 
     labels = np.zeros((len(texts), n_samples), np.uint32)
     with_words, firsts = np.unique(entries >> 32, return_index=True)
     for sample, salt in enumerate(scrambled(np.arange(1, n_samples + 1, dtype=np.uint64))):
-        draws = _draws(hashes ^ salt, log_weights)
-        labels[with_words, sample] = np.minimum.reduceat(draws.take(kind_of_entry), firsts).astype(np.uint32)
+        draws = _draws(hashes ^ salt, repeated, log_weights).take(kind_of_entry, mode="clip")
+        labels[with_words, sample] = np.minimum.reduceat(draws, firsts).astype(np.uint32)
     return labels
 
 
-def _draws(seeds: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
-    """For each term, its draw in the upper 32 bits and a label of the term and its weight's step in the lower."""
-    first = scrambled(seeds)
-    second = scrambled(first)
-    # Minus the logarithm of a product of two uniform numbers follows Gamma(2, 1).
-    step_size = -np.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
-    scale = -np.log(_uniform(second, 0, 32) * _uniform(second, 32, 32))
-    shift = _uniform(first, 42, 22)
-    step = np.floor(log_weights / step_size + shift)
-    draw = scale * np.exp(step_size * (shift - 1 - step))
-    label = (seeds + step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B9)) & np.uint64(0xFFFFFFFF)
+def _draws(seeds: np.ndarray, repeated: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """For each term, its draw in the upper 32 bits and a label of the term and its weight's step in the lower.
+
+    The method needs two Gamma(2, 1) numbers and a uniform one. Two exponential numbers give one of each, their sum
+    and the share of the first. Built in this order, a term of weight 1 draws just the first exponential number,
+    and only the ``repeated`` terms, whose ``log_weights`` are given, need the rest.
+    """
+    hashes = scrambled(seeds)
+    draws, labels = _exponential(hashes >> _HALF), seeds.copy()
+
+    more, first = scrambled(hashes[repeated]), draws[repeated]
+    scale = first + _exponential(more >> _HALF)
+    below = _exponential(more & _LOWER_HALF)
+    step_size = np.log(scale / first) + below
+    step = np.floor((log_weights + below) / step_size)
+    draws[repeated] = first * np.exp(-step * step_size)
+    labels[repeated] += step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B9)
     # Positive floats sort as their bits do.
-    return draw.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | label
+    return draws.view(np.uint64) & ~_LOWER_HALF | labels & _LOWER_HALF
 
 
-def _uniform(hashes: np.ndarray, first_bit: int, n_bits: int) -> np.ndarray:
-    """Numbers strictly between 0 and 1, from some of the hashes' bits."""
-    return ((hashes.view(np.int64) >> first_bit & 2**n_bits - 1) + 0.5) * 2.0**-n_bits
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """Positive, exponentially distributed numbers from 32 random bits each."""
+    return -np.log((bits.view(np.int64) + 0.5) * 2.0**-32)
