@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.sources import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STAGE_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
@@ -68,6 +69,20 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         yield lambda df: _round_trip(df, folder, spark)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, Spark frees an action's shuffle files when it ends, not at a later garbage collection.
+
+    A job that materializes step after step then needs disk for its largest step instead of for all of them.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. A cache that the caller holds is left alone."""
