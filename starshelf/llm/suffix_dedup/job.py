@@ -31,7 +31,7 @@ from starshelf.llm.suffix_dedup.suffixes import (
     single_windows,
     string_order,
 )
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, short_lived_shuffles
 
 MIN_LENGTH = 100
 BUCKET_BYTES = 5 * 2**20
@@ -46,7 +46,6 @@ _SAMPLE_FRACTION = 0.02
 # A parcel holds a sorted run, or spans that are settled already and only ride along.
 _PARCEL = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "spans": pa.binary()})
 _PARCEL_COLUMNS = "bucket bigint, run binary, spans binary"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(
@@ -70,7 +69,9 @@ def remove_repeats(
     owner, found = unused_name(docs, "owner"), unused_name(docs, "spans")
     # A document's spans take no more room than its text does, give or take a constant factor.
     per_document = spans.groupBy(F.col("id").alias(owner)).agg(F.collect_list(F.struct("start", "end")).alias(found))
-    joined = docs.join(_store_and_free_shuffles(per_document), F.col(id_column) == F.col(owner), "left")
+    with short_lived_shuffles(docs.sparkSession):
+        per_document = materialize(per_document)
+    joined = docs.join(per_document, F.col(id_column) == F.col(owner), "left")
     outputs = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept_bytes binary, kept_text string"
     return with_computed(joined, [utf8(text_column), F.col(found)], outputs, lambda: _cut).drop(owner, found)
 
@@ -207,17 +208,6 @@ def _hot_routes(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
     return np.sort(hot.select("route").toArrow()["route"].to_numpy())
 
 
-def _store_and_free_shuffles(df: DataFrame) -> DataFrame:
-    """Materialize, and have Spark delete the exchanged runs at once instead of at some later garbage collection."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, True)
-    try:
-        return materialize(df)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
     owner = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
     removed = maximal_spans(np.column_stack([owner, *(bound.to_numpy() for bound in spans.flatten().flatten())]))
