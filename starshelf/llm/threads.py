@@ -3,24 +3,31 @@
 A message's lines are sorted into levels by their leading ``>`` marks. Each level is normalised and hashed in three
 ways: with the level that it quotes in turn, on its own, and sentence by sentence. A quotation thus finds its
 original although it was re-wrapped or trimmed, and equal replies are told apart by what they answered.
+
+Most replies quote their parent whole, and are linked by two hashes. Only the others have their sentences and their
+deeper levels looked up, which is most of the text of a long thread.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.chains import chain_ends
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, supersede
+from starshelf.sources.scratch import materialize, release, short_lived_shuffles, supersede
+from starshelf.sources.sizes import will_be_broadcast
 
 MAX_TURNS = 256
 # A shorter sentence is too common to point at one message, unless it is all that the message says.
 MIN_SENTENCE_CHARS = 20
 DEFAULT_ROLE = "user"
 
-# A line such as "On Monday, Kim wrote:" right above a quotation, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]{0,3})\n(?=(?:[ \t]*\n)?[ \t]*>)"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+# The end of a line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
+_ATTRIBUTION = r"(wrote|writes|schrieb|a écrit|escribió) ?: *$"
 _QUOTE_MARKS = " \t>"
+# The ranks of a match, from the weakest evidence to the strongest.
+_SENTENCE, _WHOLE, _IN_CONTEXT = range(3)
 
 
 def conversations_from_quotes(
@@ -45,11 +52,14 @@ def conversations_from_quotes(
     """
     links = reply_links(messages, id_column, time_column, text_column, scope_column)
     first_replies = links.groupBy(F.col("parent_id").alias("next")).agg(F.min(F.struct("time", "id")).alias("reply"))
-    chains = chain_ends(first_replies.select(F.col("reply.id").alias("node"), "next")).withColumnRenamed("node", "id")
+    with short_lived_shuffles(messages.sparkSession):
+        chains = chain_ends(first_replies.select(F.col("reply.id").alias("node"), "next"))
+    chains = chains.withColumnRenamed("node", "id")
 
     role = F.coalesce(F.col(role_column).cast("string"), F.lit(DEFAULT_ROLE))
-    turn = F.struct(role.alias("role"), _own_words(_without_attributions(text_column)).alias("content"))
-    turns = messages.select(F.col(id_column).alias("id"), turn.alias("turn")).where(F.col("id").isNotNull())
+    parsed = messages.select(F.col(id_column).alias("id"), role.alias("role"), _lines(text_column).alias("lines"))
+    turn = F.struct("role", _own_words(_without_attributions(F.col("lines"))).alias("content"))
+    turns = parsed.where(F.col("id").isNotNull()).select("id", turn.alias("turn"))
     turns = turns.groupBy("id").agg(F.min("turn").alias("turn")).join(links, "id", "left").join(chains, "id", "left")
 
     place = F.coalesce("steps", F.lit(0))
@@ -72,68 +82,146 @@ def reply_links(
     """``id``, ``time`` and ``parent_id`` of each message that quotes an earlier one of the same scope, such as a list.
 
     A passage belongs to the first message that says it in its own words, so a common one is joined to one row and
-    not to all. The parent is the message with the most matching text at the shallowest level that matches any; on
-    a tie, the latest. Messages are ordered by time, null first, and then by id, so links never form a cycle.
+    not to all. The shallowest level that matches anything decides. There, a message that is quoted together with
+    what it answered comes first, then one that is quoted whole, then the one with the most text in matching
+    sentences, and on a tie the latest. Messages are ordered by time, null first, and then by id, so links never
+    form a cycle.
     """
     scope = F.col(scope_column) if scope_column else F.lit(None)
     message = F.struct(F.col(time_column).alias("time"), F.col(id_column).alias("id"))
-    lines = F.transform(F.split(_without_attributions(text_column), "\n"), _parse_line)
     parsed = messages.where(F.col(id_column).isNotNull()).select(
-        message.alias("message"), F.xxhash64(scope).alias("scope"), lines.alias("lines")
+        message.alias("message"), F.xxhash64(scope).alias("scope"), _lines(text_column).alias("lines")
     )
-    levelled = parsed.select("message", "scope", _levels(F.col("lines")).alias("levels"))
-    hashed = materialize(levelled.select("message", "scope", _passages(F.col("levels")).alias("passages")))
+    parsed = parsed.withColumn("lines", F.filter(_without_attributions(F.col("lines")), _has_words))
+
+    with short_lived_shuffles(messages.sparkSession):
+        hashed = _hashed(parsed, F.slice(_depths(F.col("lines")), 1, 3), _outer_wholes)
+        wholes = hashed.select("message", "scope", F.inline("passages"))
+        links = materialize(_best_originals(wholes.where("depth > 0"), wholes))
+        quoting = hashed.where(F.array_max("passages.depth") > 0).select("message.id", "scope")
+        unlinked = supersede(hashed, quoting.join(links, "id", "left_anti"))
+        if not unlinked.isEmpty():
+            links = links.union(_links_by_any_passage(parsed, unlinked))
+        release(unlinked)
+    return links
+
+
+def _links_by_any_passage(parsed: DataFrame, unlinked: DataFrame) -> DataFrame:
+    """The links of the ``unlinked`` ids, from all their levels and sentences."""
+    scopes = materialize(unlinked.select("scope").distinct())
+    # Other scopes hold no original. Leaving them out saves parsing, but would not be worth a shuffle of the texts.
+    if will_be_broadcast(scopes):
+        parsed = parsed.join(scopes, "scope", "left_semi")
+    hashed = _hashed(parsed, _depths(F.col("lines")), lambda levels: F.concat(_wholes(levels), _sentences(levels)))
     passages = hashed.select("message", "scope", F.inline("passages"))
+    seekers = hashed.join(unlinked.select("id"), F.col("message.id") == F.col("id"), "left_semi")
+    quotes = seekers.select("message", "scope", F.inline("passages")).where("depth > 0")
+    links = materialize(_best_originals(quotes, passages))
+    release(scopes, hashed)
+    return links
+
+
+def _hashed(parsed: DataFrame, depths: Column, passages: Callable[[Column], Column]) -> DataFrame:
+    """Per ``message``, stored: the ``passages`` that a function finds in its levels of the given depths."""
+
+    def level(depth: Column) -> Column:
+        words = F.array_join(F.filter("lines", lambda line: line["depth"] == depth)["words"], " ")
+        return F.struct(depth.alias("depth"), words.alias("words"), _normalised_hash(words).alias("hash"))
+
+    levelled = parsed.select("message", "scope", F.transform(depths, level).alias("levels"))
+    return materialize(levelled.select("message", "scope", passages(F.col("levels")).alias("passages")))
 
+
+def _best_originals(quotes: DataFrame, passages: DataFrame) -> DataFrame:
+    """``id``, ``time`` and ``parent_id`` of the messages whose quotes match the own passages of an earlier one."""
     originals = passages.where("depth = 0").groupBy("scope", "hash").agg(F.min("message").alias("original"))
-    matches = skew_join(passages.where("depth > 0"), originals, ["scope", "hash"]).where("original < message")
-    evidence = matches.groupBy("message", "depth", "original").agg(F.sum("weight").alias("weight"))
+    matches = skew_join(quotes, originals, ["scope", "hash"]).where("original < message")
+    evidence = matches.groupBy("message", "depth", "original").agg(
+        F.max("rank").alias("rank"), F.sum("weight").alias("weight")
+    )
     best = evidence.groupBy(F.col("message.id").alias("id")).agg(
-        F.max(F.struct(-F.col("depth"), "weight", "original", "message")).alias("best")
+        F.max(F.struct(-F.col("depth"), "rank", "weight", "original", "message")).alias("best")
     )
-    return supersede(hashed, best.select("id", "best.message.time", F.col("best.original.id").alias("parent_id")))
+    return best.select("id", "best.message.time", F.col("best.original.id").alias("parent_id"))
+
 
+def _lines(text_column: str) -> Column:
+    """Each line's ``depth`` and its ``words``. A quoted line loses its marks, and any other stays as it is."""
+
+    def parse(line: Column) -> Column:
+        words = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(words))
+        quoted = F.struct(F.length(_squeezed(marks)).alias("depth"), words.alias("words"))
+        own = F.struct(F.lit(0).alias("depth"), line.alias("words"))
+        return F.when(F.ltrim(line, F.lit(" \t")).startswith(">"), quoted).otherwise(own)
 
-def _without_attributions(text_column: str) -> Column:
     text = F.replace(F.coalesce(text_column, F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    return F.regexp_replace(text, _ATTRIBUTION, "")
+    return F.transform(F.split(text, "\n"), parse)
 
 
-def _own_words(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, _QUOTED_LINE, ""), F.lit(" \t\n"))
+def _has_words(line: Column) -> Column:
+    return F.ltrim(line["words"], F.lit(" \t")) != ""
 
 
-def _parse_line(line: Column) -> Column:
-    marks = F.regexp_extract(line, f"^[{_QUOTE_MARKS}]*", 0)
-    depth = F.length(F.translate(marks, " \t", ""))
-    return F.struct(depth.alias("depth"), F.ltrim(line, F.lit(_QUOTE_MARKS)).alias("words"))
+def _without_attributions(lines: Column) -> Column:
+    """The lines but those that only introduce a deeper quotation, right below or after one empty line."""
 
+    def introduces(line: Column, place: Column) -> Column:
+        below = F.get(lines, place + 1)
+        following = F.when(_has_words(below), below["depth"]).otherwise(F.get(lines, place + 2)["depth"])
+        deeper = F.coalesce(following, F.lit(0)) > line["depth"]
+        return deeper & F.rtrim(line["words"]).endswith(":") & line["words"].rlike(_ATTRIBUTION)
 
-def _levels(lines: Column) -> Column:
-    """For each depth that occurs, from 0 up: all its words in lower case, with single spaces between them."""
+    return F.filter(lines, lambda line, place: ~introduces(line, place))
 
-    def level(depth: Column) -> Column:
-        words = F.array_join(F.filter(lines, lambda line: line["depth"] == depth)["words"], " ")
-        return F.struct(depth.alias("depth"), F.trim(F.regexp_replace(F.lower(words), r"\s+", " ")).alias("words"))
 
-    return F.transform(F.array_sort(F.array_distinct(lines["depth"])), level)
+def _own_words(lines: Column) -> Column:
+    return F.btrim(F.array_join(F.filter(lines, lambda line: line["depth"] == 0)["words"], "\n"), F.lit(" \t\n"))
+
 
+def _depths(lines: Column) -> Column:
+    return F.sort_array(F.array_distinct(lines["depth"]))
 
-def _passages(levels: Column) -> Column:
-    """``depth``, ``hash`` and ``weight`` of everything that could be quoted or be a quotation."""
+
+def _squeezed(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(" ")), F.lit("\t"))
+
+
+def _normalised_hash(words: Column) -> Column:
+    """Case and spacing do not count, so re-wrapping changes nothing, even in scripts that use no spaces."""
+    return F.xxhash64(F.lower(_squeezed(words)))
+
+
+def _passage(level: Column, hashed: Column, rank: int, weight: Column | int = 0) -> Column:
+    fields = {"depth": level["depth"], "hash": hashed, "rank": F.lit(rank), "weight": F.lit(weight)}
+    return F.struct(*[column.alias(name) for name, column in fields.items()])
+
+
+def _wholes(levels: Column) -> Column:
+    """Two passages for each level: together with the level that it answered, and on its own."""
 
     def of_level(level: Column, place: Column) -> Column:
-        def passage(words: Column, *context: Column) -> Column:
-            hashed = F.xxhash64(words, *context)
-            return F.struct(level["depth"].alias("depth"), hashed.alias("hash"), F.length(words).alias("weight"))
+        in_context = F.xxhash64(level["hash"], F.get(levels, place + 1)["hash"])
+        return F.array(_passage(level, in_context, _IN_CONTEXT), _passage(level, level["hash"], _WHOLE))
+
+    return F.flatten(F.transform(levels, of_level))
+
+
+def _outer_wholes(levels: Column) -> Column:
+    """The wholes of a message's own words and of its shallowest quotation."""
+    shallowest = F.coalesce(F.array_min(F.array_remove(levels["depth"], 0)), F.lit(0))
+    return F.filter(_wholes(levels), lambda passage: passage["depth"] <= shallowest)
+
+
+def _sentences(levels: Column) -> Column:
+    """A passage for each telling sentence of each level, weighted by its length."""
 
-        answered = F.coalesce(F.get(levels, place + 1)["words"], F.lit(""))
-        sentences = F.split(level["words"], r" (?<=[.!?] )")
+    def of_level(level: Column) -> Column:
+        sentences = F.split(F.trim(F.regexp_replace(level["words"], r"\s{2,}|\t", " ")), r" (?<=[.!?] )")
         telling = F.array_distinct(F.filter(sentences, lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS))
-        wholes = F.array(passage(level["words"], answered), passage(level["words"]))
-        return F.concat(wholes, F.transform(telling, lambda sentence: passage(sentence)))
+        return F.transform(telling, lambda words: _passage(level, _normalised_hash(words), _SENTENCE, F.length(words)))
 
-    return F.filter(F.flatten(F.transform(levels, of_level)), lambda passage: passage["weight"] > 0)
+    return F.flatten(F.transform(levels, of_level))
 
 
 def _chat_markup(message: Column) -> Column:

@@ -1,7 +1,9 @@
 """Quotations link replies to their originals. All messages here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from starshelf.llm import threads
 from starshelf.llm.threads import conversations_from_quotes, reply_links
 from starshelf.sources.tables import small_table
 from tests.llm.corpus import by_id
@@ -43,6 +45,36 @@ def test_equal_messages_are_told_apart_by_context_scope_and_time(spark):
     assert {row.id: row.parent_id for row in links.collect()} == expected
 
 
+def test_a_stock_reply_of_whole_sentences_is_told_apart_by_what_it_answered(spark):
+    stock = "Thank you for writing to us. We will look into it right away."
+    rows = [
+        ("kettle", 1, "user", "My kettle leaks."),
+        ("toaster", 2, "user", "My toaster smokes."),
+        ("about the kettle", 3, "assistant", f"{stock}\n> My kettle leaks."),
+        ("about the toaster", 4, "assistant", f"{stock}\n> My toaster smokes."),
+        ("reminder", 5, "user", f"Any news?\n> {stock}\n> Kim wrote:\n>\n> > My toaster smokes."),
+    ]
+    assert by_id(reply_links(small_table(spark, rows, SCHEMA)), "id")["reminder"].parent_id == "about the toaster"
+
+
+def test_text_without_spaces_is_found_after_wrapping(spark):
+    rows = [("first", 1, "user", "水壶的把手漏水了"), ("second", 2, "assistant", "> 水壶的把\n> 手漏水了\n换一个")]
+    assert reply_links(small_table(spark, rows, SCHEMA)).collect() == [("second", 2, "first")]
+
+
+@pytest.mark.parametrize("prune_scopes", [True, False])
+def test_a_trimmed_parent_beats_a_grandparent_that_is_quoted_whole(spark, monkeypatch, prune_scopes):
+    monkeypatch.setattr(threads, "will_be_broadcast", lambda _: prune_scopes)
+    rows = [
+        ("a", 1, "x", QUESTION),
+        ("b", 2, "x", f"Order the blue gasket, please. It takes a week to arrive.\n> {QUESTION}"),
+        ("c", 3, "x", f"That long?\n> It takes a week to arrive.\n> > {QUESTION}"),
+        ("other", 0, "y", "It takes a week to arrive."),
+    ]
+    links = reply_links(small_table(spark, rows, SCHEMA), scope_column="role")
+    assert sorted(links.collect()) == [("b", 2, "a"), ("c", 3, "b")]
+
+
 def test_a_long_thread_comes_in_bounded_parts(spark):
     rows = [(f"m{n}", n, "user", f"step {n}\n> step {n - 1}") for n in range(100)]
     conversations = conversations_from_quotes(small_table(spark, rows, SCHEMA), max_turns=40)
