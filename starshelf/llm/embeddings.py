@@ -5,14 +5,17 @@ The planes follow from the nodes' numbers, so nothing is fitted, stored or broad
 together then depends only on its cosine, and the number of trees is calculated from the recall that is asked for.
 
 Each vector is shuffled once for every leaf that it reaches. With the defaults that is about 25 times for a million
-vectors and 230 times for a billion; larger leaves or a lower recall take fewer.
+vectors and 230 times for a billion; larger leaves or a lower recall take fewer. The forest is therefore searched in
+waves of a few branches each, so that only a fixed number of copies is on disk at a time, however large the table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +23,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.batches import as_lists, scrambled, with_computed
-from starshelf.llm.linking import block_sides, bounded_blocks, smallest_reachable, spanning_links
+from starshelf.llm.linking import block_sides, bounded_blocks, large_groups, smallest_reachable, spanning_links
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, release
+from starshelf.sources.scratch import materialize, release, short_lived_shuffles
 
 THRESHOLD = 0.9
 RECALL = 0.995
 LEAF_ROWS = 2048
 # Half the width of the overlap, in standard deviations of a projection. About one vector in eight lies in it.
 SPILL = 0.15
+# A wave shuffles about this many copies of the table at most.
+WAVE_COPIES = 4
 
 _N_DIRECTIONS = 1024
 _TILE_ROWS = 1024
 
 
+class Branch(NamedTuple):
+    """The part of a tree that lies behind its first ``turns``, which are 1 for above a plane and -1 for below."""
+
+    tree: int
+    turns: tuple[int, ...] = ()
+
+
 @dataclass(frozen=True)
 class Forest:
     depth: int
@@ -53,26 +65,41 @@ class Forest:
         missed_by_one = max(1 - (1 - parted) ** depth, 1e-12)
         return cls(depth, math.ceil(math.log(1 - recall, missed_by_one)), seed)
 
-    def leaves(self, vectors: pa.ListArray) -> pa.ListArray:
-        """For each vector, the numbers of all leaves that it reaches. Each vector length has trees of its own."""
+    def waves(self, max_copies: float) -> list[list[Branch]]:
+        """Sets of branches that hold every leaf once, each reached at most ``max_copies`` times by a mean vector."""
+        copies_per_tree = (2 * NormalDist().cdf(SPILL)) ** self.depth
+        n_turns = min(self.depth, max(0, math.ceil(math.log2(copies_per_tree / max_copies))))
+        branches = [Branch(tree, turns) for tree in range(self.n_trees) for turns in product((-1, 1), repeat=n_turns)]
+        per_wave = max(1, math.floor(max_copies * 2**n_turns / copies_per_tree))
+        n_waves = math.ceil(len(branches) / per_wave)
+        return [branches[wave::n_waves] for wave in range(n_waves)]
+
+    def leaves(self, vectors: pa.ListArray, branches: Sequence[Branch] = ()) -> pa.ListArray:
+        """For each vector, the numbers of the leaves that it reaches in the given branches, or else in all trees.
+
+        Each vector length has trees of its own.
+        """
+        branches = branches or [Branch(tree) for tree in range(self.n_trees)]
         lengths = vectors.value_lengths().to_numpy()
         owners, leaves = [], []
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            for reached, leaf in self._descend(_unit_rows(vectors.take(rows))):
+            for reached, leaf in self._descend(_unit_rows(vectors.take(rows)), branches):
                 owners.append(rows[reached])
                 leaves.append(leaf.view(np.int64))
         owner = np.concatenate(owners)
-        return as_lists(np.concatenate(leaves)[np.argsort(owner, kind="stable")], np.bincount(owner))
+        in_order = np.concatenate(leaves)[np.argsort(owner, kind="stable")]
+        return as_lists(in_order, np.bincount(owner, minlength=len(vectors)))
 
-    def _descend(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _descend(self, points: np.ndarray, branches: Sequence[Branch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         chance = np.random.default_rng([self.seed, points.shape[1]])
         directions = chance.standard_normal((_N_DIRECTIONS, points.shape[1]))
-        for root in chance.integers(2**63, size=self.n_trees, dtype=np.uint64):
-            rows, nodes = np.arange(len(points)), np.full(len(points), root)
-            for _ in range(self.depth):
+        roots = chance.integers(2**63, size=self.n_trees, dtype=np.uint64)
+        for tree, turns in branches:
+            rows, nodes = np.arange(len(points)), np.full(len(points), roots[tree])
+            for turn in turns + (0,) * (self.depth - len(turns)):
                 projections = np.einsum("ij,ij->i", points[rows], directions[nodes % _N_DIRECTIONS])
-                below, above = projections <= SPILL, projections >= -SPILL
+                below, above = (projections <= SPILL) & (turn <= 0), (projections >= -SPILL) & (turn >= 0)
                 rows = np.append(rows[below], rows[above])
                 nodes = scrambled(np.append(nodes[below] + 1, nodes[above] + 2))
             yield rows, nodes
@@ -86,39 +113,59 @@ def embedding_classes(
     recall: float = RECALL,
     leaf_rows: int = LEAF_ROWS,
     seed: int = 0,
+    wave_copies: float = WAVE_COPIES,
 ) -> DataFrame:
     """Per row only its ``id``, ``n_links`` to other rows, and ``component_id``, the smallest id that links reach.
 
     A pair links if it shares a leaf and its cosine, in double precision, is at least ``threshold``. A pair at the
     threshold is found with probability ``recall``, a closer one more surely, and equal vectors always, repeated
     rows among them. Vectors of different lengths never link. Nor does a row without an id, or whose vector is
-    null, zero, or holds a null or non-finite number.
+    null, zero, or holds a null or non-finite number. ``wave_copies`` trades disk for passes over the vectors, and
+    never changes the result.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie strictly between 0 and 1")
     rows = embeddings.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
     takes_part = F.col("id").isNotNull() & _has_direction(F.col("vector"))
-    rows = rows.withColumn("digest", F.when(takes_part, F.unhex(F.sha2(F.col("vector").cast("string"), 256))))
+    digest = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(f"half_{half}") for half in (0, 1)])
+    rows = rows.withColumn("digest", digest)
     one_of_equals = F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    nodes = materialize(rows.where(takes_part).groupBy("digest").agg(*one_of_equals))
 
-    forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_rows, seed)
-    placed = with_computed(nodes, [F.col("vector")], "leaves array<bigint>", lambda: lambda of: [forest.leaves(of)])
-    dealt = placed.select("node", "copies", "vector", F.explode("leaves").alias("leaf"))
-    blocks = bounded_blocks(dealt, "leaf", "node", 2 * leaf_rows)
-    columns = "source bigint, target bigint, n_links bigint"
-    found = materialize(blocks.applyInArrow(lambda block: _compare(block, forest, threshold), columns))
-
-    counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.join(counts, "node", "left").join(smallest_reachable(found), "node", "left")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    classes = materialize(linked.select("digest", n_links.alias("n"), F.coalesce("smallest", "node").alias("smallest")))
-    release(nodes, found)
-    return skew_join(materialize(rows.drop("vector")), classes, "digest", "left").select(
+    with short_lived_shuffles(embeddings.sparkSession):
+        nodes = materialize(rows.where(takes_part).groupBy("digest").agg(*one_of_equals))
+        forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_rows, seed)
+        crowded = large_groups(_in_leaves(nodes, forest), "leaf", 2 * leaf_rows)
+        waves = [_search(nodes, forest, wave, crowded, threshold) for wave in forest.waves(wave_copies)]
+        found = reduce(DataFrame.union, waves)
+
+        counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
+        linked = nodes.join(counts, "node", "left").join(smallest_reachable(found), "node", "left")
+        n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n")
+        classes = materialize(linked.select("digest", n_links, F.coalesce("smallest", "node").alias("smallest")))
+    release(nodes, crowded, *waves)
+    members = materialize(rows.select("id", F.when(takes_part, F.col("digest")).alias("digest")))
+    return skew_join(members, classes, "digest", "left").select(
         "id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("smallest", "id").alias("component_id")
     )
 
 
+def _in_leaves(nodes: DataFrame, forest: Forest, branches: Sequence[Branch] = ()) -> DataFrame:
+    """One copy of a node for each ``leaf`` that it reaches."""
+
+    def leaves(vectors: pa.ListArray) -> list[pa.ListArray]:
+        return [forest.leaves(vectors, branches)]
+
+    placed = with_computed(nodes, [F.col("vector")], "leaves array<bigint>", lambda: leaves)
+    return placed.select("node", "copies", "vector", F.explode("leaves").alias("leaf"))
+
+
+def _search(nodes: DataFrame, forest: Forest, wave: list[Branch], crowded: DataFrame, threshold: float) -> DataFrame:
+    """Stored: what :func:`_compare` finds in the leaves of one wave. A lost executor repeats no earlier wave."""
+    blocks = bounded_blocks(_in_leaves(nodes, forest, wave), "leaf", "node", crowded)
+    columns = "source bigint, target bigint, n_links bigint"
+    return materialize(blocks.applyInArrow(lambda block: _compare(block, forest, threshold), columns))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
@@ -145,9 +192,9 @@ def _compare(block: pa.Table, forest: Forest, threshold: float) -> pa.Table:
         if left is right and i > j:
             continue
         tiles = left.slice(i, _TILE_ROWS), right.slice(j, _TILE_ROWS)
-        (rows, row_norms), (columns, column_norms) = (_scaled_rows(tile["vector"].combine_chunks()) for tile in tiles)
-        close = rows @ columns.T / np.outer(row_norms, column_norms) >= threshold
-        pairs = np.argwhere(np.triu(close, 1) if left is right and i == j else close).T
+        pairs = _close_pairs(*(tile["vector"].combine_chunks() for tile in tiles), threshold)
+        if left is right and i == j:
+            pairs = pairs[:, pairs[0] < pairs[1]]
         if not pairs.size:
             continue
         pairs = pairs[:, ~_meet_in_a_lower_leaf(tiles, pairs, forest, leaf)]
@@ -161,6 +208,18 @@ def _compare(block: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     return pa.table(list(np.hstack([spanning, *tallies])), ["source", "target", "n_links"])
 
 
+def _close_pairs(left: pa.ListArray, right: pa.ListArray, threshold: float) -> np.ndarray:
+    """The places of the pairs whose cosine reaches the threshold, as columns of two rows.
+
+    Only the few products that come near it are divided by their norms, which costs more than the products do.
+    """
+    (rows, row_norms), (columns, column_norms) = _scaled_rows(left), _scaled_rows(right)
+    products = rows @ columns.T
+    lowest = threshold * (1 - 1e-12) * row_norms * column_norms.min()
+    i, j = np.divmod(np.flatnonzero(products >= lowest[:, None]), len(columns))
+    return np.stack([i, j])[:, products[i, j] / (row_norms[i] * column_norms[j]) >= threshold]
+
+
 def _meet_in_a_lower_leaf(tiles: tuple[pa.Table, pa.Table], pairs: np.ndarray, forest: Forest, leaf: int) -> np.ndarray:
     """A pair counts only in the lowest-numbered leaf that it shares, so no list of pairs needs deduplicating.
 

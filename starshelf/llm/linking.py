@@ -12,14 +12,18 @@ from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize, supersede
 
 
-def bounded_blocks(rows: DataFrame, group: str, member: str, max_rows: int) -> GroupedData:
+def large_groups(rows: DataFrame, group: str, max_rows: int) -> DataFrame:
+    """Stored: each group of more than ``max_rows``, and the ``n_parts`` of about that size to cut it into."""
+    sizes = rows.groupBy(group).count().where(F.col("count") > max_rows)
+    return materialize(sizes.select(group, F.ceil(F.col("count") / max_rows).cast("int").alias("n_parts")))
+
+
+def bounded_blocks(rows: DataFrame, group: str, member: str, large: DataFrame) -> GroupedData:
     """Blocks in which any two members of a group meet exactly once, as :func:`block_sides` pairs them up.
 
-    A group of up to ``max_rows`` is one block. A larger one is cut into parts of about that size, and every
-    part and every two parts form a block, so that it spreads over many tasks and loses no pair.
+    A group is one block, unless it is one of the :func:`large_groups`. Then every part and every two parts
+    form a block, so that it spreads over many tasks and loses no pair.
     """
-    sizes = rows.groupBy(group).count().where(F.col("count") > max_rows)
-    large = materialize(sizes.select(group, F.ceil(F.col("count") / max_rows).cast("int").alias("n_parts")))
     n_parts = F.coalesce("n_parts", F.lit(1))
     copies = skew_join(rows, large, group, "left").select(
         *rows.columns,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.batches import at_white_space, unused_name, utf8, with_computed
-from starshelf.llm.linking import block_sides, bounded_blocks, smallest_reachable, spanning_links
+from starshelf.llm.linking import block_sides, bounded_blocks, large_groups, smallest_reachable, spanning_links
 from starshelf.operators.skew import skew_join
 from starshelf.sources.scratch import materialize, supersede
 
@@ -91,7 +91,7 @@ def close_links(nodes: DataFrame, radius: int = RADIUS, cell_rows: int = CELL_RO
     keys = [F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in _slice_masks(radius, n_cells)]
     cells = [F.pmod(F.xxhash64(key), F.lit(n_cells)) + place * n_cells for place, key in enumerate(keys)]
     dealt = nodes.select("node", "fingerprint", F.explode(F.array(*cells)).alias("cell"))
-    blocks = bounded_blocks(dealt, "cell", "fingerprint", 2 * cell_rows)
+    blocks = bounded_blocks(dealt, "cell", "fingerprint", large_groups(dealt, "cell", 2 * cell_rows))
     return blocks.applyInArrow(lambda block: _compare(block, radius), "source bigint, target bigint")
 
 

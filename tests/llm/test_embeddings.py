@@ -60,6 +60,15 @@ def test_forests_for_large_tables_reach_their_recall(n_vectors):
     assert sum(not set(one).isdisjoint(other) for one, other in zip(left, right)) >= 930
 
 
+@pytest.mark.parametrize("n_vectors", [10**3, 10**6, 10**9])
+def test_waves_hold_every_leaf_once_and_few_copies_at_any_size(n_vectors):
+    vectors = pa.array(np.random.default_rng(3).standard_normal((500, 64)).tolist())
+    forest = Forest.sized_for(n_vectors, threshold=0.9, recall=0.995, leaf_rows=2048)
+    waves = [forest.leaves(vectors, wave).to_pylist() for wave in forest.waves(max_copies=4)]
+    assert [sorted(sum(lists, [])) for lists in zip(*waves)] == list(map(sorted, forest.leaves(vectors).to_pylist()))
+    assert max(sum(map(len, wave)) for wave in waves) < 5 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     sound = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, 0.0], [-1.0, 0.0], [1.0, 1.0]]
