@@ -13,7 +13,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     Left out are comments, scripts, styles, the title, templates, fallback content, the body of a folded
     ``details``, and whatever is hidden by its attribute, its inline style, or a rule of the page's own style
-    sheets for its tag, class or id. A null page gives the empty text, and broken markup is never an error.
+    sheets for its tag, classes and id. A null page gives the empty text, and broken markup is never an error.
     """
 
     def texts(html: pa.Array) -> list[list[str]]:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from starshelf.llm.pages.styles import Rules, page_rules, style_of
 from starshelf.llm.pages.tree import BLOCKS, CELLS, HEADINGS, LISTS, Element
 
 # Cells are aligned up to this column. Further right they just follow each other, so padding stays bounded.
@@ -23,14 +24,12 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _CELL_GAP = "  "
 
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class _Context(NamedTuple):
     """What an element inherits."""
 
-    rules: dict[str, dict[str, str]]
+    rules: Rules
     visible: bool = True
     preformatted: bool = False
     # The next item's number in an ordered list, nothing in another list, and None outside lists.
@@ -74,7 +73,7 @@ class _Flow:
 
 def render(root: Element) -> str:
     """The visible text. Paragraphs are set off by an empty line, and other blocks by a line break."""
-    return "\n".join(_lines(root, _Context(_style_rules(root))))
+    return "\n".join(_lines(root, _Context(page_rules(root))))
 
 
 def _lines(element: Element, context: _Context) -> list[str]:
@@ -98,7 +97,7 @@ def _lay_out_children(element: Element, context: _Context, flow: _Flow) -> None:
 
 def _lay_out(element: Element, context: _Context, flow: _Flow) -> None:
     tag, attributes, _ = element
-    style = _style(element, context.rules)
+    style = style_of(element, context.rules)
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     if style.get("display", "none" if hidden else "") == "none":
         return
@@ -192,42 +191,3 @@ def _width(text: str) -> int:
     if text.isascii():
         return len(text)
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
-
-
-def _style(element: Element, rules: dict[str, dict[str, str]]) -> dict[str, str]:
-    """The declarations that apply to an element, the more specific ones winning."""
-    style = {}
-    if rules:
-        classes = [f".{name}" for name in element.attributes.get("class", "").split()]
-        typed = [element.tag + name for name in classes]
-        for selector in (element.tag, *classes, *typed, f"#{element.attributes.get('id', '')}"):
-            style.update(rules.get(selector, ()))
-    if "style" in element.attributes:
-        style.update(_DECLARATION.findall(element.attributes["style"].lower()))
-    return style
-
-
-def _style_rules(root: Element) -> dict[str, dict[str, str]]:
-    """The unconditional rules of the page's own style sheets, by selector."""
-    rules = {}
-    for sheet in _style_sheets(root):
-        depth, selectors = 0, ""
-        pieces = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declarations := dict(_DECLARATION.findall(text.lower()))):
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declarations)
-            depth = depth + 1 if brace == "{" else max(0, depth - 1)
-    return rules
-
-
-def _style_sheets(element: Element) -> Iterator[str]:
-    if element.tag == "style":
-        if element.attributes.get("media", "all").lower() in ("all", "screen"):
-            yield from element.children
-    elif element.tag != "template":
-        for child in element.children:
-            if not isinstance(child, str):
-                yield from _style_sheets(child)

@@ -24,6 +24,21 @@ CASES = {
         '<p class="big ad">x<p id=top>x<p class=main>a<p class=ad style="display:block">b',
         "a\n\nb",
     ),
+    "the later rule wins": (
+        "<style>.on {display: block} .off {display: none}</style><p class='off on'>x<p class='on off'>x<p class=on>a",
+        "a",
+    ),
+    "the more specific rule wins": (
+        "<style>.tab.open {display: block} P#top {display: none} .tab {display: none}</style>"
+        "<p class=tab>x<p class='open tab'>a<p id=top class='open tab'>x<div id=top>b",
+        "a\n\nb",
+    ),
+    "the important rule wins": (
+        "<style>.ad {display: none !important} .ad, #a {display: block}</style>"
+        "<p class=ad id=a style='display: block'>x<p class=ad style='display: block!important'>a"
+        "<p style='/* display: none */'>b",
+        "a\n\nb",
+    ),
     "details": ("<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
     "icons": ("<svg><title/><desc>x</desc><path/></svg>a", "a"),
     "preformatted": ("a<pre>\nif x:\n\n    y  = 1\n</pre>b", "a\n\nif x:\n\n    y  = 1\n\nb"),
