@@ -66,8 +66,10 @@ def drop_near_copies(
     copy = unused_name(docs, "copy")
     copies = materialize(classes.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(copy)))
     kept = docs.join(copies, F.col(id_column) == F.col(copy), "left_anti")
-    repeated_ids = docs.groupBy(F.col(id_column).alias("id")).count().where(F.col("count") > 1)
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates([id_column, text_column])
+    has_id = F.col(id_column).isNotNull()
+    if docs.where(has_id).groupBy(F.col(id_column).alias("id")).count().where(F.col("count") > 1).isEmpty():
+        return kept
+    return kept.where(has_id).dropDuplicates([id_column, text_column]).union(docs.where(~has_id))
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -69,3 +69,8 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert simhash_classes(documents(spark, [])).collect() == []
+
+
+def test_rows_without_an_id_all_stay_beside_a_repeated_row(spark):
+    docs = documents(spark, ["the same few words"] * 5, [None, None, 1, 1, 2])
+    assert [row.doc_id for row in drop_near_copies(docs).orderBy("doc_id").collect()] == [None, None, 1]
