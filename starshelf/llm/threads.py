@@ -10,12 +10,13 @@ deeper levels looked up, which is most of the text of a long thread.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshelf.operators.asof import latest_before
 from starshelf.operators.chains import chain_ends
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, release, short_lived_shuffles, supersede
+from starshelf.sources.scratch import materialize, release, short_lived_shuffles
 from starshelf.sources.sizes import will_be_broadcast
 
 MAX_TURNS = 256
@@ -28,6 +29,8 @@ _ATTRIBUTION = r"(wrote|writes|schrieb|a écrit|escribió) ?: *$"
 _QUOTE_MARKS = " \t>"
 # The ranks of a match, from the weakest evidence to the strongest.
 _SENTENCE, _WHOLE, _IN_CONTEXT = range(3)
+_PASSAGE = ["scope", "hash"]
+_LEVEL = ["message", "depth"]
 
 
 def conversations_from_quotes(
@@ -81,11 +84,10 @@ def reply_links(
 ) -> DataFrame:
     """``id``, ``time`` and ``parent_id`` of each message that quotes an earlier one of the same scope, such as a list.
 
-    A passage belongs to the first message that says it in its own words, so a common one is joined to one row and
-    not to all. The shallowest level that matches anything decides. There, a message that is quoted together with
-    what it answered comes first, then one that is quoted whole, then the one with the most text in matching
-    sentences, and on a tie the latest. Messages are ordered by time, null first, and then by id, so links never
-    form a cycle.
+    Every earlier message that says a quoted passage in its own words is a candidate. The shallowest level that
+    matches anything decides. There, a message that is quoted together with what it answered comes first, then one
+    that is quoted whole, then the one with the most text in matching sentences, and on a tie the latest. Messages
+    are ordered by time, null first, and then by id, so links never form a cycle.
     """
     scope = F.col(scope_column) if scope_column else F.lit(None)
     message = F.struct(F.col(time_column).alias("time"), F.col(id_column).alias("id"))
@@ -95,51 +97,93 @@ def reply_links(
     parsed = parsed.withColumn("lines", F.filter(_without_attributions(F.col("lines")), _has_words))
 
     with short_lived_shuffles(messages.sparkSession):
-        hashed = _hashed(parsed, F.slice(_depths(F.col("lines")), 1, 3), _outer_wholes)
-        wholes = hashed.select("message", "scope", F.inline("passages"))
-        links = materialize(_best_originals(wholes.where("depth > 0"), wholes))
-        quoting = hashed.where(F.array_max("passages.depth") > 0).select("message.id", "scope")
-        unlinked = supersede(hashed, quoting.join(links, "id", "left_anti"))
+        wholes = materialize(_passages(parsed, F.slice(_depths(F.col("lines")), 1, 3), _outer_wholes))
+        quotes, originals = wholes.where("depth > 0"), wholes.where("depth = 0")
+        matches = _latest_originals(quotes, originals)
+        links = materialize(_best_originals(matches))
+        unlinked = materialize(quotes.select("message.id", "scope").join(links, "id", "left_anti").distinct())
+        release(matches)
         if not unlinked.isEmpty():
-            links = links.union(_links_by_any_passage(parsed, unlinked))
-        release(unlinked)
+            links = links.union(_links_by_any_passage(parsed, unlinked, originals))
+        release(wholes, unlinked)
     return links
 
 
-def _links_by_any_passage(parsed: DataFrame, unlinked: DataFrame) -> DataFrame:
+def _links_by_any_passage(parsed: DataFrame, unlinked: DataFrame, whole_originals: DataFrame) -> DataFrame:
     """The links of the ``unlinked`` ids, from all their levels and sentences."""
-    scopes = materialize(unlinked.select("scope").distinct())
+    seekers = parsed.join(unlinked.select("id"), F.col("message.id") == F.col("id"), "left_semi")
+    depths = F.array_remove(_depths(F.col("lines")), 0)
+    quotes = materialize(_passages(seekers, depths, lambda levels: F.concat(_wholes(levels), _sentences(levels))))
+    wholes = _latest_originals(quotes.where(F.col("rank") > _SENTENCE), whole_originals)
+
+    # From the first level that is matched whole, no part can change the outcome.
+    decided = wholes.groupBy("message").agg(F.min("depth").alias("decided"))
+    parts = quotes.where(F.col("rank") == _SENTENCE).join(decided, "message", "left")
+    parts = parts.where("decided IS NULL OR depth < decided").groupBy(*_LEVEL, *_PASSAGE)
+    parts = materialize(parts.agg(F.max("weight").alias("weight")))
+
+    scopes = materialize(parts.select("scope").distinct())
     # Other scopes hold no original. Leaving them out saves parsing, but would not be worth a shuffle of the texts.
     if will_be_broadcast(scopes):
         parsed = parsed.join(scopes, "scope", "left_semi")
-    hashed = _hashed(parsed, _depths(F.col("lines")), lambda levels: F.concat(_wholes(levels), _sentences(levels)))
-    passages = hashed.select("message", "scope", F.inline("passages"))
-    seekers = hashed.join(unlinked.select("id"), F.col("message.id") == F.col("id"), "left_semi")
-    quotes = seekers.select("message", "scope", F.inline("passages")).where("depth > 0")
-    links = materialize(_best_originals(quotes, passages))
-    release(scopes, hashed)
+    partial = _partial_matches(parts, _passages(parsed, F.lit([0]), _sentences))
+    links = materialize(_best_originals(wholes.drop(*_PASSAGE).unionByName(partial)))
+    release(quotes, wholes, parts, scopes, partial)
     return links
 
 
-def _hashed(parsed: DataFrame, depths: Column, passages: Callable[[Column], Column]) -> DataFrame:
-    """Per ``message``, stored: the ``passages`` that a function finds in its levels of the given depths."""
+def _partial_matches(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """Per quoted level, stored: each ``original`` that could be its best, with the ``weight`` of all they share.
+
+    The latest owner of the level's rarest passage is weighed first. If it has every passage that any earlier
+    message has, none can beat it. Otherwise all owners are weighed, but for those that have only the commonest
+    passages, which together weigh less. So a signature does not pair every quotation with every message.
+    """
+    sought = materialize(quotes.select(*_PASSAGE).distinct())
+    owned = materialize(skew_join(originals.select("message", *_PASSAGE), sought, _PASSAGE, "left_semi").distinct())
+    owners = owned.withColumnRenamed("message", "original")
+    counts = owned.groupBy(*_PASSAGE).agg(F.count("*").alias("n_owners"), F.min("message").alias("earliest"))
+    known = materialize(skew_join(quotes, counts, _PASSAGE).where("earliest < message").drop("earliest"))
+
+    def weighed(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select(*_LEVEL, "original").distinct().join(known, _LEVEL)
+        shared = pairs.join(owners, ["original", *_PASSAGE], "left_semi")
+        return shared.groupBy(*_LEVEL, "original").agg(F.sum("weight").alias("weight"))
+
+    rarest = known.groupBy(*_LEVEL).agg(F.min(F.struct("n_owners", *_PASSAGE)).alias("rarest"))
+    latest = _latest_originals(rarest.select(*_LEVEL, "rarest.*"), owned)
+    guesses = materialize(weighed(latest))
+
+    level = Window.partitionBy(*_LEVEL)
+    commonest_first = level.orderBy(F.desc("n_owners"), *_PASSAGE)
+    sums = {"total": F.sum("weight").over(level), "so_far": F.sum("weight").over(commonest_first)}
+    bounds = guesses.select(*_LEVEL, F.col("weight").alias("bound"))
+    decisive = known.join(bounds, _LEVEL).withColumns(sums).where("bound < total AND bound <= so_far")
+    rivals = skew_join(decisive, owners, _PASSAGE, keys_from=known).where("original < message")
+    matches = materialize(guesses.unionByName(weighed(rivals)).withColumn("rank", F.lit(_SENTENCE)))
+    release(sought, owned, known, latest, guesses)
+    return matches
+
+
+def _passages(parsed: DataFrame, depths: Column, passages: Callable[[Column], Column]) -> DataFrame:
+    """A row for each passage that a function finds in a ``message``'s levels of the given depths."""
 
     def level(depth: Column) -> Column:
         words = F.array_join(F.filter("lines", lambda line: line["depth"] == depth)["words"], " ")
         return F.struct(depth.alias("depth"), words.alias("words"), _normalised_hash(words).alias("hash"))
 
     levelled = parsed.select("message", "scope", F.transform(depths, level).alias("levels"))
-    return materialize(levelled.select("message", "scope", passages(F.col("levels")).alias("passages")))
+    return levelled.select("message", "scope", F.inline(passages(F.col("levels"))))
 
 
-def _best_originals(quotes: DataFrame, passages: DataFrame) -> DataFrame:
-    """``id``, ``time`` and ``parent_id`` of the messages whose quotes match the own passages of an earlier one."""
-    originals = passages.where("depth = 0").groupBy("scope", "hash").agg(F.min("message").alias("original"))
-    matches = skew_join(quotes, originals, ["scope", "hash"]).where("original < message")
-    evidence = matches.groupBy("message", "depth", "original").agg(
-        F.max("rank").alias("rank"), F.sum("weight").alias("weight")
-    )
-    best = evidence.groupBy(F.col("message.id").alias("id")).agg(
+def _latest_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """The quotes whose passage an earlier message has, stored, with the latest of those as ``original``."""
+    return latest_before(quotes, originals, _PASSAGE, "message", "original")
+
+
+def _best_originals(matches: DataFrame) -> DataFrame:
+    """``id``, ``time`` and ``parent_id`` of each matched message."""
+    best = matches.groupBy(F.col("message.id").alias("id")).agg(
         F.max(F.struct(-F.col("depth"), "rank", "weight", "original", "message")).alias("best")
     )
     return best.select("id", "best.message.time", F.col("best.original.id").alias("parent_id"))
@@ -198,11 +242,12 @@ def _passage(level: Column, hashed: Column, rank: int, weight: Column | int = 0)
 
 
 def _wholes(levels: Column) -> Column:
-    """Two passages for each level: together with the level that it answered, and on its own."""
+    """The passages of each level: together with the level that it answered, if there is one, and on its own."""
 
     def of_level(level: Column, place: Column) -> Column:
-        in_context = F.xxhash64(level["hash"], F.get(levels, place + 1)["hash"])
-        return F.array(_passage(level, in_context, _IN_CONTEXT), _passage(level, level["hash"], _WHOLE))
+        answered = F.get(levels, place + 1)["hash"]
+        in_context = F.when(answered.isNotNull(), _passage(level, F.xxhash64(level["hash"], answered), _IN_CONTEXT))
+        return F.array_compact(F.array(in_context, _passage(level, level["hash"], _WHOLE)))
 
     return F.flatten(F.transform(levels, of_level))
 

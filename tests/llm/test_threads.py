@@ -1,10 +1,13 @@
 """Quotations link replies to their originals. All messages here are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from starshelf.llm import threads
 from starshelf.llm.threads import conversations_from_quotes, reply_links
+from starshelf.session import session_like
 from starshelf.sources.tables import small_table
 from tests.llm.corpus import by_id
 
@@ -75,6 +78,33 @@ def test_a_trimmed_parent_beats_a_grandparent_that_is_quoted_whole(spark, monkey
     assert sorted(links.collect()) == [("b", 2, "a"), ("c", 3, "b")]
 
 
+@pytest.mark.parametrize("n_levels", [1, 2])
+def test_a_repeated_exchange_stays_one_conversation(spark, n_levels):
+    exchanges = ["ABABAB", "XXXY"]
+    rows = [
+        (f"{turns}{n}", n, turns, "\n".join("> " * depth + turns[n - depth] for depth in range(min(n, n_levels) + 1)))
+        for turns in exchanges
+        for n in range(len(turns))
+    ]
+    found = conversations_from_quotes(small_table(spark, rows, SCHEMA), scope_column="role").collect()
+    assert sorted("".join(message.content for message in row.messages) for row in found) == exchanges
+
+
+def test_links_across_many_slices_equal_a_comparison_of_all_pairs(spark):
+    chance = random.Random(0)
+    sentences = [f"This is sentence number {'1' * n}." for n in range(1, 8)]
+    said, quoted = ([chance.sample(sentences, chance.randint(1, 4)) for _ in range(150)] for _ in range(2))
+    rows = [(f"{n:03}", n // 50, "x", f"{' '.join(said[n])}\n> {' '.join(quoted[n])}") for n in range(150)]
+    expected = {}
+    for n, quote in enumerate(quoted):
+        scores = [(own == quote, sum(map(len, {*own} & {*quote})), place) for place, own in enumerate(said[:n])]
+        if scores and max(scores)[1]:
+            expected[n] = max(scores)[2]
+    sliced = session_like(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    links = reply_links(small_table(sliced, rows, SCHEMA))
+    assert {int(row.id): int(row.parent_id) for row in links.collect()} == expected
+
+
 def test_a_long_thread_comes_in_bounded_parts(spark):
     rows = [(f"m{n}", n, "user", f"step {n}\n> step {n - 1}") for n in range(100)]
     conversations = conversations_from_quotes(small_table(spark, rows, SCHEMA), max_turns=40)
