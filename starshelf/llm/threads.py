@@ -1,10 +1,11 @@
 """Turn mail or forum messages that quote each other into chat conversations, using only DataFrame functions.
 
-A message's lines are sorted into levels by their leading ``>`` marks. Each level is normalised and hashed in three
-ways: with the level that it quotes in turn, on its own, and sentence by sentence. A quotation thus finds its
-original although it was re-wrapped or trimmed, and equal replies are told apart by what they answered.
+A message's lines are sorted into levels by their leading ``>`` marks. Each level is normalised and hashed in four
+ways: with the level that it quotes in turn, on its own, sentence by sentence, and in overlapping windows of words.
+A quotation thus finds its original although it was re-wrapped or trimmed, even within a sentence, and equal replies
+are told apart by what they answered.
 
-Most replies quote their parent whole, and are linked by two hashes. Only the others have their sentences and their
+Most replies quote their parent whole, and are linked by two hashes. Only the others have their pieces and their
 deeper levels looked up, which is most of the text of a long thread.
 """
 
@@ -16,21 +17,30 @@ from pyspark.sql import functions as F
 from starshelf.operators.asof import latest_before
 from starshelf.operators.chains import chain_ends
 from starshelf.operators.skew import skew_join
-from starshelf.sources.scratch import materialize, release, short_lived_shuffles
+from starshelf.sources.scratch import materialize, release, short_lived_shuffles, supersede
 from starshelf.sources.sizes import will_be_broadcast
 
 MAX_TURNS = 256
-# A shorter sentence is too common to point at one message, unless it is all that the message says.
+# A shorter sentence or line is common, so it weighs 1 instead of its length.
 MIN_SENTENCE_CHARS = 20
+WINDOW_TOKENS = 3
+# A fuller bit filter only lets more passages through to the exact join.
+MAX_FILTER_WORDS = 2**20
 DEFAULT_ROLE = "user"
 
 # The end of a line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
 _ATTRIBUTION = r"(wrote|writes|schrieb|a écrit|escribió) ?: *$"
 _QUOTE_MARKS = " \t>"
+_SENTENCE_END = r" (?<=[.!?] )|(?<=[。！？｡．]) ?"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+# A word, or else one character: a mark of punctuation, or any of those scripts.
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|\S"
 # The ranks of a match, from the weakest evidence to the strongest.
-_SENTENCE, _WHOLE, _IN_CONTEXT = range(3)
+_FRAGMENT, _SENTENCE, _WHOLE, _IN_CONTEXT = range(4)
 _PASSAGE = ["scope", "hash"]
 _LEVEL = ["message", "depth"]
+_PIECE = ["rank", "piece", "weight"]
 
 
 def conversations_from_quotes(
@@ -86,8 +96,12 @@ def reply_links(
 
     Every earlier message that says a quoted passage in its own words is a candidate. The shallowest level that
     matches anything decides. There, a message that is quoted together with what it answered comes first, then one
-    that is quoted whole, then the one with the most text in matching sentences, and on a tie the latest. Messages
+    that is quoted whole, then the one with the most text in matching pieces, and on a tie the latest. Messages
     are ordered by time, null first, and then by id, so links never form a cycle.
+
+    A piece is a sentence, or a fragment: as much of a sentence as stands in one quoted line. A fragment matches
+    a message that has all its windows. Short pieces count for little: alone they must reach the weight of one
+    long piece or of half the level's fragments, so a greeting in a lost message does not tie it to a stranger.
     """
     scope = F.col(scope_column) if scope_column else F.lit(None)
     message = F.struct(F.col(time_column).alias("time"), F.col(id_column).alias("id"))
@@ -110,23 +124,27 @@ def reply_links(
 
 
 def _links_by_any_passage(parsed: DataFrame, unlinked: DataFrame, whole_originals: DataFrame) -> DataFrame:
-    """The links of the ``unlinked`` ids, from all their levels and sentences."""
+    """The links of the ``unlinked`` ids, from all their levels and pieces."""
     seekers = parsed.join(unlinked.select("id"), F.col("message.id") == F.col("id"), "left_semi")
     depths = F.array_remove(_depths(F.col("lines")), 0)
-    quotes = materialize(_passages(seekers, depths, lambda levels: F.concat(_wholes(levels), _sentences(levels))))
-    wholes = _latest_originals(quotes.where(F.col("rank") > _SENTENCE), whole_originals)
+    quotes = materialize(_passages(seekers, depths, _wholes, _sentences, _fragments))
+    wholes = _latest_originals(quotes.where(F.col("rank") > _SENTENCE).drop("piece"), whole_originals)
 
     # From the first level that is matched whole, no part can change the outcome.
     decided = wholes.groupBy("message").agg(F.min("depth").alias("decided"))
-    parts = quotes.where(F.col("rank") == _SENTENCE).join(decided, "message", "left")
-    parts = parts.where("decided IS NULL OR depth < decided").groupBy(*_LEVEL, *_PASSAGE)
-    parts = materialize(parts.agg(F.max("weight").alias("weight")))
+    parts = quotes.where(F.col("rank") <= _SENTENCE).join(decided, "message", "left")
+    parts = parts.where("decided IS NULL OR depth < decided").drop("decided").repartition("message").distinct()
+    piece = Window.partitionBy(*_LEVEL, *_PIECE)
+    parts = parts.withColumns({"size": F.count("*").over(piece), "lowest": F.min("hash").over(piece)})
+    once_per_fragment = F.when((F.col("rank") == _FRAGMENT) & (F.col("hash") == F.col("lowest")), F.col("weight"))
+    half = F.sum(once_per_fragment).over(Window.partitionBy(*_LEVEL)) / 2
+    parts = materialize(parts.withColumn("needed", F.least(half, F.lit(MIN_SENTENCE_CHARS))).drop("lowest"))
 
     scopes = materialize(parts.select("scope").distinct())
     # Other scopes hold no original. Leaving them out saves parsing, but would not be worth a shuffle of the texts.
     if will_be_broadcast(scopes):
         parsed = parsed.join(scopes, "scope", "left_semi")
-    partial = _partial_matches(parts, _passages(parsed, F.lit([0]), _sentences))
+    partial = _partial_matches(parts, _passages(parsed, F.lit([0]), _sentences, _all_windows))
     links = materialize(_best_originals(wholes.drop(*_PASSAGE).unionByName(partial)))
     release(quotes, wholes, parts, scopes, partial)
     return links
@@ -135,45 +153,67 @@ def _links_by_any_passage(parsed: DataFrame, unlinked: DataFrame, whole_original
 def _partial_matches(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     """Per quoted level, stored: each ``original`` that could be its best, with the ``weight`` of all they share.
 
-    The latest owner of the level's rarest passage is weighed first. If it has every passage that any earlier
-    message has, none can beat it. Otherwise all owners are weighed, but for those that have only the commonest
-    passages, which together weigh less. So a signature does not pair every quotation with every message.
+    A piece is shared if all its ``size`` passages are, and an original must reach the ``needed`` weight.
+
+    The latest owner of the level's rarest passage is weighed first. If it has every piece that any earlier
+    message can have, none can beat it. Otherwise all owners are weighed, but for those that have only the commonest
+    pieces, which together weigh less. So a signature does not pair every quotation with every message.
     """
     sought = materialize(quotes.select(*_PASSAGE).distinct())
-    owned = materialize(skew_join(originals.select("message", *_PASSAGE), sought, _PASSAGE, "left_semi").distinct())
+    likely = materialize(originals.select("message", *_PASSAGE).where(_may_be_among(sought)))
+    owned = supersede(likely, skew_join(likely, sought, _PASSAGE, "left_semi").distinct())
     owners = owned.withColumnRenamed("message", "original")
     counts = owned.groupBy(*_PASSAGE).agg(F.count("*").alias("n_owners"), F.min("message").alias("earliest"))
     known = materialize(skew_join(quotes, counts, _PASSAGE).where("earliest < message").drop("earliest"))
+    rarest = F.min(F.struct("n_owners", *_PASSAGE)).alias("rarest")
+
+    def complete(passages: DataFrame, *keys: str) -> DataFrame:
+        pieces = passages.groupBy(*_LEVEL, *_PIECE, *keys, "needed", "size").agg(F.count("*").alias("found"), rarest)
+        return pieces.where("found = size").select(*_LEVEL, *_PIECE, *keys, "needed", "rarest.*")
 
     def weighed(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select(*_LEVEL, "original").distinct().join(known, _LEVEL)
-        shared = pairs.join(owners, ["original", *_PASSAGE], "left_semi")
-        return shared.groupBy(*_LEVEL, "original").agg(F.sum("weight").alias("weight"))
+        pairs = candidates.select(*_LEVEL, "original").join(known, _LEVEL)
+        shared = complete(pairs.join(owners, ["original", *_PASSAGE], "left_semi"), "original")
+        return shared.groupBy(*_LEVEL, "original", "needed").agg(F.sum("weight").alias("weight"))
 
-    rarest = known.groupBy(*_LEVEL).agg(F.min(F.struct("n_owners", *_PASSAGE)).alias("rarest"))
-    latest = _latest_originals(rarest.select(*_LEVEL, "rarest.*"), owned)
-    guesses = materialize(weighed(latest))
+    pieces = complete(known.repartition(*_LEVEL))
+    latest = _latest_originals(pieces.groupBy(*_LEVEL).agg(rarest).select(*_LEVEL, "rarest.*"), owned)
+    guesses = materialize(weighed(latest).where("weight >= needed"))
 
     level = Window.partitionBy(*_LEVEL)
-    commonest_first = level.orderBy(F.desc("n_owners"), *_PASSAGE)
+    commonest_first = level.orderBy(F.desc("n_owners"), *_PIECE)
     sums = {"total": F.sum("weight").over(level), "so_far": F.sum("weight").over(commonest_first)}
-    bounds = guesses.select(*_LEVEL, F.col("weight").alias("bound"))
-    decisive = known.join(bounds, _LEVEL).withColumns(sums).where("bound < total AND bound <= so_far")
+    pieces = pieces.join(guesses.select(*_LEVEL, F.col("weight").alias("guessed")), _LEVEL, "left").withColumns(sums)
+    decisive = pieces.where("coalesce(guessed, 0) < total AND greatest(guessed, needed) <= so_far")
     rivals = skew_join(decisive, owners, _PASSAGE, keys_from=known).where("original < message")
-    matches = materialize(guesses.unionByName(weighed(rivals)).withColumn("rank", F.lit(_SENTENCE)))
+    matches = guesses.unionByName(weighed(rivals.select(*_LEVEL, "original").distinct()).where("weight >= needed"))
+    matches = materialize(matches.drop("needed").withColumn("rank", F.lit(_SENTENCE)))
     release(sought, owned, known, latest, guesses)
     return matches
 
 
-def _passages(parsed: DataFrame, depths: Column, passages: Callable[[Column], Column]) -> DataFrame:
-    """A row for each passage that a function finds in a ``message``'s levels of the given depths."""
+def _may_be_among(sought: DataFrame) -> Column:
+    """True for every sought passage and few others, so that most windows are dropped before any shuffle."""
+    n_words = min(sought.count() + 1, MAX_FILTER_WORDS)
+    place = F.pmod(F.xxhash64(*_PASSAGE), F.lit(n_words)).cast("int")
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    empty = sought.sparkSession.range(n_words).select("id", F.lit(0))
+    words = sought.select(place.alias("place"), bit.alias("bits")).union(empty)
+    words = words.groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.select(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"])
+    return F.get(in_order.scalar(), place).bitwiseAND(bit) != 0
+
+
+def _passages(parsed: DataFrame, depths: Column, *finders: Callable[[Column], Column]) -> DataFrame:
+    """A row for each passage that the functions find in a ``message``'s levels of the given depths."""
 
     def level(depth: Column) -> Column:
-        words = F.array_join(F.filter("lines", lambda line: line["depth"] == depth)["words"], " ")
-        return F.struct(depth.alias("depth"), words.alias("words"), _normalised_hash(words).alias("hash"))
+        lines = F.filter("lines", lambda line: line["depth"] == depth)["words"]
+        hashed = _normalised_hash(F.array_join(lines, " "))
+        return F.struct(depth.alias("depth"), lines.alias("lines"), hashed.alias("hash"))
 
     levelled = parsed.select("message", "scope", F.transform(depths, level).alias("levels"))
-    return levelled.select("message", "scope", F.inline(passages(F.col("levels"))))
+    return levelled.select("message", "scope", F.inline(F.concat(*[find(F.col("levels")) for find in finders])))
 
 
 def _latest_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
@@ -236,9 +276,9 @@ def _normalised_hash(words: Column) -> Column:
     return F.xxhash64(F.lower(_squeezed(words)))
 
 
-def _passage(level: Column, hashed: Column, rank: int, weight: Column | int = 0) -> Column:
-    fields = {"depth": level["depth"], "hash": hashed, "rank": F.lit(rank), "weight": F.lit(weight)}
-    return F.struct(*[column.alias(name) for name, column in fields.items()])
+def _passage(level: Column, hashed: Column, rank: int, weight: Column | int = 0, piece: Column | int = 0) -> Column:
+    fields = {"depth": level["depth"], "hash": hashed, "rank": rank, "weight": weight, "piece": piece}
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
 def _wholes(levels: Column) -> Column:
@@ -259,16 +299,66 @@ def _outer_wholes(levels: Column) -> Column:
 
 
 def _sentences(levels: Column) -> Column:
-    """A passage for each telling sentence of each level, weighted by its length."""
+    """A piece of one passage for each sentence of each level."""
+
+    def of_level(level: Column) -> Column:
+        def of_sentence(words: Column, piece: Column) -> Column:
+            return _passage(level, _normalised_hash(words), _SENTENCE, _weight(words), piece)
+
+        return F.transform(F.array_distinct(_split_sentences(F.array_join(level["lines"], " "))), of_sentence)
+
+    return F.flatten(F.transform(levels, of_level))
+
+
+def _fragments(levels: Column) -> Column:
+    """A piece for each fragment of each level: its full windows, or one shorter window if it has too few tokens."""
 
     def of_level(level: Column) -> Column:
-        sentences = F.split(F.trim(F.regexp_replace(level["words"], r"\s{2,}|\t", " ")), r" (?<=[.!?] )")
-        telling = F.array_distinct(F.filter(sentences, lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS))
-        return F.transform(telling, lambda words: _passage(level, _normalised_hash(words), _SENTENCE, F.length(words)))
+        def of_fragment(fragment: Column, piece: Column) -> Column:
+            tokens, weight = fragment["tokens"], fragment["weight"]
+            starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - WINDOW_TOKENS, F.lit(0)))
+            hashes = F.transform(starts, lambda start: _window(tokens, start, WINDOW_TOKENS))
+            return F.transform(hashes, lambda hashed: _passage(level, hashed, _FRAGMENT, weight, piece))
+
+        def tokenised(words: Column) -> Column:
+            return F.struct(_tokens(words).alias("tokens"), _weight(words).alias("weight"))
+
+        fragments = F.array_distinct(F.flatten(F.transform(level["lines"], _split_sentences)))
+        return F.flatten(F.transform(F.transform(fragments, tokenised), of_fragment))
 
     return F.flatten(F.transform(levels, of_level))
 
 
+def _all_windows(levels: Column) -> Column:
+    """A passage for every window that a fragment of the first level could have, wherever it is cut."""
+
+    def of_tokens(tokens: Column) -> Column:
+        def of_width(width: int) -> Column:
+            return F.transform(tokens, lambda _, start: _window(tokens, start, width))
+
+        return F.array_distinct(F.concat(*map(of_width, range(1, WINDOW_TOKENS + 1))))
+
+    hashes = F.flatten(F.transform(F.array(_tokens(F.array_join(levels[0]["lines"], " "))), of_tokens))
+    return F.transform(hashes, lambda hashed: _passage(levels[0], hashed, _FRAGMENT))
+
+
+def _split_sentences(words: Column) -> Column:
+    return F.array_remove(F.split(F.trim(F.regexp_replace(words, r"\s{2,}|\t", " ")), _SENTENCE_END), "")
+
+
+def _tokens(words: Column) -> Column:
+    return F.regexp_extract_all(F.lower(words), F.lit(_TOKEN), 0)
+
+
+def _window(tokens: Column, start: Column, width: int) -> Column:
+    """The hash of consecutive tokens. Places beyond the last token do not count."""
+    return F.xxhash64(*[F.get(tokens, start + offset) for offset in range(width)])
+
+
+def _weight(words: Column) -> Column:
+    return F.when(F.length(words) >= MIN_SENTENCE_CHARS, F.length(words)).otherwise(1)
+
+
 def _chat_markup(message: Column) -> Column:
     """One turn. Markers inside a message are broken up, so that it cannot pose as another turn."""
     body = F.replace(F.concat(message["role"], F.lit("\n"), message["content"]), F.lit("<|im_"), F.lit("<| im_"))

@@ -105,6 +105,25 @@ def test_links_across_many_slices_equal_a_comparison_of_all_pairs(spark):
     assert {int(row.id): int(row.parent_id) for row in links.collect()} == expected
 
 
+def test_any_part_of_a_message_finds_it_but_a_greeting_alone_does_not(spark):
+    excerpts = {
+        "wrapped": ("Order the blue gasket from the shop that sold you the kettle.", "blue gasket from the shop that"),
+        "last words": ("Order the blue gasket from the shop.", "shop."),
+        "list": ("you need\nblue gasket\nsmall wrench\npatience", "small wrench"),
+        "short": ("Unplug it. Then take off the handle.", "Unplug it."),
+        "chinese": ("请先拔掉电源。然后拆下把手，换上蓝色的垫圈。", "拆下把手，换\n> 上蓝色"),
+        "japanese": ("電源を抜いてください。取っ手を外します。", "取っ手を外します。"),
+        "lost": ("Hello,\nthe blue one.", "Hello,\n> this message never reached the list."),
+    }
+    rows, expected = [], {}
+    for case, (answer, excerpt) in excerpts.items():
+        texts = [QUESTION, f"{answer}\n> {QUESTION}", "No blue gasket here", f"Why?\n> {excerpt}\n>> {QUESTION}"]
+        rows += [(f"{case} {n}", n, case, text) for n, text in enumerate(texts)]
+        expected |= {f"{case} 1": f"{case} 0", f"{case} 3": f"{case} 1"}
+    links = reply_links(small_table(spark, rows, SCHEMA), scope_column="role")
+    assert {row.id: row.parent_id for row in links.collect()} == expected | {"lost 3": "lost 0"}
+
+
 def test_a_long_thread_comes_in_bounded_parts(spark):
     rows = [(f"m{n}", n, "user", f"step {n}\n> step {n - 1}") for n in range(100)]
     conversations = conversations_from_quotes(small_table(spark, rows, SCHEMA), max_turns=40)
