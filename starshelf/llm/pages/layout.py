@@ -25,6 +25,9 @@ _CELL_GAP = "  "
 
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
+# A step of the layout. It yields the steps inside it, each of which must be finished before it goes on.
+_Step = Iterator["_Step"]
+
 
 class _Context(NamedTuple):
     """What an element inherits."""
@@ -45,9 +48,10 @@ class _Cell(NamedTuple):
 
 
 class _Flow:
-    """Finished lines, and the inline text of the next one."""
+    """Finished lines, already indented, and the inline text of the next one."""
 
-    def __init__(self):
+    def __init__(self, indent: int = 0):
+        self.indent = indent
         self.lines, self._inline, self._verbatim, self._gap = [], [], False, False
 
     def write(self, text: str, preformatted: bool) -> None:
@@ -66,6 +70,14 @@ class _Flow:
         self._gap |= gap
 
     def add_lines(self, lines: list[str]) -> None:
+        self._extend([line and " " * self.indent + line for line in lines] if self.indent else lines)
+
+    def add_nested(self, nested: "_Flow", marker: str) -> None:
+        """Add the lines of a flow that is indented further by the marker's width, with the marker in the first."""
+        first = [line and " " * self.indent + marker + line[nested.indent :] for line in nested.lines[:1]]
+        self._extend(first + nested.lines[1:])
+
+    def _extend(self, lines: list[str]) -> None:
         if lines:
             self.lines += [""] * bool(self._gap and self.lines and self.lines[-1] and lines[0]) + lines
             self._gap = False
@@ -73,29 +85,36 @@ class _Flow:
 
 def render(root: Element) -> str:
     """The visible text. Paragraphs are set off by an empty line, and other blocks by a line break."""
-    return "\n".join(_lines(root, _Context(page_rules(root))))
-
-
-def _lines(element: Element, context: _Context) -> list[str]:
     flow = _Flow()
-    _lay_out_children(element, context, flow)
+    # Pages can nest deeper than Python's calls may, so the unfinished steps wait on a stack of their own.
+    steps = [_fill(root, _Context(page_rules(root)), flow)]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+    return "\n".join(flow.lines)
+
+
+def _fill(element: Element, context: _Context, flow: _Flow) -> _Step:
+    """Make the element's content all that the flow holds."""
+    yield _lay_out_children(element, context, flow)
     flow.end_line()
     while flow.lines and not flow.lines[-1]:
         flow.lines.pop()
-    return flow.lines
 
 
-def _lay_out_children(element: Element, context: _Context, flow: _Flow) -> None:
+def _lay_out_children(element: Element, context: _Context, flow: _Flow) -> _Step:
     folded = element.tag == "details" and "open" not in element.attributes
     for child in element.children:
         if isinstance(child, str):
             if context.visible and not folded:
                 flow.write(child, context.preformatted)
         elif child.tag not in _NEVER_SHOWN and (not folded or child.tag == "summary"):
-            _lay_out(child, context, flow)
+            yield _lay_out(child, context, flow)
 
 
-def _lay_out(element: Element, context: _Context, flow: _Flow) -> None:
+def _lay_out(element: Element, context: _Context, flow: _Flow) -> _Step:
     tag, attributes, _ = element
     style = style_of(element, context.rules)
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
@@ -111,34 +130,37 @@ def _lay_out(element: Element, context: _Context, flow: _Flow) -> None:
     elif tag in _LINES or style.get("display") in _BLOCK_DISPLAYS:
         gap = tag in _PARAGRAPHS and not (tag in LISTS and context.numbering is not None)
         flow.end_line(gap=gap)
-        _lay_out_block(element, context, flow)
+        yield _lay_out_block(element, context, flow)
         flow.end_line(gap=gap)
     else:
-        _lay_out_children(element, context, flow)
+        yield _lay_out_children(element, context, flow)
 
 
-def _lay_out_block(element: Element, context: _Context, flow: _Flow) -> None:
+def _lay_out_block(element: Element, context: _Context, flow: _Flow) -> _Step:
     tag = element.tag
     if tag == "li" or tag in _INDENTS:
         first = _INDENTS.get(tag) or _marker(element, context.numbering)
-        lines = _lines(element, context)
-        flow.add_lines([line and (" " * len(first) if place else first) + line for place, line in enumerate(lines)])
+        nested = _Flow(flow.indent + len(first))
+        yield _fill(element, context, nested)
+        flow.add_nested(nested, first)
     elif tag in LISTS:
         numbering = [_number(element, "start", 1)] if tag == "ol" else []
-        _lay_out_children(element, context._replace(numbering=numbering), flow)
+        yield _lay_out_children(element, context._replace(numbering=numbering), flow)
     elif tag == "table":
         # Captions and stray content go into the flow at once, and so come before the grid, as in a browser.
         rows = []
-        _lay_out_children(_with_footer_last(element), context._replace(rows=rows), flow)
+        yield _lay_out_children(_with_footer_last(element), context._replace(rows=rows), flow)
         flow.end_line()
         flow.add_lines(list(_grid(rows)))
     elif tag in CELLS and context.rows:
         spans = (max(1, _number(element, name, 1)) for name in ("colspan", "rowspan"))
-        context.rows[-1].append(_Cell(_lines(element, context._replace(rows=None)), *spans))
+        cell = _Flow()
+        yield _fill(element, context._replace(rows=None), cell)
+        context.rows[-1].append(_Cell(cell.lines, *spans))
     else:
         if tag == "tr" and context.rows is not None:
             context.rows.append([])
-        _lay_out_children(element, context, flow)
+        yield _lay_out_children(element, context, flow)
 
 
 def _marker(item: Element, numbering: list[int] | None) -> str:

@@ -80,11 +80,12 @@ def _plain_rules(root: Element) -> Iterator[tuple[str, str]]:
             depth = depth + 1 if brace == "{" else max(0, depth - 1)
 
 
-def _style_sheets(element: Element) -> Iterator[str]:
-    if element.tag == "style":
-        if element.attributes.get("media", "all").lower() in ("all", "screen"):
-            yield from element.children
-    elif element.tag != "template":
-        for child in element.children:
-            if not isinstance(child, str):
-                yield from _style_sheets(child)
+def _style_sheets(root: Element) -> Iterator[str]:
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "style":
+            if element.attributes.get("media", "all").lower() in ("all", "screen"):
+                yield from element.children
+        elif element.tag != "template":
+            waiting += [child for child in reversed(element.children) if not isinstance(child, str)]

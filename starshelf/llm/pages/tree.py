@@ -5,9 +5,6 @@ import re
 from collections.abc import Collection
 from typing import NamedTuple
 
-# As in browsers, elements below this depth are flattened into their ancestor. Their text is kept.
-MAX_DEPTH = 200
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset("td th".split())
@@ -18,6 +15,7 @@ BLOCKS = HEADINGS | LISTS | frozenset(
 )
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FOREIGN = frozenset(["math", "svg"])
 # These only frame the page. Whatever visible lies in or after them belongs to the body.
 _FRAME = frozenset("body head html".split())
 _RAW_TEXT_ENDS = {
@@ -59,9 +57,31 @@ class Element(NamedTuple):
     children: list
 
 
+class _Stack:
+    """The open elements. Their depths are also kept by tag, so that no search has to walk a deep page."""
+
+    def __init__(self, root: Element):
+        self._elements, self._depths = [root], {}
+
+    def __getitem__(self, depth: int) -> Element:
+        return self._elements[depth]
+
+    def push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._elements))
+        self._elements.append(element)
+
+    def innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0 if there is none."""
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._elements) > depth:
+            self._depths[self._elements.pop().tag].pop()
+
+
 def parse(page: str) -> Element:
     """The tree of any text. An end tag without an open element is passed over, and the end closes all."""
-    stack = [Element("body", {}, [])]
+    stack = _Stack(Element("body", {}, []))
     position = 0
     while match := _MARKUP.search(page, position):
         _add_text(stack[-1], page[position : match.start()])
@@ -87,7 +107,7 @@ def _add_text(parent: Element, text: str, decode: bool = True) -> None:
         parent.children.append(text)
 
 
-def _start(stack: list[Element], tag: str, attributes: str = "") -> Element:
+def _start(stack: _Stack, tag: str, attributes: str = "") -> Element:
     if tag in BLOCKS:
         _close(stack, {"p"}, _SCOPE)
     while tag in _IMPLIED_ENDS and _close(stack, *_IMPLIED_ENDS[tag]):
@@ -97,28 +117,26 @@ def _start(stack: list[Element], tag: str, attributes: str = "") -> Element:
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     element = Element(tag, values, [])
     stack[-1].children.append(element)
-    if tag not in _VOID and len(stack) < MAX_DEPTH and not _is_empty_foreign(stack, tag, attributes):
-        stack.append(element)
+    if tag not in _VOID and not _is_empty_foreign(stack, tag, attributes):
+        stack.push(element)
     return element
 
 
-def _end(stack: list[Element], tag: str) -> None:
+def _end(stack: _Stack, tag: str) -> None:
     limits = _TABLE_SCOPE if tag in _TABLE_PARTS or tag in _TABLE_SCOPE else _SCOPE
     if not _close(stack, HEADINGS if tag in HEADINGS else {tag}, limits) and tag in ("br", "p"):
         stack[-1].children.append(Element(tag, {}, []))
 
 
-def _close(stack: list[Element], tags: Collection[str], limits: Collection[str]) -> bool:
+def _close(stack: _Stack, tags: Collection[str], limits: Collection[str]) -> bool:
     """Close the innermost of ``tags`` with all that is open inside it, unless one of ``limits`` comes first."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in tags:
-            del stack[depth:]
-            return True
-        if stack[depth].tag in limits:
-            break
-    return False
+    depth = stack.innermost(tags)
+    if not depth or depth < stack.innermost(limits):
+        return False
+    stack.close_from(depth)
+    return True
 
 
-def _is_empty_foreign(stack: list[Element], tag: str, attributes: str) -> bool:
+def _is_empty_foreign(stack: _Stack, tag: str, attributes: str) -> bool:
     """A slash ends an element only in SVG and MathML."""
-    return attributes.endswith("/") and not {"math", "svg"}.isdisjoint([tag, *(element.tag for element in stack)])
+    return attributes.endswith("/") and (tag in _FOREIGN or stack.innermost(_FOREIGN) > 0)

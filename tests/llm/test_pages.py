@@ -67,6 +67,12 @@ def test_layout(name):
     assert visible_text(page) == expected
 
 
+@pytest.mark.parametrize("tag", ["font", "b", "span", "div"])
+def test_layout_is_the_same_below_thousands_of_unclosed_tags(tag):
+    for page, expected in CASES.values():
+        assert visible_text(f"<{tag}>" * 3000 + page) == expected
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.just("§"), max_size=60))
 def test_tag_soup_loses_no_text(fragments):
