@@ -5,19 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.skew import skew_join
+from starshelf.operators.skew import Salting, skew_join
 
 
-def mark_members(df: DataFrame, key: str, keys_from: DataFrame | None = None, **tables: DataFrame) -> DataFrame:
+def mark_members(
+    df: DataFrame,
+    key: str,
+    keys_from: DataFrame | None = None,
+    clustered_by: Salting | None = None,
+    **tables: DataFrame,
+) -> DataFrame:
     """Add a boolean column for each named table: whether it has the row's key. Every row stays, once.
 
     The tables' keys are merged first, so the rows go through one join however many marks they get.
-    ``keys_from`` is as in :func:`skew_join`.
+    ``keys_from`` is as in :func:`skew_join`. Rows that come from :meth:`Salting.cluster` are not shuffled
+    again if ``clustered_by`` names that salting of the key.
     """
     sightings = [table.select(key, F.lit(n).alias("_table")) for n, table in enumerate(tables.values())]
     seen = [F.bool_or(F.col("_table") == n).alias(name) for n, name in enumerate(tables)]
     marks = reduce(DataFrame.unionByName, sightings).groupBy(key).agg(*seen)
-    return skew_join(df, marks, key, "left", keys_from).select(*df.columns, *tables).fillna(False, list(tables))
+    if clustered_by:
+        marked = df.join(clustered_by.replicate(marks), clustered_by.salted_keys, "left")
+    else:
+        marked = skew_join(df, marks, key, "left", keys_from)
+    return marked.select(*df.columns, *tables).fillna(False, list(tables))
 
 
 def dangling_summary(referring: DataFrame, targets: DataFrame, key: str) -> DataFrame:

@@ -63,6 +63,12 @@ class Salting:
             return facts
         return facts.withColumn("_salt", F.spark_partition_id() % self._salts_of_key())
 
+    def cluster(self, facts: DataFrame) -> DataFrame:
+        """Shuffle the rows as a join needs them. Hot ones are salted by their content, so equal rows meet too."""
+        if self.salts:
+            facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), self._salts_of_key()))
+        return facts.repartition(*self.salted_keys)
+
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         if not self.salts:

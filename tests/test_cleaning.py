@@ -1,16 +1,19 @@
 """Cleaning reviews and repairing links, from tables under either column naming. All rows are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from starshelf.jobs import cleaning
-from starshelf.plans import quality, reviewers
-from starshelf.sources.outputs import output_table
+from starshelf.operators import skew
+from starshelf.plans import quality, quality_sql, reviewers
+from starshelf.sources.outputs import StoredTable, output_table
 from starshelf.sources.schemas import CAMEL_CASE_NAMES, PRODUCTS, REVIEWS
 from starshelf.streaming import reviewers as live_reviewers
 from starshelf.streaming.runner import stream_table
-from tests.compare import assert_rows
-from tests.samples import NAN, arrow_table
+from tests.compare import assert_matches_sql, assert_rows
+from tests.samples import NAN, arrow_table, write_tables
 
 GOOD = {"reviewer_id": "u", "asin": "A", "overall": 4.0, "review_text": "fine"}
 TABLES = {
@@ -41,6 +44,14 @@ def data_dir(request, tmp_path):
     return tmp_path
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session in which even a small catalogue counts as large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def stored(spark, output_dir, *names):
     return [output_table(spark, output_dir, name).read() for name in names]
 
@@ -57,6 +68,51 @@ def test_every_review_is_kept_or_set_aside_with_its_reason(spark, data_dir, monk
     assert_rows(again.select("review_text", "outcome"), [("fine", "kept"), ("Fine", "kept")])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward", "bare", "empty"])
+def test_a_large_catalogue_changes_no_outcome(without_broadcasts, data_folders, folder):
+    judged = quality.review_cleaning(without_broadcasts, data_folders[folder])
+    assert_matches_sql(judged, quality_sql.REVIEW_CLEANING, data_folders[folder])
+
+
+@pytest.mark.parametrize("min_hot_rows", [2, 4, 9, 100], ids=["all hot", "one hot pair", "one hot product", "none hot"])
+def test_odd_reviews_fare_alike_whichever_keys_are_hot(
+    without_broadcasts, tmp_path, every_repeated_key_is_hot, monkeypatch, min_hot_rows
+):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    monkeypatch.setattr(cleaning, "_COPIES_AT_ONCE", 2)
+    zeros = [GOOD | {"reviewer_id": "", "overall": zero} for zero in (-0.0, 0.0)]
+    blanks = [GOOD | {"reviewer_id": "v", "review_text": text} for text in (None, "", None)]
+    faulty = [{}, GOOD | {"asin": "Z"}, GOOD | {"reviewer_id": "w", "overall": NAN}]
+    tables = {"reviews": [GOOD] * 5 + zeros + blanks + faulty * 2, "products": [{"asin": "A"}, {"asin": "A"}, {}]}
+
+    judged = quality.review_cleaning(without_broadcasts, write_tables(tmp_path, tables))
+    kept = [("u", "4.0", "kept"), ("", "0.0", "kept"), *[("v", "4.0", "kept")] * 2]
+    copies = [*[("u", "4.0", "copy")] * 4, ("", "0.0", "copy"), ("v", "4.0", "copy")]
+    faults = [(None, None, "missing_key"), ("u", "4.0", "unknown_product"), ("w", None, "missing_rating")]
+    assert_rows(judged.selectExpr("reviewer_id", "string(overall)", "outcome"), kept + copies + faults * 2)
+
+
+@pytest.mark.parametrize(
+    ("min_hot_rows", "steps"),
+    [(100, ["Exchange", "Sort"]), (10, ["Exchange", "Sort"]), (5, ["Exchange", "Sort", "Exchange"])],
+    ids=["none hot", "one hot product", "one hot pair, whose rows have a shuffle of their own"],
+)
+def test_each_whole_review_is_shuffled_once(
+    without_broadcasts, tmp_path, every_repeated_key_is_hot, monkeypatch, capsys, min_hot_rows, steps
+):
+    replace_sifted = StoredTable.replace_sifted
+
+    def explained(table, rows, *rest):
+        rows.explain("formatted")
+        return replace_sifted(table, rows, *rest)
+
+    monkeypatch.setattr(StoredTable, "replace_sifted", explained)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    tables = TABLES | {"reviews": [GOOD] * 5 + [GOOD | {"reviewer_id": f"u{n}"} for n in range(20)]}
+    quality.review_cleaning(without_broadcasts, write_tables(tmp_path, tables))
+    assert re.findall(r"\) (Exchange|Sort)\nInput .*review_text", capsys.readouterr().out) == steps
+
+
 def test_only_broken_entries_leave_the_lists(spark, data_dir):
     repaired = quality.catalog_link_repair(spark, data_dir, data_dir / "out")
     lists = [("A", "x", ["B", "A", "B"], 3), ("A", "y", None, 0), ("A", "z", [], 0), ("B", "x", [], 1)]

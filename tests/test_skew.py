@@ -40,6 +40,15 @@ def test_a_hot_key_is_spread_without_broadcasts_or_adaptive_execution(spark):
     assert largest_partition_share(skew_join(facts, dimension, "key")) < 0.1
 
 
+def test_clustering_spreads_a_hot_key_and_keeps_equal_rows_together(spark, every_repeated_key_is_hot):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    facts = session.range(0, 4000, numPartitions=4).select(F.lit(0).alias("key"), (F.col("id") % 1000).alias("value"))
+    clustered = Salting.measure(facts, ["key"]).cluster(facts)
+    assert largest_partition_share(clustered) < 0.25
+    assert clustered.select("value", F.spark_partition_id()).distinct().count() == 1000
+
+
 def test_every_hot_key_is_salted_in_proportion_to_its_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
