@@ -22,3 +22,9 @@ def comparison_key(text: Column | str) -> Column:
     """
     is_short = F.octet_length(text) < _DIGEST_BYTES
     return F.when(is_short, F.to_binary(text, F.lit("utf-8"))).otherwise(F.unhex(F.sha2(text, 256)))
+
+
+def concat_with_lengths(*texts: Column | str) -> Column:
+    """Join texts, each after its length, so that two results are equal only if all parts are. Null is not ``''``."""
+    parts = [F.concat(F.octet_length(text), F.lit(":"), text) for text in texts]
+    return F.concat(*[F.coalesce(part, F.lit("-")) for part in parts])

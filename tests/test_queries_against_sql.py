@@ -31,6 +31,7 @@ SALTED = [
     "related_edges",
     "related_neighbor_features",
     "related_pagerank",
+    "repeated_reviews",
     "review_cleaning",
     "review_feature_table",
     "review_membership",
